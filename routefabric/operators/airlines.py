@@ -73,6 +73,8 @@ def airline_codeshare_share(routes: DataFrame) -> DataFrame:
 def active_airline_routes(routes: DataFrame, airlines: DataFrame) -> DataFrame:
     """``(filing_id, airline, src, dst)`` of filings whose airline id is flagged ``Y``.
 
+    Re-sent copies are identical rows, so a distinct keeps each filing once.
+
     Matching uses ``airline_id`` only; the registry side is one column of
     active ids, which adaptive execution broadcasts when it is small.
     """
@@ -80,8 +82,8 @@ def active_airline_routes(routes: DataFrame, airlines: DataFrame) -> DataFrame:
     return (
         routes.select("filing_id", "airline", "src", "dst", "airline_id")
         .join(active, "airline_id", "left_semi")
-        .dropDuplicates(["filing_id"])
         .select("filing_id", "airline", "src", "dst")
+        .distinct()
     )
 
 
@@ -92,9 +94,7 @@ def equipment_usage(routes: DataFrame) -> DataFrame:
         "airline",
         F.explode(F.array_distinct(aircraft_codes(F.col("equipment")))).alias("aircraft_type"),
     )
-    per_filing = per_code.groupBy("aircraft_type", "filing_id").agg(
-        F.first("airline", ignorenulls=True).alias("airline")
-    )
+    per_filing = per_code.distinct()
     return per_filing.groupBy("aircraft_type").agg(
         F.count(F.lit(1)).alias("filings"),
         F.count_distinct("airline").alias("airlines"),

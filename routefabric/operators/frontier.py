@@ -1,27 +1,40 @@
 """Level-by-level graph expansion on DataFrames.
 
-Every search here is breadth-first: the driver holds only the level counter,
-while frontiers, visited sets and paths stay distributed.  Each level is one
-equi-join of the frontier with the adjacency on the frontier's last vertex,
-followed by a ``left_anti`` join against the vertices already visited, and is
-materialized (see ``routefabric.session.materialize``) so the plan of level
-``i`` does not repeat levels ``0..i-1``.
+Every search here is breadth-first: the driver holds only the level counter
+and two numbers per level (rows written, targets hit), while frontiers,
+visited sets and paths stay distributed.  Each level is one equi-join of the
+frontier with the adjacency on the frontier's last vertex, followed by a
+``left_anti`` join against the vertices already visited.  The level is
+written once (``routefabric.session.materialize_counted``), which cuts the
+plan of level ``i`` from levels ``0..i-1`` and gathers the stop test in the
+same job.
+
+An adjacency may carry a boolean ``hit`` column that marks edges ending at a
+search target; a level then knows whether it reached a target without
+another join.
 
 Hubs make the join key skewed (one vertex can hold a large share of all
-edges).  The frontier side is distinct per vertex, so adaptive execution's
-skew-join split applies: the hub's edge partition is cut into pieces and the
-single frontier row is copied to each.
+edges).  In breadth-first levels the frontier side is distinct per vertex, so
+a hub costs one task its out-edges: a small frontier is broadcast, since its
+written size is known, and a large one is a shuffle join whose skewed hub
+partition adaptive execution splits.  Path enumeration is different: many
+prefixes end at the same hub, and the join output is their product with the
+hub's edges.  ``salt_edges`` and ``extend`` split such hot vertices: their
+edges are spread over ``splits`` buckets, and every prefix ending at a hot
+vertex is copied once per bucket, so the product is divided among many
+tasks instead of landing in one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routefabric.session import materialize
+from routefabric.session import materialize, materialize_counted
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -37,42 +50,142 @@ def reversed_adjacency(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("id"), F.col("src").alias("next"))
 
 
+def mark_targets(adj: DataFrame, targets: DataFrame) -> DataFrame:
+    """``adj`` with ``hit``: whether ``next`` is one of ``targets`` (``(id)``)."""
+    marks = targets.select(F.col("id").alias("next")).distinct().withColumn("hit", F.lit(True))
+    return adj.join(marks, "next", "left").select(
+        "id", "next", F.coalesce("hit", F.lit(False)).alias("hit")
+    )
+
+
+def mark_seeds(seeds: DataFrame, targets: DataFrame) -> DataFrame:
+    marks = targets.select("id").distinct().withColumn("hit", F.lit(True))
+    return seeds.join(marks, "id", "left").withColumn("hit", F.coalesce("hit", F.lit(False)))
+
+
+def _hits() -> Column:
+    return F.max(F.col("hit").cast("int"))
+
+# A vertex with at least this many edges in a path join is split into buckets.
+HOT_DEGREE = 256
+SPLITS = 16
+
+
+@dataclass(frozen=True)
+class SaltedEdges:
+    """Edges keyed by ``keys`` with a ``salt`` column; ``hot`` lists the split keys."""
+
+    edges: DataFrame
+    hot: DataFrame
+    keys: list[str]
+    splits: int
+
+
+def salt_edges(
+    edges: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    hot_degree: int | None = None,
+    splits: int | None = None,
+) -> SaltedEdges:
+    """Bucket the edges of hot join keys by a hash of ``spread_by``.
+
+    The hot-key table holds at most ``edges / hot_degree`` rows, so it is
+    bounded by the edge count divided by the threshold.
+    """
+    keys = list(keys)
+    hot_degree = HOT_DEGREE if hot_degree is None else hot_degree
+    splits = SPLITS if splits is None else splits
+    degree = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("degree"))
+    hot = materialize(degree.filter(F.col("degree") >= hot_degree).select(*keys))
+    salted = materialize(
+        edges.join(hot.withColumn("_hot", F.lit(True)), keys, "left")
+        .withColumn(
+            "salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(splits)))
+            .otherwise(F.lit(0)).cast("int"),
+        )
+        .drop("_hot")
+    )
+    return SaltedEdges(salted, hot, keys, splits)
+
+
+def extend(prefix: DataFrame, salted: SaltedEdges, where: Column | None = None) -> DataFrame:
+    """``prefix`` joined with the salted edges on their keys, hot keys split.
+
+    The prefix side is hash-partitioned on ``(keys, salt)`` into
+    ``spark.sql.shuffle.partitions`` parts with an explicit count, which
+    adaptive execution keeps: the join output can be far larger than its
+    inputs, so the input size is no guide to the parallelism needed.
+    """
+    keys = salted.keys
+    edges = salted.edges if where is None else salted.edges.filter(where)
+    parts = int(prefix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(
+        F.col("_hot"), F.sequence(F.lit(0), F.lit(salted.splits - 1))
+    ).otherwise(F.array(F.lit(0)))
+    spread = (
+        prefix.join(salted.hot.withColumn("_hot", F.lit(True)), keys, "left")
+        .withColumn("salt", F.explode(copies))
+        .drop("_hot")
+        .repartition(parts, *keys, "salt")
+    )
+    return spread.join(edges, [*keys, "salt"]).drop("salt")
+
+
+@dataclass(frozen=True)
+class Levels:
+    """Breadth-first levels ``(keys..., id, hops[, hit])`` and whether the last hit a target."""
+
+    frames: list[DataFrame]
+    reached: bool
+
+    def union(self) -> DataFrame:
+        return union_all(self.frames)
+
+
 def expand_levels(
     adj: DataFrame,
     seeds: DataFrame,
     keys: Sequence[str] = (),
     max_hops: int | None = None,
-    stop: Callable[[DataFrame], bool] | None = None,
-) -> list[DataFrame]:
-    """Breadth-first levels from ``seeds``: a list of ``(keys..., id, hops)`` frames.
-
-    ``adj`` is ``(id, next)``.  ``keys`` tag independent searches that run in
-    the same joins (one per hub, say); a vertex is visited once per key.
-    Expansion ends after ``max_hops`` levels, when a level is empty, or when
-    ``stop(level)`` is true for the newest level.
+    stop_on_hit: bool = False,
+) -> Levels:
+    """Breadth-first levels from ``seeds`` over ``adj`` (``(id, next[, hit])``).
+
+    ``keys`` tag independent searches that run in the same joins (one per
+    hub, say); a vertex is visited once per key.  Expansion ends after
+    ``max_hops`` levels, when a level is empty, or -- with ``stop_on_hit`` and
+    a marked adjacency -- at the first level holding a target.
     """
     keys = list(keys)
-    level = materialize(seeds.select(*keys, "id").distinct().withColumn("hops", F.lit(0)))
+    marked = "hit" in adj.columns
+    carry = ["hit"] if marked else []
+    metrics = {"hits": _hits()} if marked else {}
+    level, seen = materialize_counted(
+        seeds.select(*keys, "id", *carry).distinct().withColumn("hops", F.lit(0)), **metrics
+    )
     levels = [level]
     hops = 0
     while max_hops is None or hops < max_hops:
-        if stop is not None and stop(level):
+        if seen["rows"] == 0 or (stop_on_hit and seen.get("hits")):
             break
         hops += 1
         visited = union_all([lv.select(*keys, "id") for lv in levels])
         nxt = (
-            level.join(adj, "id")
-            .select(*keys, F.col("next").alias("id"))
+            level.select(*keys, "id")
+            .join(adj, "id")
+            .select(*keys, F.col("next").alias("id"), *carry)
             .distinct()
             .join(visited, [*keys, "id"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
+        nxt, found = materialize_counted(nxt, **metrics)
+        if found["rows"] == 0:
             break
         levels.append(nxt)
-        level = nxt
-    return levels
+        level, seen = nxt, found
+    return Levels(levels, bool(seen.get("hits")) and seen["rows"] > 0)
 
 
 def reach(
@@ -82,14 +195,14 @@ def reach(
     max_hops: int | None = None,
 ) -> DataFrame:
     """``(keys..., id, hops)``: every vertex reachable within ``max_hops``, at its distance."""
-    return union_all(expand_levels(adj, seeds, keys, max_hops))
+    return expand_levels(adj, seeds, keys, max_hops).union()
 
 
 def lexicographic_shortest_paths(
     adj: DataFrame,
     seeds: DataFrame,
     max_hops: int | None = None,
-    target: DataFrame | None = None,
+    stop_on_hit: bool = False,
 ) -> DataFrame:
     """``(id, hops, path)``: one shortest path per reached vertex.
 
@@ -97,34 +210,41 @@ def lexicographic_shortest_paths(
     compared element by element.  All competing paths at a level have the
     same length, so the minimum over predecessors of ``path(u) + [v]`` is the
     minimum path of the best predecessor extended by ``v``; one ``min`` per
-    vertex and level gives it.  ``target`` (``(id)``) ends the search at the
-    level that reaches it.
+    vertex and level gives it.  With a marked adjacency and ``stop_on_hit``
+    the search ends at the level that reaches a target.
     """
-    level = materialize(
-        seeds.select("id").distinct()
-        .select("id", F.lit(0).alias("hops"), F.array("id").alias("path"))
+    marked = "hit" in adj.columns
+    carry = ["hit"] if marked else []
+    metrics = {"hits": _hits()} if marked else {}
+    level, seen = materialize_counted(
+        seeds.select("id", *carry).distinct()
+        .select("id", F.lit(0).alias("hops"), F.array("id").alias("path"), *carry),
+        **metrics,
     )
     levels = [level]
     hops = 0
     while max_hops is None or hops < max_hops:
-        if target is not None and not level.join(target, "id", "left_semi").isEmpty():
+        if seen["rows"] == 0 or (stop_on_hit and seen.get("hits")):
             break
         hops += 1
         visited = union_all([lv.select("id") for lv in levels])
-        nxt = (
-            level.join(adj, "id")
-            .select(F.col("next").alias("id"), F.concat("path", F.array("next")).alias("path"))
+        grown = (
+            level.select("id", "path")
+            .join(adj, "id")
+            .select(F.col("next").alias("id"), F.concat("path", F.array("next")).alias("path"),
+                    *carry)
             .join(visited, "id", "left_anti")
-            .groupBy("id")
-            .agg(F.min("path").alias("path"))
-            .select("id", F.lit(hops).alias("hops"), "path")
         )
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
+        best = [F.min("path").alias("path")] + ([F.max("hit").alias("hit")] if marked else [])
+        nxt = grown.groupBy("id").agg(*best).select(
+            "id", F.lit(hops).alias("hops"), "path", *carry
+        )
+        nxt, found = materialize_counted(nxt, **metrics)
+        if found["rows"] == 0:
             break
         levels.append(nxt)
-        level = nxt
-    return union_all(levels)
+        level, seen = nxt, found
+    return union_all([lv.select("id", "hops", "path") for lv in levels])
 
 
 def exact_walk_sets(
@@ -168,7 +288,11 @@ def count_fixed_walks(
     keys = list(keys)
     weighted = materialize(weighted)
     sets = exact_walk_sets(weighted, targets, steps, keys)
-    fwd = weighted.select(*keys, F.col("src").alias("last"), F.col("dst").alias("next"), "mult")
+    fwd = salt_edges(
+        weighted.select(*keys, F.col("src").alias("last"), F.col("dst").alias("next"), "mult"),
+        [*keys, "last"],
+        "next",
+    )
     start = origins.select(*keys, "id").distinct().join(sets[steps], [*keys, "id"], "left_semi")
     prefix = materialize(
         start.select(*keys, F.col("id").alias("last"), F.array("id").alias("path"),
@@ -177,7 +301,7 @@ def count_fixed_walks(
     for i in range(1, steps + 1):
         alive = sets[steps - i].withColumnRenamed("id", "next")
         prefix = materialize(
-            prefix.join(fwd, [*keys, "last"])
+            extend(prefix, fwd)
             .join(alive, [*keys, "next"], "left_semi")
             .select(*keys, F.col("next").alias("last"),
                     F.concat("path", F.array("next")).alias("path"),
@@ -191,32 +315,28 @@ def shortest_walk_layers(
 ) -> tuple[DataFrame, int] | None:
     """Vertices on fewest-edge walks from any origin to any target, by layer.
 
-    Returns ``(layers, L)`` with ``layers`` = ``(id, hops)`` where ``hops`` is the vertex's position on the
-    walks, or ``None`` when no target is reachable within ``max_hops``.  The
-    fewest-edge count ``L`` is one global minimum over all origin and target
-    pairs.  Any vertex at position ``i`` of such a walk is at distance exactly
-    ``i`` from the origins, so the layers come from the forward levels: keep
-    the targets of level ``L``, then walk back keeping level-``i`` vertices
-    with an edge into the kept part of level ``i + 1``.
+    Returns ``(layers, L)`` with ``layers`` = ``(id, hops)``, ``hops`` being
+    the vertex's position on the walks, or ``None`` when no target is
+    reachable within ``max_hops``.  ``L`` is one global minimum over all
+    origin and target pairs.  Any vertex at position ``i`` of such a walk is
+    at distance exactly ``i`` from the origins, so the layers come from the
+    forward levels: keep the targets of level ``L``, then walk back keeping
+    level-``i`` vertices with an edge into the kept part of level ``i + 1``.
     """
-    pairs = materialize(pairs.select("src", "dst"))
-    adj = adjacency(pairs)
     targets = materialize(targets.select("id").distinct())
-
-    def reached(level: DataFrame) -> bool:
-        return not level.join(targets, "id", "left_semi").isEmpty()
-
-    levels = expand_levels(adj, origins, max_hops=max_hops, stop=reached)
-    last = levels[-1]
-    if not reached(last):
+    adj = materialize(mark_targets(adjacency(pairs.select("src", "dst")), targets))
+    seeds = mark_seeds(origins.select("id").distinct(), targets)
+    levels = expand_levels(adj, seeds, max_hops=max_hops, stop_on_hit=True)
+    if not levels.reached:
         return None
-    depth = len(levels) - 1
-    back = reversed_adjacency(pairs)
-    layer = materialize(last.join(targets, "id", "left_semi").select("id", "hops"))
+    frames = levels.frames
+    depth = len(frames) - 1
+    back = adj.select(F.col("next").alias("id"), F.col("id").alias("prev"))
+    layer = materialize(frames[-1].filter("hit").select("id", "hops"))
     layers = [layer]
     for i in range(depth - 1, -1, -1):
-        preds = layer.join(back, "id").select(F.col("next").alias("id")).distinct()
-        layer = materialize(levels[i].join(preds, "id", "left_semi").select("id", "hops"))
+        preds = layer.join(back, "id").select(F.col("prev").alias("id")).distinct()
+        layer = materialize(frames[i].join(preds, "id", "left_semi").select("id", "hops"))
         layers.append(layer)
     return union_all(layers), depth
 

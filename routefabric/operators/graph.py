@@ -79,8 +79,9 @@ def network_size(conns: DataFrame) -> DataFrame:
     """One row ``(airport_count, connection_count)`` of a connection graph.
 
     Each connection contributes its two endpoints; the source entry also
-    carries a mark, so one aggregation counts distinct endpoints and
-    connections together.
+    carries a mark.  Grouping by endpoint then counts airports (groups) and
+    connections (marks) in one more aggregation, without a distinct-count
+    expansion.
     """
     ends = conns.select(
         F.explode(
@@ -90,9 +91,10 @@ def network_size(conns: DataFrame) -> DataFrame:
             )
         ).alias("e")
     )
-    return ends.agg(
-        F.count_distinct("e.id").alias("airport_count"),
-        F.coalesce(F.sum("e.mark"), F.lit(0)).cast("bigint").alias("connection_count"),
+    per_airport = ends.groupBy(F.col("e.id").alias("id")).agg(F.sum("e.mark").alias("as_src"))
+    return per_airport.agg(
+        F.count(F.lit(1)).alias("airport_count"),
+        F.coalesce(F.sum("as_src"), F.lit(0)).cast("bigint").alias("connection_count"),
     )
 
 
@@ -183,10 +185,11 @@ def code_countries(airports: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("country").alias("with_country"),
-            F.count_distinct("country").alias("countries"),
             F.min("country").alias("country"),
+            F.max("country").alias("last_country"),
         )
-        .filter((F.col("countries") == 1) & (F.col("with_country") == F.col("rows")))
+        .filter((F.col("country") == F.col("last_country"))
+                & (F.col("with_country") == F.col("rows")))
         .select("id", "country")
     )
 

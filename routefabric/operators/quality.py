@@ -78,10 +78,9 @@ def route_filings_split(routes: DataFrame) -> Split:
         .when(F.col("stops") < 0, F.lit("stops is negative"))
     )
     split = _split(routes, reason)
-    return Split(
-        split.clean.dropDuplicates(["filing_id"]),
-        split.quarantine.dropDuplicates(["filing_id"]),
-    )
+    # Re-sent copies are identical rows, so a whole-row distinct keeps each filing
+    # once through a hash aggregate (keyed deduplication would sort every row).
+    return Split(split.clean.distinct(), split.quarantine.distinct())
 
 
 def duplicate_airport_codes(airports: DataFrame) -> DataFrame:
@@ -134,19 +133,21 @@ def resolve_route_endpoints(routes: DataFrame, airports: DataFrame) -> DataFrame
 
     ``(filing_id, src, src_airport_id, dst, dst_airport_id)``, one row per
     filing.  A code resolves when its listed rows carry exactly one distinct
-    non-null ``airport_id``; existing ids are never overwritten.  The lookup
+    non-null ``airport_id``; existing ids are never overwritten.  Re-sent
+    copies are identical rows, so a whole-row distinct keeps each filing once.  The lookup
     has one row per code, so the two joins broadcast it when its measured size
     allows and otherwise shuffle it like any other join.
     """
     lookup = (
         airports.filter(F.col("airport_id").isNotNull())
         .groupBy("id")
-        .agg(F.count_distinct("airport_id").alias("ids"), F.min("airport_id").alias("listed_id"))
-        .filter(F.col("ids") == 1)
+        .agg(F.min("airport_id").alias("listed_id"), F.max("airport_id").alias("last_id"))
+        .filter(F.col("listed_id") == F.col("last_id"))
         .select("id", "listed_id")
     )
-    filings = routes.select("filing_id", "src", "src_airport_id", "dst", "dst_airport_id") \
-        .dropDuplicates(["filing_id"])
+    filings = routes.select(
+        "filing_id", "src", "src_airport_id", "dst", "dst_airport_id"
+    ).distinct()
     src_ids = lookup.select(F.col("id").alias("src"), F.col("listed_id").alias("src_listed"))
     dst_ids = lookup.select(F.col("id").alias("dst"), F.col("listed_id").alias("dst_listed"))
     return (

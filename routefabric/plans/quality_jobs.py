@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from routefabric.operators import quality
 from routefabric.operators import updates as updates_module
 from routefabric.plans.common import run_dir, write_table
-from routefabric.session import materialize
 from routefabric.sources import SCHEMAS, load_table
 
 
@@ -182,13 +181,15 @@ LOAD_MOCK_GRAPH_SQL = "SELECT src, dst FROM mock_edges"
 def apply_airport_updates(spark: SparkSession, registry_path: str, feed: DataFrame) -> DataFrame:
     """Merge the change ``feed`` into the registry table at ``registry_path``, in place.
 
-    The merged rows are materialized first, which cuts their lineage from the
-    old files, and then replace the table.  Merging the same feed again
-    leaves the table unchanged.
+    The merged rows are first written to a staged copy beside the table, so
+    the replacement no longer reads the table it overwrites; the staged copy
+    is overwritten by the next merge.  Merging the same feed again leaves the
+    table unchanged.
     """
     current = spark.read.schema(SCHEMAS["airport_registry"]).parquet(registry_path)
-    merged = materialize(updates_module.merge_airport_updates(current, feed))
-    return write_table(merged, registry_path)
+    merged = updates_module.merge_airport_updates(current, feed)
+    staged = write_table(merged, f"{registry_path.rstrip('/')}__staged")
+    return write_table(staged, registry_path)
 
 
 def merge_airport_updates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 import uuid
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 WAREHOUSE_DIR_KEY = "spark.sql.warehouse.dir"
@@ -64,6 +65,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
+def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate ``metrics`` of the rows written.
+
+    The metrics (plus ``rows``, the row count) are gathered by the same job
+    that writes the rows, through ``DataFrame.observe``, so deciding whether a
+    search goes on costs no extra job.
+    """
+    observation = Observation()
+    observed = df.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        *[expr.alias(name) for name, expr in metrics.items()],
+    )
+    frame = materialize(observed)
+    return frame, observation.get
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Spark's warehouse folder, where jobs write the tables they own."""
     return spark.conf.get(WAREHOUSE_DIR_KEY).rstrip("/")

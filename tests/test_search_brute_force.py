@@ -12,7 +12,7 @@ from collections import Counter, deque
 
 import pytest
 
-from routefabric.operators import graph, itineraries, paths
+from routefabric.operators import frontier, graph, itineraries, paths
 
 
 def random_edges(seed: int, n: int, m: int, as_text: bool):
@@ -38,15 +38,15 @@ def walks(edges, src, dst, k):
     """Counter of vertex sequences of k-edge walks, counting parallel edges."""
     mult = Counter(edges)
     out = {}
-    frontier = {(src,): 1}
+    level = {(src,): 1}
     for _ in range(k):
         nxt = {}
-        for path, n in frontier.items():
+        for path, n in level.items():
             for (s, d), c in mult.items():
                 if s == path[-1]:
                     nxt[path + (d,)] = nxt.get(path + (d,), 0) + n * c
-        frontier = nxt
-    for path, n in frontier.items():
+        level = nxt
+    for path, n in level.items():
         if path[-1] == dst and src != dst:
             out[path] = n
     return out
@@ -108,16 +108,20 @@ def shortest_walk_rows(edges, src, dst, limit=10):
     return Counter({p: n for p, n in walks(edges, src, dst, dist[dst]).items()})
 
 
-@pytest.fixture(scope="module", params=[(7, True), (11, False), (23, True)])
+@pytest.fixture(scope="module", params=[(7, True, 256), (11, False, 256), (23, True, 3)])
 def case(request, spark):
-    seed, as_text = request.param
+    seed, as_text, hot_degree = request.param
+    # The last case splits every vertex with three or more edges into buckets.
+    default_degree = frontier.HOT_DEGREE
+    frontier.HOT_DEGREE = hot_degree
     ids, edges = random_edges(seed, n=9, m=40, as_text=as_text)
     kind = "string" if as_text else "bigint"
     nodes = spark.createDataFrame([(i,) for i in ids], f"id {kind}")
     legs = spark.createDataFrame(edges, f"src {kind}, dst {kind}")
     fg = graph.flight_graph(nodes, legs)
     conns = graph.connections(legs)
-    return ids, edges, fg, conns
+    yield ids, edges, fg, conns
+    frontier.HOT_DEGREE = default_degree
 
 
 def pairs(ids):
