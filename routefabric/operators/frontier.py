@@ -20,8 +20,8 @@ written size is known, and a large one is a shuffle join whose skewed hub
 partition adaptive execution splits.  Path enumeration is different: many
 prefixes end at the same hub, and the join output is their product with the
 hub's edges.  ``salt_edges`` and ``extend`` split such hot vertices: their
-edges are spread over ``splits`` buckets, and every prefix ending at a hot
-vertex is copied once per bucket, so the product is divided among many
+edges are spread over buckets of bounded size, and every prefix ending at a
+hot vertex is copied once per bucket, so the product is divided among many
 tasks instead of landing in one.
 """
 
@@ -66,19 +66,19 @@ def mark_seeds(seeds: DataFrame, targets: DataFrame) -> DataFrame:
 def _hits() -> Column:
     return F.max(F.col("hit").cast("int"))
 
-# A vertex with at least this many edges in a path join is split into buckets.
+# A vertex with at least HOT_DEGREE edges in a path join is split into buckets of
+# about HOT_DEGREE edges each, at most MAX_SPLITS buckets per vertex.
 HOT_DEGREE = 256
-SPLITS = 16
+MAX_SPLITS = 4096
 
 
 @dataclass(frozen=True)
 class SaltedEdges:
-    """Edges keyed by ``keys`` with a ``salt`` column; ``hot`` lists the split keys."""
+    """Edges keyed by ``keys`` with a ``salt`` bucket; ``hot`` lists split keys and their bucket count."""
 
     edges: DataFrame
     hot: DataFrame
     keys: list[str]
-    splits: int
 
 
 def salt_edges(
@@ -86,34 +86,44 @@ def salt_edges(
     keys: Sequence[str],
     spread_by: str,
     hot_degree: int | None = None,
-    splits: int | None = None,
+    max_splits: int | None = None,
 ) -> SaltedEdges:
     """Bucket the edges of hot join keys by a hash of ``spread_by``.
 
-    The hot-key table holds at most ``edges / hot_degree`` rows, so it is
-    bounded by the edge count divided by the threshold.
+    A key with ``d >= hot_degree`` edges gets ``ceil(d / hot_degree)`` buckets
+    (at most ``max_splits``), so every bucket holds about ``hot_degree``
+    edges however large the hub.  The hot-key table holds at most
+    ``edges / hot_degree`` rows.
     """
     keys = list(keys)
     hot_degree = HOT_DEGREE if hot_degree is None else hot_degree
-    splits = SPLITS if splits is None else splits
+    max_splits = MAX_SPLITS if max_splits is None else max_splits
     degree = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("degree"))
-    hot = materialize(degree.filter(F.col("degree") >= hot_degree).select(*keys))
+    hot = materialize(
+        degree.filter(F.col("degree") >= hot_degree).select(
+            *keys,
+            F.least(F.ceil(F.col("degree") / F.lit(hot_degree)), F.lit(max_splits))
+            .cast("int").alias("_splits"),
+        )
+    )
     salted = materialize(
-        edges.join(hot.withColumn("_hot", F.lit(True)), keys, "left")
+        edges.join(hot, keys, "left")
         .withColumn(
             "salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(splits)))
+            F.when(F.col("_splits").isNotNull(),
+                   F.pmod(F.xxhash64(spread_by), F.col("_splits")))
             .otherwise(F.lit(0)).cast("int"),
         )
-        .drop("_hot")
+        .drop("_splits")
     )
-    return SaltedEdges(salted, hot, keys, splits)
+    return SaltedEdges(salted, hot, keys)
 
 
 def extend(prefix: DataFrame, salted: SaltedEdges, where: Column | None = None) -> DataFrame:
     """``prefix`` joined with the salted edges on their keys, hot keys split.
 
-    The prefix side is hash-partitioned on ``(keys, salt)`` into
+    A prefix ending at a hot key is copied once per bucket of that key.  The
+    prefix side is hash-partitioned on ``(keys, salt)`` into
     ``spark.sql.shuffle.partitions`` parts with an explicit count, which
     adaptive execution keeps: the join output can be far larger than its
     inputs, so the input size is no guide to the parallelism needed.
@@ -122,12 +132,12 @@ def extend(prefix: DataFrame, salted: SaltedEdges, where: Column | None = None)
     edges = salted.edges if where is None else salted.edges.filter(where)
     parts = int(prefix.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = F.when(
-        F.col("_hot"), F.sequence(F.lit(0), F.lit(salted.splits - 1))
+        F.col("_splits").isNotNull(), F.sequence(F.lit(0), F.col("_splits") - 1)
     ).otherwise(F.array(F.lit(0)))
     spread = (
-        prefix.join(salted.hot.withColumn("_hot", F.lit(True)), keys, "left")
+        prefix.join(salted.hot, keys, "left")
         .withColumn("salt", F.explode(copies))
-        .drop("_hot")
+        .drop("_splits")
         .repartition(parts, *keys, "salt")
     )
     return spread.join(edges, [*keys, "salt"]).drop("salt")

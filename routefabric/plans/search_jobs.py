@@ -191,6 +191,25 @@ WHERE last = '{DESTINATION}'
 """
 
 
+def airline_shortest_itineraries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fewest-leg itinerary from KEN to 1000A flown on QZ throughout."""
+    return itineraries.airline_shortest_itineraries(
+        route_flight_graph(spark, folder), AIRLINE, HUB_SOURCE, DESTINATION, MAX_LEGS, LEG_ARRAYS
+    ).select(F.col("hops").cast("int"), "path", "airlines", "filing_ids")
+
+
+AIRLINE_SHORTEST_ITINERARIES_SQL = _all_shortest_sql(
+    LEGS.replace("WHERE src IN", f"WHERE airline = '{AIRLINE}' AND src IN"),
+    f"SELECT DISTINCT id FROM route_airports WHERE id = '{HUB_SOURCE}'",
+    f"SELECT DISTINCT id FROM route_airports WHERE id = '{DESTINATION}'",
+    MAX_LEGS,
+    [("airlines", "airline", "VARCHAR"), ("filing_ids", "filing_id", "BIGINT")],
+) + f"""
+SELECT CAST(hops AS INTEGER) AS hops, path, airlines, filing_ids FROM walk
+WHERE last = '{DESTINATION}'
+"""
+
+
 def shortest_path_job(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest fewest-connection path from 10007 to 1000A."""
     return paths.shortest_path(connection_graph(spark, folder), ORIGIN, DESTINATION)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from routefabric.operators import catalog, graph, itineraries, paths
 from tests import edge_graph
@@ -70,6 +71,9 @@ def test_shortest_itineraries(net):
     assert itineraries.shortest_itineraries(fg, "SEA", "NAN").count() == 0
     rows = itineraries.shortest_itineraries(fg, "SEA", "SEA").collect()
     assert [(r.hops, list(r.path)) for r in rows] == [(0, ["SEA"])]
+    either = F.col("id").isin("SEA", "YVR")
+    rows = itineraries.shortest_itineraries(fg, either, "LHR").collect()
+    assert [joined(r.path) for r in rows] == ["YVR>YYZ>LHR"]
 
 
 def test_direct_and_fixed_hops(net):
