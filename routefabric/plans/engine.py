@@ -17,7 +17,7 @@ def search_engine_run(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per step, ``(step, position, result_rows)``: the step's
     name, its place in the run and how many rows it produced.  Each step is a
-    full distributed query; only the counts reach the driver's result.
+    full distributed query; only its row count enters the result.
     """
     registry = load_table(spark, folder, "airport_registry")
     fg = route_flight_graph(spark, folder)
