@@ -160,26 +160,32 @@ def expand_levels(
     keys: Sequence[str] = (),
     max_hops: int | None = None,
     stop_on_hit: bool = False,
+    all_hits: int | None = None,
 ) -> Levels:
     """Breadth-first levels from ``seeds`` over ``adj`` (``(id, next[, hit])``).
 
     ``keys`` tag independent searches that run in the same joins (one per
     hub, say); a vertex is visited once per key.  Expansion ends after
-    ``max_hops`` levels, when a level is empty, or -- with ``stop_on_hit`` and
-    a marked adjacency -- at the first level holding a target.
+    ``max_hops`` levels, when a level is empty, or, with a marked adjacency,
+    at the first level holding a target (``stop_on_hit``) or once
+    ``all_hits`` (key, target) rows have been visited in total, when no later
+    level can change a target's distance.
     """
     keys = list(keys)
     marked = "hit" in adj.columns
     carry = ["hit"] if marked else []
-    metrics = {"hits": _hits()} if marked else {}
+    metrics = {"hits": _hits(), "hit_rows": F.sum(F.col("hit").cast("long"))} if marked else {}
     level, seen = materialize_counted(
         seeds.select(*keys, "id", *carry).distinct().withColumn("hops", F.lit(0)), **metrics
     )
     levels = [level]
     hops = 0
+    visited_hits = seen.get("hit_rows") or 0
     while max_hops is None or hops < max_hops:
         if seen["rows"] == 0 or (stop_on_hit and seen.get("hits")):
             break
+        if all_hits is not None and visited_hits >= all_hits:
+            break
         hops += 1
         visited = union_all([lv.select(*keys, "id") for lv in levels])
         nxt = (
@@ -195,6 +201,7 @@ def expand_levels(
             break
         levels.append(nxt)
         level, seen = nxt, found
+        visited_hits += found.get("hit_rows") or 0
     return Levels(levels, bool(seen.get("hits")) and seen["rows"] > 0)
 
 
