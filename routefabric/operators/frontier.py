@@ -98,6 +98,11 @@ def salt_edges(
     keys = list(keys)
     hot_degree = HOT_DEGREE if hot_degree is None else hot_degree
     max_splits = MAX_SPLITS if max_splits is None else max_splits
+    edges, seen = materialize_counted(edges)
+    if seen["rows"] < hot_degree:
+        # Fewer edges than the threshold: no key can be hot.
+        hot = edges.limit(0).select(*keys, F.lit(1).alias("_splits"))
+        return SaltedEdges(edges.withColumn("salt", F.lit(0)), hot, keys)
     degree = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("degree"))
     hot = materialize(
         degree.filter(F.col("degree") >= hot_degree).select(
