@@ -55,7 +55,7 @@ def top_countries(
 
     Ranked by count descending, ties by country ascending (nulls last).  The
     limit plans as a top-k (``TakeOrderedAndProject``), so only k rows per task
-    reach the final ranking.
+    reach the final ranking; the rank window then sees those k rows alone.
     """
     if k < 0:
         raise ValueError("k must not be negative")

@@ -139,7 +139,11 @@ def airport_degrees(conns: DataFrame) -> DataFrame:
 
 
 def top_hub_airports(conns: DataFrame, k: int = 10) -> DataFrame:
-    """``(rank, id, out_degree)``: codes with most distinct destinations."""
+    """``(rank, id, out_degree)``: codes with most distinct destinations.
+
+    A top-k (``TakeOrderedAndProject``) keeps k rows per task; the rank window
+    sees only the k rows kept.
+    """
     if k < 0:
         raise ValueError("k must not be negative")
     order = [F.col("out_degree").desc(), F.col("id").asc()]

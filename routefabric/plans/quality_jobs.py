@@ -52,7 +52,7 @@ def _path(folder: str, name: str) -> str:
 
 
 def ingest_airport_registry_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the airport registry of ``folder``."""
+    """Validated load of the airport registry; rows with impossible coordinates quarantined."""
     return ingest_airport_registry(
         spark, _path(folder, "airport_registry"), run_dir(spark, "ingest_airport_registry")
     )
@@ -65,7 +65,7 @@ WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 
 
 def ingest_airline_registry_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the airline registry of ``folder``."""
+    """Validated load of the airline registry; rows without an exact Y or N flag quarantined."""
     return ingest_airline_registry(
         spark, _path(folder, "airline_registry"), run_dir(spark, "ingest_airline_registry")
     )
@@ -75,7 +75,7 @@ INGEST_AIRLINE_REGISTRY_SQL = "SELECT * FROM airline_registry WHERE active IN ('
 
 
 def ingest_route_airports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the route airport list of ``folder``."""
+    """Validated load of the route airport list; every row of a repeated code quarantined."""
     return ingest_route_airports(
         spark, _path(folder, "route_airports"), run_dir(spark, "ingest_route_airports")
     )
@@ -88,7 +88,7 @@ WHERE id IN (SELECT id FROM route_airports GROUP BY id HAVING count(*) = 1)
 
 
 def ingest_route_filings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the raw route file of ``folder``."""
+    """Validated load of the route file, each filing once; unusable rows quarantined."""
     return ingest_route_filings(
         spark, _path(folder, "route_filings"), run_dir(spark, "ingest_route_filings")
     )
@@ -168,7 +168,7 @@ def load_mock_graph(spark: SparkSession, nodes_path: str, edges_path: str, out:
 
 
 def load_mock_graph_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the integer-id test graph of ``folder``."""
+    """Load the integer-id test graph with declared types and write its node and edge tables."""
     return load_mock_graph(
         spark, _path(folder, "mock_nodes"), _path(folder, "mock_edges"),
         run_dir(spark, "load_mock_graph"),
@@ -193,7 +193,7 @@ def apply_airport_updates(spark: SparkSession, registry_path: str, feed: DataFra
 
 
 def merge_airport_updates_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the change feed of ``folder`` to a registry table started from its registry."""
+    """Apply the airport change feed to a registry table (upserts and deletes, latest wins)."""
     registry_path = f"{run_dir(spark, 'merge_airport_updates')}/airport_registry"
     write_table(load_table(spark, folder, "airport_registry"), registry_path)
     return apply_airport_updates(spark, registry_path, load_table(spark, folder, "airport_updates"))

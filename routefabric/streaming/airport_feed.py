@@ -52,7 +52,7 @@ def merge_updates_stream(
 
 
 def stream_airport_updates_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the change feed of ``folder`` into a registry table started from its registry."""
+    """Apply the airport change feed continuously to a registry table; restarts resume."""
     out = run_dir(spark, "stream_airport_updates")
     target = merge_updates_stream(
         spark,

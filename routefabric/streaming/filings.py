@@ -95,7 +95,7 @@ def ingest_filings_stream(
 
 
 def stream_route_filings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the route file of ``folder`` into clean and quarantine tables."""
+    """Stream the route file into clean and quarantine tables, each filing once."""
     out = run_dir(spark, "stream_route_filings")
     outputs = ingest_filings_stream(
         spark, folder, out, stream_checkpoint_dir(spark, "stream_route_filings", out),
@@ -135,7 +135,7 @@ def daily_filing_counts_stream(
 
 
 def stream_daily_filing_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Running filing counts per UTC filing day and airline from the route file of ``folder``."""
+    """Running filing counts per UTC filing day and airline, late filings included."""
     out = run_dir(spark, "stream_daily_filing_counts")
     target = daily_filing_counts_stream(
         spark, folder, f"{out}/daily_filing_counts",
@@ -245,7 +245,7 @@ def network_size_stream(
 
 
 def stream_network_size_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Airport and connection counts of the route file of ``folder``, from the stream."""
+    """Airport and connection counts of the connection graph, kept current from the stream."""
     out = run_dir(spark, "stream_network_size")
     target = network_size_stream(
         spark, folder, f"{out}/network_size",
