@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routefabric.operators import quality
 from routefabric.operators import updates as updates_module
 from routefabric.plans.common import run_dir, write_table
-from routefabric.sources import SCHEMAS, load_table
+from routefabric.sources import SCHEMAS, load_table, table_path
 
 
 def ingest(split: quality.Split, out: str, clean_name: str) -> DataFrame:
@@ -47,14 +47,10 @@ def ingest_route_filings(spark: SparkSession, filings_path: str, out: str) -> Da
     return ingest(quality.route_filings_split(raw), out, "route_filings")
 
 
-def _path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
 def ingest_airport_registry_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validated load of the airport registry; rows with impossible coordinates quarantined."""
     return ingest_airport_registry(
-        spark, _path(folder, "airport_registry"), run_dir(spark, "ingest_airport_registry")
+        spark, table_path(folder, "airport_registry"), run_dir(spark, "ingest_airport_registry")
     )
 
 
@@ -67,7 +63,7 @@ WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 def ingest_airline_registry_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validated load of the airline registry; rows without an exact Y or N flag quarantined."""
     return ingest_airline_registry(
-        spark, _path(folder, "airline_registry"), run_dir(spark, "ingest_airline_registry")
+        spark, table_path(folder, "airline_registry"), run_dir(spark, "ingest_airline_registry")
     )
 
 
@@ -77,7 +73,7 @@ INGEST_AIRLINE_REGISTRY_SQL = "SELECT * FROM airline_registry WHERE active IN ('
 def ingest_route_airports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validated load of the route airport list; every row of a repeated code quarantined."""
     return ingest_route_airports(
-        spark, _path(folder, "route_airports"), run_dir(spark, "ingest_route_airports")
+        spark, table_path(folder, "route_airports"), run_dir(spark, "ingest_route_airports")
     )
 
 
@@ -90,7 +86,7 @@ WHERE id IN (SELECT id FROM route_airports GROUP BY id HAVING count(*) = 1)
 def ingest_route_filings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validated load of the route file, each filing once; unusable rows quarantined."""
     return ingest_route_filings(
-        spark, _path(folder, "route_filings"), run_dir(spark, "ingest_route_filings")
+        spark, table_path(folder, "route_filings"), run_dir(spark, "ingest_route_filings")
     )
 
 
@@ -170,7 +166,7 @@ def load_mock_graph(spark: SparkSession, nodes_path: str, edges_path: str, out:
 def load_mock_graph_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the integer-id test graph with declared types and write its node and edge tables."""
     return load_mock_graph(
-        spark, _path(folder, "mock_nodes"), _path(folder, "mock_edges"),
+        spark, table_path(folder, "mock_nodes"), table_path(folder, "mock_edges"),
         run_dir(spark, "load_mock_graph"),
     )
 

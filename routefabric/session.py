@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 import warnings
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +23,18 @@ STREAM_CHECKPOINT_KEY = "spark.sql.streaming.checkpointLocation"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder configured for this session, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    """The checkpoint folder configured for this session, if any.
+
+    Read from the SparkContext when the session has one, else from the
+    session's ``spark.checkpoint.dir`` setting (as with Spark Connect).
+    """
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir()
+    return spark.conf.get(CHECKPOINT_DIR_KEY, None) or None
 
 
 _warned_no_checkpoint = False

@@ -168,3 +168,29 @@ def test_reachability_and_paths_from(case):
     assert {r.id: r.hops for r in rows} == {v: d for v, d in dist.items() if d <= 3}
     for r in rows:
         assert tuple(r.path) == smallest_shortest(simple, src, r.id)
+
+
+@pytest.mark.parametrize("picks", [((1, 3), (5, 8)), ((1, 4), (3, 7))], ids=["apart", "shared"])
+def test_multi_airport_counts(case, spark, picks):
+    ids, edges, fg, _ = case
+    simple = simple_edges(edges)
+    (a, b), (c, d) = picks
+    origins, targets = ids[a:b], ids[c:d]
+    kind = "string" if isinstance(ids[0], str) else "bigint"
+    got = {
+        tuple(r.path): r.itineraries
+        for r in itineraries.shortest_itinerary_counts(
+            fg,
+            spark.createDataFrame([(i,) for i in origins], f"id {kind}"),
+            spark.createDataFrame([(i,) for i in targets], f"id {kind}"),
+        ).collect()
+    }
+    best = min((bfs(simple, o).get(t, 99) for o in origins for t in targets), default=99)
+    expected = {}
+    if best == 0:
+        expected = {(v,): 1 for v in set(origins) & set(targets)}
+    elif best <= 10:
+        for o in origins:
+            for t in targets:
+                expected.update(walks(edges, o, t, best))
+    assert got == expected
