@@ -308,13 +308,13 @@ def count_fixed_walks(
     if steps < 1:
         raise ValueError("a walk needs at least one edge")
     keys = list(keys)
-    weighted = materialize(weighted)
-    sets = exact_walk_sets(weighted, targets, steps, keys)
     fwd = salt_edges(
         weighted.select(*keys, F.col("src").alias("last"), F.col("dst").alias("next"), "mult"),
         [*keys, "last"],
         "next",
     )
+    edges = fwd.edges.select(*keys, F.col("last").alias("src"), F.col("next").alias("dst"))
+    sets = exact_walk_sets(edges, targets, steps, keys)
     start = origins.select(*keys, "id").distinct().join(sets[steps], [*keys, "id"], "left_semi")
     prefix = materialize(
         start.select(*keys, F.col("id").alias("last"), F.array("id").alias("path"),
@@ -333,7 +333,10 @@ def count_fixed_walks(
 
 
 def shortest_walk_layers(
-    pairs: DataFrame, origins: DataFrame, targets: DataFrame, max_hops: int
+    pairs: DataFrame,
+    origins: DataFrame,
+    targets: DataFrame | Column,
+    max_hops: int,
 ) -> tuple[DataFrame, int] | None:
     """Vertices on fewest-edge walks from any origin to any target, by layer.
 
@@ -344,10 +347,18 @@ def shortest_walk_layers(
     at distance exactly ``i`` from the origins, so the layers come from the
     forward levels: keep the targets of level ``L``, then walk back keeping
     level-``i`` vertices with an edge into the kept part of level ``i + 1``.
+    ``targets`` is a frame of ids, or a literal id column for one target,
+    which marks the edges by comparison instead of a join.
     """
-    targets = materialize(targets.select("id").distinct())
-    adj = materialize(mark_targets(adjacency(pairs.select("src", "dst")), targets))
-    seeds = mark_seeds(origins.select("id").distinct(), targets)
+    adj = adjacency(pairs.select("src", "dst"))
+    seeds = origins.select("id").distinct()
+    if isinstance(targets, Column):
+        adj = materialize(adj.withColumn("hit", F.col("next") == targets))
+        seeds = seeds.withColumn("hit", F.col("id") == targets)
+    else:
+        targets = materialize(targets.select("id").distinct())
+        adj = materialize(mark_targets(adj, targets))
+        seeds = mark_seeds(seeds, targets)
     levels = expand_levels(adj, seeds, max_hops=max_hops, stop_on_hit=True)
     if not levels.reached:
         return None
