@@ -34,7 +34,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routefabric.session import materialize, materialize_counted
+from routefabric.session import materialize, materialize_counted, materialize_keyed
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -74,7 +74,10 @@ MAX_SPLITS = 4096
 
 @dataclass(frozen=True)
 class SaltedEdges:
-    """Edges keyed by ``keys`` with a ``salt`` bucket; ``hot`` lists split keys and their bucket count."""
+    """Edges keyed by ``keys`` with a ``salt`` bucket.
+
+    ``hot`` lists the split keys with their bucket count ``_splits``.
+    """
 
     edges: DataFrame
     hot: DataFrame
@@ -102,7 +105,7 @@ def salt_edges(
     if seen["rows"] < hot_degree:
         # Fewer edges than the threshold: no key can be hot.
         hot = edges.limit(0).select(*keys, F.lit(1).alias("_splits"))
-        return SaltedEdges(edges.withColumn("salt", F.lit(0)), hot, keys)
+        return SaltedEdges(edges.withColumn("salt", F.lit(0).cast("int")), hot, keys)
     degree = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("degree"))
     hot = materialize(
         degree.filter(F.col("degree") >= hot_degree).select(
@@ -111,7 +114,7 @@ def salt_edges(
             .cast("int").alias("_splits"),
         )
     )
-    salted = materialize(
+    salted = materialize_keyed(
         edges.join(hot, keys, "left")
         .withColumn(
             "salt",
@@ -119,7 +122,8 @@ def salt_edges(
                    F.pmod(F.xxhash64(spread_by), F.col("_splits")))
             .otherwise(F.lit(0)).cast("int"),
         )
-        .drop("_splits")
+        .drop("_splits"),
+        [*keys, "salt"],
     )
     return SaltedEdges(salted, hot, keys)
 
@@ -353,11 +357,11 @@ def shortest_walk_layers(
     adj = adjacency(pairs.select("src", "dst"))
     seeds = origins.select("id").distinct()
     if isinstance(targets, Column):
-        adj = materialize(adj.withColumn("hit", F.col("next") == targets))
+        adj = materialize_keyed(adj.withColumn("hit", F.col("next") == targets), ["id"])
         seeds = seeds.withColumn("hit", F.col("id") == targets)
     else:
         targets = materialize(targets.select("id").distinct())
-        adj = materialize(mark_targets(adj, targets))
+        adj = materialize_keyed(mark_targets(adj, targets), ["id"])
         seeds = mark_seeds(seeds, targets)
     levels = expand_levels(adj, seeds, max_hops=max_hops, stop_on_hit=True)
     if not levels.reached:

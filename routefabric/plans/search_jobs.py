@@ -115,7 +115,8 @@ SELECT DISTINCT id FROM dist ORDER BY id
 def _weighted(legs_cte: str, keyed: bool) -> str:
     key = "airline, " if keyed else ""
     cond = "WHERE airline IS NOT NULL" if keyed else ""
-    return f"{legs_cte}, w AS (SELECT {key}src, dst, count(*) AS mult FROM legs {cond} GROUP BY ALL)"
+    return (f"{legs_cte}, "
+            f"w AS (SELECT {key}src, dst, count(*) AS mult FROM legs {cond} GROUP BY ALL)")
 
 
 def _four_leg_sql(legs_cte: str, src, dst, keyed: bool, count_name: str) -> str:
@@ -349,7 +350,8 @@ code_country AS (
 ),
 dist(id, hops) AS (
   SELECT '{HUB_SOURCE}', 0
-  UNION SELECT c.dst, d.hops + 1 FROM dist d JOIN conns c ON c.src = d.id WHERE d.hops < {LAYOVERS + 1}
+  UNION SELECT c.dst, d.hops + 1 FROM dist d JOIN conns c ON c.src = d.id
+  WHERE d.hops < {LAYOVERS + 1}
 )
 SELECT country, count(*) AS airports
 FROM (SELECT DISTINCT id FROM dist WHERE id <> '{HUB_SOURCE}') r JOIN code_country USING (id)

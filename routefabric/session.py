@@ -86,6 +86,30 @@ def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return frame, observation.get
 
 
+def materialize_keyed(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``materialize`` for a table that later joins use on ``keys``.
+
+    The rows are written bucketed by ``keys`` into
+    ``spark.sql.shuffle.partitions`` buckets, so a join on ``keys`` reads
+    them without a shuffle and moves only the other side -- an edge table
+    joined once per search level is shuffled once instead of per level.
+    Bucketing lives in catalog metadata, so this registers a session-scoped
+    table and is used only with the in-memory catalog; with a shared
+    metastore, or without a checkpoint folder, it falls back to
+    ``materialize``.
+    """
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    in_memory = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
+    if not root or not in_memory:
+        return materialize(df)
+    name = f"routefabric_keyed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.option("path", f"{root.rstrip('/')}/routefabric-levels/{name}")
+     .bucketBy(buckets, *keys).saveAsTable(name))
+    return spark.table(name)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Spark's warehouse folder, where jobs write the tables they own."""
     return spark.conf.get(WAREHOUSE_DIR_KEY).rstrip("/")

@@ -65,7 +65,12 @@ class StreamOutputs:
 
 
 def ingest_filings_stream(
-    spark: SparkSession, source: str, out: str, progress: str, files: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    progress: str,
+    files: str | None = None,
+    available_now: bool = True,
 ) -> StreamOutputs:
     """Stream the route file into ``out/route_filings`` and ``out/route_filings_quarantine``.
 
@@ -115,7 +120,12 @@ def _overwrite(path: str):
 
 
 def daily_filing_counts_stream(
-    spark: SparkSession, source: str, target: str, progress: str, files: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    files: str | None = None,
+    available_now: bool = True,
 ) -> str:
     """Running ``(filing_day, airline, filings)`` counts written to ``target`` each batch."""
     counts = (
@@ -156,7 +166,8 @@ def watermarked_filing_counts_stream(
     spark: SparkSession,
     source: str,
     target: str,
-    progress: str, files: str | None = None,
+    progress: str,
+    files: str | None = None,
     lateness: str = LATENESS,
     window: str = WINDOW,
     available_now: bool = True,
@@ -200,7 +211,12 @@ def stream_watermarked_filing_counts_job(spark: SparkSession, folder: str) -> Da
 
 
 def network_size_stream(
-    spark: SparkSession, source: str, target: str, progress: str, files: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    files: str | None = None,
+    available_now: bool = True,
 ) -> str:
     """``(airport_count, connection_count)`` of the connection graph, kept current.
 
