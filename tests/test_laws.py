@@ -1,16 +1,18 @@
 """Laws the jobs must keep on the given tables.
 
 Ingest splits lose nothing, merging the feed twice changes nothing, sketches
-stay within their error bound, and related searches agree with each other.
+stay within their error bound, related searches agree with each other, and
+case or surrounding spaces never split a country's spelling variants.
 """
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
-from routefabric.operators import approx, graph, itineraries, quality, updates
+from routefabric.operators import approx, catalog, graph, itineraries, quality, updates
 from routefabric.plans import common, quality_jobs, search_jobs
 from routefabric.sources import load_table
 
@@ -83,3 +85,31 @@ def test_search_relations(spark, small_dir):
     assert reach == from_src
     hubs = {r.hub: r for r in search_jobs.hub_reachability_counts_job(spark, small_dir).collect()}
     assert all(r.within_2 <= r.within_3 for r in hubs.values())
+
+
+def test_spelling_variants_never_split_by_case_or_spaces(spark):
+    rng = random.Random(3)
+    # Made-up country names for the test, some with accented letters.
+    bases = ["Valdoria", "Ísafold", "Estmark", "Øresund", "Kelvania"]
+    rows = []
+    for i in range(400):
+        name = rng.choice(bases)
+        name = "".join(c.upper() if rng.random() < 0.3 else c for c in name)
+        name = " " * rng.randint(0, 2) + name + " " * rng.randint(0, 2)
+        rows.append((i, name if rng.random() > 0.05 else None))
+    df = spark.createDataFrame(rows, "airport_id bigint, country string")
+    out = catalog.country_name_variants(df).collect()
+    seen = {}
+    for r in out:
+        for spelling in r.spellings:
+            assert spelling.strip(" ").lower() == r.normalized
+            assert spelling not in seen
+            seen[spelling] = r.normalized
+    raw = {c for _, c in rows if c is not None}
+    by_norm = {}
+    for c in raw:
+        by_norm.setdefault(c.strip(" ").lower(), set()).add(c)
+    expected = {n for n, spellings in by_norm.items() if len(spellings) >= 2}
+    assert {r.normalized for r in out} == expected
+    for r in out:
+        assert r.airport_count == sum(1 for _, c in rows if c in by_norm[r.normalized])
