@@ -3,7 +3,7 @@
 Iterative searches add a join per level.  Each level is materialized so the
 logical plan stays short and a lost executor only recomputes one level: the
 level is written as a table in the shared folder the cluster names in
-``spark.checkpoint.dir``.  Output tables go under Spark's warehouse folder
+``spark.checkpoint.dir`` (or, when it names none, under the warehouse).  Output tables go under Spark's warehouse folder
 (``spark.sql.warehouse.dir``) and streaming progress under
 ``spark.sql.streaming.checkpointLocation`` when it is set.
 """
@@ -40,33 +40,40 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 _warned_no_checkpoint = False
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def level_root(spark: SparkSession) -> str:
+    """Folder for the tables that cut lineage: ``spark.checkpoint.dir``.
 
-    With a checkpoint folder the rows are written once as Parquet under it and
-    read back: one job, columnar files on the shared file system (so the loss
-    of an executor loses nothing), and real file sizes for the planner's
-    broadcast decision on the next join.  Without a checkpoint folder the
-    rows are cached eagerly and the lineage is kept, so a lost block is
-    recomputed from its inputs.
+    When the session names no checkpoint folder, the tables go under Spark's
+    warehouse folder instead, which is shared storage wherever the session's
+    tables live.  Caching would not do: it keeps the lineage, and the plan of
+    a deep search would grow with every level.
     """
     global _warned_no_checkpoint
-    spark = df.sparkSession
     root = checkpoint_dir(spark)
     if root:
-        path = f"{root.rstrip('/')}/routefabric-levels/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return root.rstrip("/")
     if not _warned_no_checkpoint:
         warnings.warn(
-            f"{CHECKPOINT_DIR_KEY} is not set; iterative searches cache each level "
-            "instead of writing it to the checkpoint folder",
-            stacklevel=2,
+            f"{CHECKPOINT_DIR_KEY} is not set; search levels are written under "
+            f"{WAREHOUSE_DIR_KEY} instead",
+            stacklevel=3,
         )
         _warned_no_checkpoint = True
-    cached = df.cache()
-    cached.count()
-    return cached
+    return f"{warehouse_dir(spark)}/routefabric-checkpoints"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are written once as Parquet under ``level_root`` and read back:
+    one job, columnar files on the shared file system (so the loss of an
+    executor loses nothing), and real file sizes for the planner's broadcast
+    decision on the next join.
+    """
+    spark = df.sparkSession
+    path = f"{level_root(spark)}/routefabric-levels/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -95,17 +102,15 @@ def materialize_keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     joined once per search level is shuffled once instead of per level.
     Bucketing lives in catalog metadata, so this registers a session-scoped
     table and is used only with the in-memory catalog; with a shared
-    metastore, or without a checkpoint folder, it falls back to
-    ``materialize``.
+    metastore it falls back to ``materialize``.
     """
     spark = df.sparkSession
-    root = checkpoint_dir(spark)
     in_memory = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
-    if not root or not in_memory:
+    if not in_memory:
         return materialize(df)
     name = f"routefabric_keyed_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.option("path", f"{root.rstrip('/')}/routefabric-levels/{name}")
+    (df.write.option("path", f"{level_root(spark)}/routefabric-levels/{name}")
      .bucketBy(buckets, *keys).saveAsTable(name))
     return spark.table(name)
 
