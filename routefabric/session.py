@@ -3,7 +3,8 @@
 Iterative searches add a join per level.  Each level is materialized so the
 logical plan stays short and a lost executor only recomputes one level: the
 level is written as a table in the shared folder the cluster names in
-``spark.checkpoint.dir`` (or, when it names none, under the warehouse).  Output tables go under Spark's warehouse folder
+``spark.checkpoint.dir`` (or, when it names none, under the warehouse).
+Output tables go under Spark's warehouse folder
 (``spark.sql.warehouse.dir``) and streaming progress under
 ``spark.sql.streaming.checkpointLocation`` when it is set.
 """
