@@ -42,3 +42,12 @@ def test_route_ingest_keeps_each_filing_once(spark, odd_dir):
                .select("filing_id").distinct().collect()}
     assert clean_ids | bad_ids == raw_ids and not clean_ids & bad_ids
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_mock_graph_tables_equal_their_inputs(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="mock-")
+    edges = quality_jobs.load_mock_graph(
+        spark, table_path(odd_dir, "mock_nodes"), table_path(odd_dir, "mock_edges"), out)
+    nodes = spark.read.parquet(f"{out}/nodes")
+    assert sorted(nodes.collect()) == sorted(load_table(spark, odd_dir, "mock_nodes").collect())
+    assert sorted(edges.collect()) == sorted(load_table(spark, odd_dir, "mock_edges").collect())
