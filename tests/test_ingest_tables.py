@@ -1,4 +1,9 @@
-"""Ingest jobs write a clean table and a quarantine table with a reason per row."""
+"""Tables the load jobs write.
+
+Ingest jobs write a clean table and a quarantine table with a reason per row;
+the test-graph load writes its inputs unchanged; the flight graph's vertex
+table holds each listed id once.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from routefabric.operators import graph
 from routefabric.plans import quality_jobs
 from routefabric.sources import load_table, table_path
 
@@ -51,3 +57,10 @@ def test_mock_graph_tables_equal_their_inputs(spark, odd_dir):
     nodes = spark.read.parquet(f"{out}/nodes")
     assert sorted(nodes.collect()) == sorted(load_table(spark, odd_dir, "mock_nodes").collect())
     assert sorted(edges.collect()) == sorted(load_table(spark, odd_dir, "mock_edges").collect())
+
+
+def test_flight_graph_vertices_are_distinct_listed_ids(spark, odd_dir):
+    listed = load_table(spark, odd_dir, "route_airports")
+    fg = graph.flight_graph(listed, load_table(spark, odd_dir, "route_filings"))
+    ids = [r.id for r in fg.vertices.collect()]
+    assert len(ids) == len(set(ids)) == listed.select("id").distinct().count()
