@@ -178,12 +178,12 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     """Numbers strictly between 0 and 1 that depend on 64-bit keys alone."""
     x = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
+    return (((x ^ (x >> np.uint64(31))) >> np.uint64(32)).astype(float) + 0.5) / (1 << 32)
 
 
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 # No exponential draw from ``_uniform`` is below the exponential of minus this.
-_MOST_NOISE = 37.0
+_MOST_NOISE = 23.0
 
 
 def _walk(lattice: _Lattice, node: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,13 +239,14 @@ class _Search:
         """
         ends = np.cumsum(lattice.log_q[path])
         before = np.concatenate(([0.0], ends[:-1]))
-        stop = new_from + int(np.searchsorted(-before[new_from:], 8 - before[new_from:][:1].sum()))
+        stop = new_from + int(np.searchsorted(-before[new_from:], 3 - before[new_from:][:1].sum()))
         found = self._branches(lattice, path, before, new_from, stop, keep)
         if stop < len(path):
             least = found[-1][0] - _MOST_NOISE if len(found) == keep else -np.inf
             more = int(np.searchsorted(-before, -least, side="right"))
             if more > stop:
-                found = self._branches(lattice, path, before, new_from, more, keep)
+                found += self._branches(lattice, path, before, stop, more, keep)
+                found = sorted(found, reverse=True)[:keep]
         self.waiting += found
         self.paths.append(path)
         self.log_p.append(float(ends[-1]))
