@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 _GAP = 0
 _BLOCK = 512
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 1_000_000
 
 
 def _automaton(symbols: list[int]) -> list[dict[int, int]]:

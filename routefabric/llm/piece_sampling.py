@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_BATCH_CHARS = 2_000_000
+_BATCH_CHARS = 1_000_000
 _CLASSES = 256
 _NONE = -1
 
@@ -139,7 +139,7 @@ class _Lattice:
         self.begin = np.cumsum(self.count) - self.count
         total = int(self.count.sum())
         self.start = np.repeat(np.arange(len(codes)), self.count)
-        self.end, self.piece = np.empty(total, np.int64), np.empty(total, np.int64)
+        self.end, self.piece = np.empty(total, np.int64), np.empty(total, np.int32)
         self.log_q = np.empty(total)
         filled = self.begin.copy()
         for starts, ends, piece, log_p in reversed(found):
@@ -239,7 +239,7 @@ class _Search:
         """
         ends = np.cumsum(lattice.log_q[path])
         before = np.concatenate(([0.0], ends[:-1]))
-        stop = new_from + int(np.searchsorted(-before[new_from:], 3 - before[new_from:][:1].sum()))
+        stop = new_from + int(np.searchsorted(-before[new_from:], _MOST_NOISE + 3 - before[new_from:][:1].sum()))
         found = self._branches(lattice, path, before, new_from, stop, keep)
         if stop < len(path):
             least = found[-1][0] - _MOST_NOISE if len(found) == keep else -np.inf
