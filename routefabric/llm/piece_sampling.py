@@ -239,7 +239,8 @@ class _Search:
         """
         ends = np.cumsum(lattice.log_q[path])
         before = np.concatenate(([0.0], ends[:-1]))
-        stop = new_from + int(np.searchsorted(-before[new_from:], _MOST_NOISE + 3 - before[new_from:][:1].sum()))
+        likely = before[new_from:][:1].sum() - _MOST_NOISE - 3
+        stop = new_from + int(np.searchsorted(-before[new_from:], -likely))
         found = self._branches(lattice, path, before, new_from, stop, keep)
         if stop < len(path):
             least = found[-1][0] - _MOST_NOISE if len(found) == keep else -np.inf

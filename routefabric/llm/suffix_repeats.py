@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from routefabric.llm.repeats import merge_spans, shared_keys
 from routefabric.llm.text_rows import KeyFilter, rows_of_texts
+from routefabric.session import materialize
 
 _BASE = 0x9E3779B97F4A7C15
 _GRAM = 4
@@ -112,11 +113,13 @@ def repeated_passages(
         before, after = _around(hashes, kept[keep], prefix_words)
         return keys[keep], kept[keep].astype(np.int32), _objects(before), _objects(after)
 
-    found = rows_of_texts(docs, shared_only, (
-        "key bigint, start int, before array<int>, after array<int>"), id_col, text_col)
+    found = materialize(rows_of_texts(docs, shared_only, (
+        "key bigint, start int, before array<int>, after array<int>"), id_col, text_col))
     here = F.struct("doc_id", "start", "before", "after")
     ends = found.groupBy("key").agg(F.min(here).alias("first"), F.max(here).alias("last"))
-    matched = found.join(ends, "key").join(shared, "key")
+    # Written before the join, so that a key of very many suffixes can be split there.
+    ends = materialize(ends.filter("first.doc_id < last.doc_id"))
+    matched = found.join(ends, "key")
 
     def extended(side: str) -> Column:
         """How far the match goes on with the first or last neighbour, if not itself."""
@@ -129,7 +132,7 @@ def repeated_passages(
     spans = matched.select(
         "doc_id", (F.col("start") - extended("before")).alias("start"),
         (F.col("start") + prefix_words + extended("after")).alias("end"),
-        F.col("first_doc_id").alias("other_doc_id"))
+        F.col("first.doc_id").alias("other_doc_id"))
     return merge_spans(spans, least_words)
 
 
