@@ -2,18 +2,14 @@
 
 from routefabric.functions.columns import (
     aircraft_codes,
-    is_exact,
     normalized_country,
     typed_lit,
-    typed_values,
     usable_pair,
 )
 
 __all__ = [
     "aircraft_codes",
-    "is_exact",
     "normalized_country",
     "typed_lit",
-    "typed_values",
     "usable_pair",
 ]

@@ -29,13 +29,12 @@ def typed_lit(df: DataFrame, column: str, value: Any) -> Column:
     elif isinstance(kind, _NUMERIC):
         if isinstance(value, bool) or not isinstance(value, (int, float)):
             raise TypeError(f"{column} holds numbers; got {value!r}")
+        if isinstance(value, float) and isinstance(kind, T.IntegralType):
+            # A whole number equals its integer; any other equals no value of the column.
+            return F.lit(int(value) if value.is_integer() else None).cast(kind)
     return F.lit(value).cast(kind)
 
 
-def typed_values(df: DataFrame, column: str, values: list[Any]) -> list[Column]:
-    return [typed_lit(df, column, v) for v in values]
-
-
 def normalized_country(c: Column) -> Column:
     """Country text without surrounding spaces, lower-cased (accents stay)."""
     return F.lower(F.trim(c))
@@ -53,8 +52,3 @@ def aircraft_codes(equipment: Column) -> Column:
 def usable_pair(src: Column, dst: Column) -> Column:
     """A route row that forms a connection: both codes present and different."""
     return src.isNotNull() & dst.isNotNull() & (src != dst)
-
-
-def is_exact(c: Column, value: str) -> Column:
-    """Exact, case- and space-sensitive match; null never matches."""
-    return F.coalesce(c == F.lit(value), F.lit(False))

@@ -9,7 +9,9 @@ map side before the shuffle on airline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routefabric.functions import aircraft_codes, usable_pair
@@ -99,3 +101,25 @@ def equipment_usage(routes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("filings"),
         F.count_distinct("airline").alias("airlines"),
     )
+
+
+def route_filing_changes(routes: DataFrame, since: datetime) -> DataFrame:
+    """First and last filing of each connection, and the airlines that joined or left it.
+
+    An airline joined if it first filed the connection at or after ``since``, and left
+    if it last filed it before.  Filings are summed up per connection and airline
+    before they meet by connection; rows without an airline count for the times only.
+    """
+    spans = (
+        routes.filter(usable_pair(F.col("src"), F.col("dst"))).groupBy("src", "dst", "airline")
+        .agg(F.min("filed_at").alias("first"), F.max("filed_at").alias("last"))
+    )
+
+    def airlines(when: Column) -> Column:
+        return F.array_sort(F.collect_list(F.when(when, F.col("airline"))))
+
+    return spans.groupBy("src", "dst").agg(
+        F.min("first").alias("first_filed_at"), F.max("last").alias("last_filed_at"),
+        airlines(F.col("first") >= F.lit(since)).alias("joined_airlines"),
+        airlines(F.col("last") < F.lit(since)).alias("left_airlines"),
+    )

@@ -16,8 +16,8 @@ another join.
 Hubs make the join key skewed (one vertex can hold a large share of all
 edges).  In breadth-first levels the frontier side is distinct per vertex, so
 a hub costs one task its out-edges: a small frontier is broadcast, since its
-written size is known, and a large one is a shuffle join whose skewed hub
-partition adaptive execution splits.  Path enumeration is different: many
+written size is known, and a large one is a shuffle join in which a hub's
+edges are one bucket.  Path enumeration is different: many
 prefixes end at the same hub, and the join output is their product with the
 hub's edges.  ``salt_edges`` and ``extend`` split such hot vertices: their
 edges are spread over buckets of bounded size, and every prefix ending at a
@@ -67,9 +67,8 @@ def _hits() -> Column:
     return F.max(F.col("hit").cast("int"))
 
 # A vertex with at least HOT_DEGREE edges in a path join is split into buckets of
-# about HOT_DEGREE edges each, at most MAX_SPLITS buckets per vertex.
+# about HOT_DEGREE edges each.
 HOT_DEGREE = 256
-MAX_SPLITS = 4096
 
 
 @dataclass(frozen=True)
@@ -85,44 +84,35 @@ class SaltedEdges:
 
 
 def salt_edges(
-    edges: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    hot_degree: int | None = None,
-    max_splits: int | None = None,
+    edges: DataFrame, keys: Sequence[str], hot_degree: int | None = None,
 ) -> SaltedEdges:
-    """Bucket the edges of hot join keys by a hash of ``spread_by``.
+    """Deal the edges of hot join keys into buckets.
 
-    A key with ``d >= hot_degree`` edges gets ``ceil(d / hot_degree)`` buckets
-    (at most ``max_splits``), so every bucket holds about ``hot_degree``
-    edges however large the hub.  The hot-key table holds at most
-    ``edges / hot_degree`` rows.
+    A key with ``d >= hot_degree`` edges gets ``ceil(d / hot_degree)`` buckets.
+    Rows are dealt in turn, so that equal edges part too, and every bucket holds
+    about ``hot_degree`` of them however large the hub.  The hot-key table holds at
+    most ``edges / hot_degree`` rows.
     """
     keys = list(keys)
     hot_degree = HOT_DEGREE if hot_degree is None else hot_degree
-    max_splits = MAX_SPLITS if max_splits is None else max_splits
-    edges, seen = materialize_counted(edges)
-    if seen["rows"] < hot_degree:
-        # Fewer edges than the threshold: no key can be hot.
-        hot = edges.limit(0).select(*keys, F.lit(1).alias("_splits"))
-        return SaltedEdges(edges.withColumn("salt", F.lit(0).cast("int")), hot, keys)
+    edges = materialize(edges)
     degree = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("degree"))
     hot = materialize(
         degree.filter(F.col("degree") >= hot_degree).select(
-            *keys,
-            F.least(F.ceil(F.col("degree") / F.lit(hot_degree)), F.lit(max_splits))
-            .cast("int").alias("_splits"),
+            *keys, F.ceil(F.col("degree") / F.lit(hot_degree)).cast("int").alias("_splits"),
         )
     )
+    # Numbered as read from the written edges, so a task that runs again deals them alike.
+    edges = edges.withColumn("_row", F.monotonically_increasing_id())
     salted = materialize_keyed(
         edges.join(hot, keys, "left")
         .withColumn(
             "salt",
             F.when(F.col("_splits").isNotNull(),
-                   F.pmod(F.xxhash64(spread_by), F.col("_splits")))
+                   F.pmod(F.col("_row"), F.col("_splits")))
             .otherwise(F.lit(0)).cast("int"),
         )
-        .drop("_splits"),
+        .drop("_splits", "_row"),
         [*keys, "salt"],
     )
     return SaltedEdges(salted, hot, keys)
@@ -315,7 +305,6 @@ def count_fixed_walks(
     fwd = salt_edges(
         weighted.select(*keys, F.col("src").alias("last"), F.col("dst").alias("next"), "mult"),
         [*keys, "last"],
-        "next",
     )
     edges = fwd.edges.select(*keys, F.col("last").alias("src"), F.col("next").alias("dst"))
     sets = exact_walk_sets(edges, targets, steps, keys)

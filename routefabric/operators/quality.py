@@ -70,14 +70,19 @@ def route_airports_split(airports: DataFrame) -> Split:
     return Split(clean, quarantine)
 
 
-def route_filings_split(routes: DataFrame) -> Split:
-    """Quarantine rows with a null endpoint or negative stops; keep each filing once."""
+def route_filings_checked(routes: DataFrame) -> Split:
+    """Quarantine rows with a null endpoint or negative stops; re-sent copies stay."""
     reason = (
         F.when(F.col("src").isNull(), F.lit("source code is null"))
         .when(F.col("dst").isNull(), F.lit("destination code is null"))
         .when(F.col("stops") < 0, F.lit("stops is negative"))
     )
-    split = _split(routes, reason)
+    return _split(routes, reason)
+
+
+def route_filings_split(routes: DataFrame) -> Split:
+    """``route_filings_checked`` with each filing once."""
+    split = route_filings_checked(routes)
     # Re-sent copies are identical rows, so a whole-row distinct keeps each filing
     # once through a hash aggregate (keyed deduplication would sort every row).
     return Split(split.clean.distinct(), split.quarantine.distinct())

@@ -3,7 +3,7 @@
 A change wins for its airport when it has the latest ``changed_at``, ties
 going to the larger ``update_id``; arrival order and repeated rows do not
 matter.  ``max`` over a struct led by ``(changed_at, update_id)`` picks the
-winner in one hash aggregate with a map-side partial step, so an airport that
+winner in one aggregate with a map-side partial step, so an airport that
 changes very often is combined before the shuffle.
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routefabric.operators import airlines
@@ -75,3 +77,23 @@ SELECT code AS aircraft_type, count(DISTINCT filing_id) AS filings,
        count(DISTINCT airline) AS airlines
 FROM codes WHERE code <> '' GROUP BY code
 """
+
+
+def route_filing_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per connection, its first and last filing and the airlines that joined or left since 2026."""
+    return airlines.route_filing_changes(
+        load_table(spark, folder, "route_filings"), datetime(2026, 1, 1, tzinfo=UTC))
+
+
+ROUTE_FILING_CHANGES_SQL = """
+WITH spans AS (
+  SELECT src, dst, airline, min(filed_at) AS first, max(filed_at) AS last FROM route_filings
+  WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst GROUP BY ALL
+)
+SELECT src, dst, min(first) AS first_filed_at, max(last) AS last_filed_at,
+       coalesce(list(airline ORDER BY airline) FILTER (
+         airline IS NOT NULL AND epoch(first) >= 1767225600), []) AS joined_airlines,
+       coalesce(list(airline ORDER BY airline) FILTER (
+         airline IS NOT NULL AND epoch(last) < 1767225600), []) AS left_airlines
+FROM spans GROUP BY src, dst
+"""

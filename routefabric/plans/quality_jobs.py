@@ -13,6 +13,7 @@ from routefabric.operators import quality
 from routefabric.operators import updates as updates_module
 from routefabric.plans.common import run_dir, write_table
 from routefabric.sources import SCHEMAS, load_table, table_path
+from routefabric.sources.versions import read_version, write_version
 
 
 def ingest(split: quality.Split, out: str, clean_name: str) -> DataFrame:
@@ -175,23 +176,20 @@ LOAD_MOCK_GRAPH_SQL = "SELECT src, dst FROM mock_edges"
 
 
 def apply_airport_updates(spark: SparkSession, registry_path: str, feed: DataFrame) -> DataFrame:
-    """Merge the change ``feed`` into the registry table at ``registry_path``, in place.
+    """Merge the change ``feed`` into the registry at ``registry_path``, a table of versions.
 
-    The merged rows are first written to a staged copy beside the table, so
-    the replacement no longer reads the table it overwrites; the staged copy
-    is overwritten by the next merge.  Merging the same feed again leaves the
-    table unchanged.
+    The merged registry is a new version; the one it was made from stays.  A
+    merge that is interrupted changes nothing and can be run again, and merging
+    the same feed again gives the same registry.
     """
-    current = spark.read.schema(SCHEMAS["airport_registry"]).parquet(registry_path)
-    merged = updates_module.merge_airport_updates(current, feed)
-    staged = write_table(merged, f"{registry_path.rstrip('/')}__staged")
-    return write_table(staged, registry_path)
+    current = read_version(spark, registry_path, SCHEMAS["airport_registry"])
+    return write_version(updates_module.merge_airport_updates(current, feed), registry_path)
 
 
 def merge_airport_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the airport change feed to a registry table (upserts and deletes, latest wins)."""
     registry_path = f"{run_dir(spark, 'merge_airport_updates')}/airport_registry"
-    write_table(load_table(spark, folder, "airport_registry"), registry_path)
+    write_version(load_table(spark, folder, "airport_registry"), registry_path)
     return apply_airport_updates(spark, registry_path, load_table(spark, folder, "airport_updates"))
 
 

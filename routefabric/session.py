@@ -11,6 +11,7 @@ Output tables go under Spark's warehouse folder
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import warnings
 
@@ -100,7 +101,8 @@ def materialize_keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     The rows are written bucketed by ``keys`` into
     ``spark.sql.shuffle.partitions`` buckets, so a join on ``keys`` reads
     them without a shuffle and moves only the other side -- an edge table
-    joined once per search level is shuffled once instead of per level.
+    joined once per search level is shuffled once instead of per level.  They
+    are dealt out by ``keys`` first, so that each bucket is one file.
     Bucketing lives in catalog metadata, so this registers a session-scoped
     table and is used only with the in-memory catalog; with a shared
     metastore it falls back to ``materialize``.
@@ -111,7 +113,7 @@ def materialize_keyed(df: DataFrame, keys: list[str]) -> DataFrame:
         return materialize(df)
     name = f"routefabric_keyed_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.option("path", f"{level_root(spark)}/routefabric-levels/{name}")
+    (df.repartition(buckets, *keys).write.option("path", f"{level_root(spark)}/routefabric-levels/{name}")
      .bucketBy(buckets, *keys).saveAsTable(name))
     return spark.table(name)
 
@@ -126,6 +128,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/routefabric/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the warehouse where every run of ``job`` over ``source`` works."""
+    return f"{warehouse_dir(spark)}/routefabric/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def stream_checkpoint_dir(spark: SparkSession, job: str, run_dir: str) -> str:
     """Where a streaming job keeps its progress.
 

@@ -2,10 +2,11 @@
 
 The stream keeps, per airport, the winning change seen so far (latest
 ``changed_at``, ties to the larger ``update_id``) as a complete-mode
-aggregate in the state store.  Every batch applies all winners to the
-original registry and rewrites the current registry table, so a late change
-never overwrites a newer one, whatever batch it arrives in, and a restart
-from the checkpoint ends in the same table as the batch merge.
+aggregate in the state store.  The registry table starts as a copy of the
+original registry.  Every batch applies all winners to that original and writes
+the outcome as a new version of the table, so a late change never overwrites a
+newer one, whatever batch it arrives in, and a restart from the checkpoint ends
+in the same table as the batch merge.
 """
 
 from __future__ import annotations
@@ -13,56 +14,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routefabric.operators.updates import apply_changes, winning_changes
-from routefabric.plans.common import run_dir
 from routefabric.plans.quality_jobs import MERGE_AIRPORT_UPDATES_SQL
-from routefabric.session import stream_checkpoint_dir
+from routefabric.session import job_dir, stream_checkpoint_dir
 from routefabric.sources import SCHEMAS, table_path
-from routefabric.streaming.filings import read_table_stream
+from routefabric.sources.versions import current_version, read_version, write_version
+from routefabric.streaming.filings import read_table_stream, run_streams, table_files
 
 
 def merge_updates_stream(
-    spark: SparkSession,
-    registry_path: str,
-    updates_source: str,
-    target: str,
-    progress: str,
-    files: str | None = None,
+    spark: SparkSession, registry_path: str, updates_source: str, target: str, progress: str,
     available_now: bool = True,
-) -> str:
-    """Apply the change feed in folder ``updates_source`` to the registry.
-
-    ``target`` is rewritten after every batch; ``files`` filters the feed's
-    file names when the folder holds other files too.
-    """
-    base = spark.read.schema(SCHEMAS["airport_registry"]).parquet(registry_path)
-    feed = read_table_stream(spark, "airport_updates", updates_source, files)
-    winners = winning_changes(feed)
+) -> DataFrame:
+    """Apply the change feed at ``updates_source`` to the registry; return the table ``target``."""
+    schema = SCHEMAS["airport_registry"]
+    base = spark.read.schema(schema).parquet(registry_path)
+    if current_version(spark, target) is None:
+        write_version(base, target)
+    winners = winning_changes(read_table_stream(spark, "airport_updates", updates_source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(base, batch).write.mode("overwrite").parquet(target)
+        write_version(apply_changes(base, batch), target)
 
-    writer = (
-        winners.writeStream.outputMode("complete")
-        .option("checkpointLocation", progress)
-        .foreachBatch(write)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    writer.start().awaitTermination()
-    return target
+    run_streams([winners.writeStream.outputMode("complete")
+                 .option("checkpointLocation", progress).foreachBatch(write)], available_now)
+    return read_version(spark, target, schema)
 
 
 def stream_airport_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the airport change feed continuously to a registry table; restarts resume."""
-    out = run_dir(spark, "stream_airport_updates")
-    target = merge_updates_stream(
-        spark,
-        table_path(folder, "airport_registry"),
-        folder,
-        f"{out}/airport_registry",
-        stream_checkpoint_dir(spark, "stream_airport_updates", out),
-        files="airport_updates.parquet",
-    )
-    return spark.read.schema(SCHEMAS["airport_registry"]).parquet(target)
+    out = job_dir(spark, "stream_airport_updates", folder)
+    return merge_updates_stream(
+        spark, table_path(folder, "airport_registry"), table_files(folder, "airport_updates"),
+        f"{out}/airport_registry", stream_checkpoint_dir(spark, "stream_airport_updates", out))
 
 
 STREAM_AIRPORT_UPDATES_SQL = MERGE_AIRPORT_UPDATES_SQL

@@ -1,56 +1,67 @@
 """Streaming jobs over the route file.
 
-Each job reads the route file as a file stream with its declared schema and
-keeps its progress (offsets, state) in a checkpoint folder, so a stopped job
-restarts where it left off without losing or repeating a filing:
-
-* re-sent filings are dropped with ``dropDuplicates(["filing_id"])``, whose
-  keys live in the state store across batches and restarts;
-* clean and quarantined rows go to file sinks, which commit each batch once;
-* running counts are complete-mode aggregates whose state is checkpointed;
-  each batch rewrites the small result table through ``foreachBatch``.
+Each job reads the route file as a stream of the files that make up the table and
+keeps its progress (offsets, state) and its result in one place per source folder.
+A job that is run again goes on where it stopped: it reads only files that came
+since, and neither loses nor repeats a filing.
+
+* Re-sent filings are dropped with ``dropDuplicates(["filing_id"])``, which keeps
+  the ids alone in the state store across batches and restarts.
+* Clean and quarantined rows go to file sinks, which commit each batch once.
+* Running counts are complete-mode aggregates whose state is checkpointed; each
+  batch writes the small result as a new version of its table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from routefabric.functions import usable_pair
-from routefabric.operators.quality import route_filings_split
-from routefabric.plans.common import run_dir
+from routefabric.operators.quality import route_filings_checked
 from routefabric.plans.quality_jobs import INGEST_ROUTE_FILINGS_SQL
-from routefabric.session import stream_checkpoint_dir
+from routefabric.session import job_dir, stream_checkpoint_dir
 from routefabric.sources import SCHEMAS
+from routefabric.sources.versions import read_version, write_version
 
-ROUTE_FILE = "route_filings.parquet"
 LATENESS = "2 days"
 WINDOW = "1 hour"
 
 
+def table_files(folder: str, name: str) -> str:
+    """Pattern for all files of table ``name``: one file, a folder of parts, later arrivals."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def read_table_stream(
-    spark: SparkSession, name: str, source: str, files: str | None = None,
-    files_per_batch: int = 1,
+    spark: SparkSession, name: str, source: str, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Table ``name`` as a stream of the files in folder ``source``.
+    """Table ``name`` as a stream of the files at ``source``, a folder or a pattern.
 
-    ``files`` is a file-name pattern (``pathGlobFilter``) when the folder holds
-    other files too; new matching files are picked up as they arrive.
+    A batch takes all files that have arrived, or ``files_per_batch`` at most.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-    )
-    if files:
-        reader = reader.option("pathGlobFilter", files)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def read_filings_stream(spark: SparkSession, source: str, files: str | None = None) -> DataFrame:
-    """The route file as a stream of the files in folder ``source``."""
-    return read_table_stream(spark, "route_filings", source, files)
+def run_streams(writers: list[DataStreamWriter], available_now: bool) -> None:
+    """Start the queries and wait for all; if one fails, stop the others and raise its error.
+
+    They end with the input present at start (``available_now``), or never.
+    """
+    queries = [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]
+    try:
+        while any([not query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def utc_day(ts: Column) -> Column:
@@ -65,93 +76,71 @@ class StreamOutputs:
 
 
 def ingest_filings_stream(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    progress: str,
-    files: str | None = None,
-    available_now: bool = True,
+    spark: SparkSession, source: str, out: str, progress: str, available_now: bool = True,
 ) -> StreamOutputs:
     """Stream the route file into ``out/route_filings`` and ``out/route_filings_quarantine``.
 
-    Runs until the input present at start is processed (``available_now``) or
-    forever.  Valid rows are written once per ``filing_id``; late rows are
-    kept, since no watermark limits the deduplication.
+    Valid rows are written once per ``filing_id``; late rows are kept, since no
+    watermark limits the deduplication.
     """
-    stream = read_filings_stream(spark, source, files)
-    split = route_filings_split(stream)
+    checked = route_filings_checked(read_table_stream(spark, "route_filings", source))
     outputs = StreamOutputs(f"{out}/route_filings", f"{out}/route_filings_quarantine")
-    queries = []
-    for frame, path, name in (
-        (split.clean, outputs.clean, "clean"),
-        (split.quarantine, outputs.quarantine, "quarantine"),
-    ):
-        writer = (
-            frame.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{progress}/{name}")
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    for q in queries:
-        q.awaitTermination()
+    run_streams([
+        frame.dropDuplicates(["filing_id"]).writeStream.format("parquet")
+        .option("path", path).option("checkpointLocation", f"{progress}/{name}")
+        .outputMode("append")
+        for frame, path, name in ((checked.clean, outputs.clean, "clean"),
+                                  (checked.quarantine, outputs.quarantine, "quarantine"))
+    ], available_now)
     return outputs
 
 
 def stream_route_filings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the route file into clean and quarantine tables, each filing once."""
-    out = run_dir(spark, "stream_route_filings")
+    out = job_dir(spark, "stream_route_filings", folder)
     outputs = ingest_filings_stream(
-        spark, folder, out, stream_checkpoint_dir(spark, "stream_route_filings", out),
-        files=ROUTE_FILE,
-    )
+        spark, table_files(folder, "route_filings"), out,
+        stream_checkpoint_dir(spark, "stream_route_filings", out))
     return spark.read.schema(SCHEMAS["route_filings"]).parquet(outputs.clean)
 
 
 STREAM_ROUTE_FILINGS_SQL = INGEST_ROUTE_FILINGS_SQL
 
 
-def _overwrite(path: str):
+def keep_current(
+    counts: DataFrame, target: str, progress: str, available_now: bool,
+    shape: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Write the complete aggregate ``counts`` as a version of ``target`` after every batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(shape(batch), target)
 
-    return write
+    run_streams([counts.writeStream.outputMode("complete")
+                 .option("checkpointLocation", progress).foreachBatch(write)], available_now)
+    spark = counts.sparkSession
+    return read_version(spark, target, shape(spark.createDataFrame([], counts.schema)).schema)
 
 
 def daily_filing_counts_stream(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    progress: str,
-    files: str | None = None,
-    available_now: bool = True,
-) -> str:
-    """Running ``(filing_day, airline, filings)`` counts written to ``target`` each batch."""
+    spark: SparkSession, source: str, target: str, progress: str, available_now: bool = True,
+) -> DataFrame:
+    """Running ``(filing_day, airline, filings)`` counts, a new version of ``target`` each batch."""
     counts = (
-        read_filings_stream(spark, source, files)
+        read_table_stream(spark, "route_filings", source)
         .dropDuplicates(["filing_id"])
         .groupBy(utc_day(F.col("filed_at")).alias("filing_day"), "airline")
         .agg(F.count(F.lit(1)).alias("filings"))
     )
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", progress)
-        .foreachBatch(_overwrite(target))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    writer.start().awaitTermination()
-    return target
+    return keep_current(counts, target, progress, available_now)
 
 
 def stream_daily_filing_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running filing counts per UTC filing day and airline, late filings included."""
-    out = run_dir(spark, "stream_daily_filing_counts")
-    target = daily_filing_counts_stream(
-        spark, folder, f"{out}/daily_filing_counts",
-        stream_checkpoint_dir(spark, "stream_daily_filing_counts", out), files=ROUTE_FILE,
-    )
-    return spark.read.parquet(target)
+    out = job_dir(spark, "stream_daily_filing_counts", folder)
+    return daily_filing_counts_stream(
+        spark, table_files(folder, "route_filings"), f"{out}/daily_filing_counts",
+        stream_checkpoint_dir(spark, "stream_daily_filing_counts", out))
 
 
 STREAM_DAILY_FILING_COUNTS_SQL = """
@@ -163,14 +152,8 @@ FROM route_filings GROUP BY 1, 2
 
 
 def watermarked_filing_counts_stream(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    progress: str,
-    files: str | None = None,
-    lateness: str = LATENESS,
-    window: str = WINDOW,
-    available_now: bool = True,
+    spark: SparkSession, source: str, target: str, progress: str,
+    lateness: str = LATENESS, window: str = WINDOW, available_now: bool = True,
 ) -> str:
     """Hourly ``(window_start, window_end, airline, filings)`` closed after ``lateness``.
 
@@ -181,7 +164,7 @@ def watermarked_filing_counts_stream(
     sink appends them.
     """
     counts = (
-        read_filings_stream(spark, source, files)
+        read_table_stream(spark, "route_filings", source)
         .withWatermark("filed_at", lateness)
         .dropDuplicatesWithinWatermark(["filing_id"])
         .groupBy(F.window("filed_at", window).alias("w"), "airline")
@@ -189,85 +172,56 @@ def watermarked_filing_counts_stream(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "airline", "filings")
     )
-    writer = (
-        counts.writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", progress)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    writer.start().awaitTermination()
+    run_streams([counts.writeStream.format("parquet").option("path", target)
+                 .option("checkpointLocation", progress).outputMode("append")], available_now)
     return target
 
 
 def stream_watermarked_filing_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly filing counts per airline, each hour closed after two days of lateness."""
-    out = run_dir(spark, "stream_watermarked_filing_counts")
+    out = job_dir(spark, "stream_watermarked_filing_counts", folder)
     target = watermarked_filing_counts_stream(
-        spark, folder, f"{out}/hourly_filing_counts",
-        stream_checkpoint_dir(spark, "stream_watermarked_filing_counts", out), files=ROUTE_FILE,
-    )
+        spark, table_files(folder, "route_filings"), f"{out}/hourly_filing_counts",
+        stream_checkpoint_dir(spark, "stream_watermarked_filing_counts", out))
     return spark.read.parquet(target)
 
 
 def network_size_stream(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    progress: str,
-    files: str | None = None,
-    available_now: bool = True,
-) -> str:
+    spark: SparkSession, source: str, target: str, progress: str, available_now: bool = True,
+) -> DataFrame:
     """``(airport_count, connection_count)`` of the connection graph, kept current.
 
     Each usable row contributes one connection key and two airport keys;
     the keys are deduplicated in the state store and counted per kind, so
     repeated and late rows change nothing after their first appearance.
     """
-    stream = read_filings_stream(spark, source, files)
-    keys = stream.filter(usable_pair(F.col("src"), F.col("dst"))).select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("connection").alias("kind"), F.col("src").alias("a"),
-                         F.col("dst").alias("b")),
-                F.struct(F.lit("airport").alias("kind"), F.col("src").alias("a"),
-                         F.lit("").alias("b")),
-                F.struct(F.lit("airport").alias("kind"), F.col("dst").alias("a"),
-                         F.lit("").alias("b")),
-            )
-        ).alias("k")
-    ).select("k.*")
-    counts = keys.dropDuplicates(["kind", "a", "b"]).groupBy("kind").agg(
-        F.count(F.lit(1)).alias("n")
+    def key(kind: str, a: Column, b: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"))
+
+    src, dst, none = F.col("src"), F.col("dst"), F.lit("")
+    keys = (
+        read_table_stream(spark, "route_filings", source).filter(usable_pair(src, dst))
+        .select(F.explode(F.array(key("connection", src, dst), key("airport", src, none),
+                                  key("airport", dst, none))).alias("k"))
+        .select("k.*")
     )
+    counts = keys.dropDuplicates(["kind", "a", "b"]).groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        one_row = batch.agg(
-            F.coalesce(F.sum(F.when(F.col("kind") == "airport", F.col("n"))), F.lit(0))
-            .cast("bigint").alias("airport_count"),
-            F.coalesce(F.sum(F.when(F.col("kind") == "connection", F.col("n"))), F.lit(0))
-            .cast("bigint").alias("connection_count"),
-        )
-        one_row.write.mode("overwrite").parquet(target)
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", progress)
-        .foreachBatch(write)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    writer.start().awaitTermination()
-    return target
+    def one_row(batch: DataFrame) -> DataFrame:
+        return batch.agg(*[
+            F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+            .cast("bigint").alias(f"{kind}_count") for kind in ("airport", "connection")])
+
+    return keep_current(counts, target, progress, available_now, one_row)
 
 
 def stream_network_size_job(spark: SparkSession, folder: str) -> DataFrame:
     """Airport and connection counts of the connection graph, kept current from the stream."""
-    out = run_dir(spark, "stream_network_size")
-    target = network_size_stream(
-        spark, folder, f"{out}/network_size",
-        stream_checkpoint_dir(spark, "stream_network_size", out), files=ROUTE_FILE,
-    )
-    return spark.read.parquet(target)
+    out = job_dir(spark, "stream_network_size", folder)
+    return network_size_stream(
+        spark, table_files(folder, "route_filings"), f"{out}/network_size",
+        stream_checkpoint_dir(spark, "stream_network_size", out))
 
 
 STREAM_NETWORK_SIZE_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from routefabric.operators import approx, catalog, graph, itineraries, quality, updates
 from routefabric.plans import common, quality_jobs, search_jobs
 from routefabric.sources import load_table
+from routefabric.sources.versions import write_version
 
 
 def test_ingest_splits_keep_every_row(spark, odd_dir):
@@ -36,7 +37,7 @@ def test_ingest_splits_keep_every_row(spark, odd_dir):
 def test_merge_twice_changes_nothing(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="merge-")
     path = f"{folder}/airport_registry"
-    common.write_table(load_table(spark, odd_dir, "airport_registry"), path)
+    write_version(load_table(spark, odd_dir, "airport_registry"), path)
     feed = load_table(spark, odd_dir, "airport_updates")
     once = sorted(quality_jobs.apply_airport_updates(spark, path, feed).collect())
     twice = sorted(quality_jobs.apply_airport_updates(spark, path, feed).collect())

@@ -14,7 +14,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from routefabric.operators import graph, quality, updates
+from routefabric.plans import quality_jobs
 from routefabric.sources import load_table
+from routefabric.sources.versions import read_version, write_version
 from routefabric.streaming import airport_feed, filings
 
 
@@ -59,15 +61,16 @@ def test_counts_and_feed_streams_restart(spark, odd_dir):
     for upto in (1, 3):
         for i, path in enumerate(parts[:upto]):
             spark.read.parquet(path).write.mode("ignore").parquet(f"{inbox}/p{i}")
-        filings.daily_filing_counts_stream(spark, f"{inbox}/*", target, progress)
-        filings.network_size_stream(spark, f"{inbox}/*", size_target, size_progress)
+        daily = filings.daily_filing_counts_stream(spark, f"{inbox}/*", target, progress)
+        size = filings.network_size_stream(
+            spark, f"{inbox}/*", size_target, size_progress)
     expected = (
         routes.dropDuplicates(["filing_id"])
         .groupBy(filings.utc_day(F.col("filed_at")).alias("filing_day"), "airline")
         .agg(F.count(F.lit(1)).alias("filings"))
     )
-    assert rows(spark.read.parquet(target)) == rows(expected)
-    assert rows(spark.read.parquet(size_target)) == rows(
+    assert rows(daily) == rows(expected)
+    assert rows(size) == rows(
         graph.network_size(graph.connections(routes)))
 
     registry = load_table(spark, odd_dir, "airport_registry")
@@ -80,6 +83,55 @@ def test_counts_and_feed_streams_restart(spark, odd_dir):
     for upto in (2, 3):
         for i, path in enumerate(feed_parts[:upto]):
             spark.read.parquet(path).write.mode("ignore").parquet(f"{feed_inbox}/p{i}")
-        airport_feed.merge_updates_stream(
+        table = airport_feed.merge_updates_stream(
             spark, registry_path, f"{feed_inbox}/*", merged, merge_progress)
-    assert rows(spark.read.parquet(merged)) == rows(updates.merge_airport_updates(registry, feed))
+    assert rows(table) == rows(updates.merge_airport_updates(registry, feed))
+
+
+def test_jobs_read_folder_tables_and_later_files(spark, small_dir):
+    """A table stored as a folder is read whole, and a second run adds only what came since."""
+    folder = tempfile.mkdtemp(prefix="stream-job-")
+    routes = load_table(spark, small_dir, "route_filings")
+    early = routes.filter("filing_id % 2 = 0")
+    early.repartition(3).write.parquet(f"{folder}/route_filings.parquet")
+    first = filings.stream_route_filings_job(spark, folder)
+    assert rows(first) == rows(quality.route_filings_split(early).clean)
+    routes.filter("filing_id % 2 = 1").coalesce(1).write.parquet(
+        f"{folder}/route_filings_later.parquet")
+    assert rows(filings.stream_route_filings_job(spark, folder)) == rows(
+        quality.route_filings_split(routes).clean)
+    assert rows(filings.stream_network_size_job(spark, folder)) == rows(
+        graph.network_size(graph.connections(routes)))
+
+
+def test_late_filings_are_dropped_after_the_watermark(spark):
+    """Made-up filings: the second batch brings one from an hour that is already closed."""
+    folder = tempfile.mkdtemp(prefix="late-")
+    batches = ([(1, "2025-01-01 00:10:00"), (2, "2025-01-09 00:00:00")],
+               [(3, "2025-01-01 00:20:00"), (4, "2025-01-20 00:00:00")],
+               [(5, "2025-01-21 00:00:00")])
+    for i, batch in enumerate(batches):
+        frame = spark.createDataFrame(batch, "filing_id bigint, at string")
+        frame.select("filing_id", F.lit("QZ").alias("airline"),
+                     F.to_timestamp("at").alias("filed_at")).coalesce(1).write.parquet(
+            f"{folder}/route_filings_{i}.parquet")
+        target = filings.watermarked_filing_counts_stream(
+            spark, filings.table_files(folder, "route_filings"), f"{folder}/out",
+            f"{folder}/progress")
+    got = {(r.window_start.day, r.filings) for r in spark.read.parquet(target).collect()}
+    assert got == {(1, 1), (9, 1)}
+
+
+def test_an_interrupted_merge_changes_nothing(spark, odd_dir):
+    table = f"{tempfile.mkdtemp(prefix='versions-')}/registry"
+    registry = load_table(spark, odd_dir, "airport_registry")
+    feed = load_table(spark, odd_dir, "airport_updates")
+    write_version(registry, table)
+    # What a write that was stopped half-way leaves behind.
+    registry.limit(3).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{table}/version-000000000001-stopped")
+    assert rows(read_version(spark, table, registry.schema)) == rows(registry)
+    merged = quality_jobs.apply_airport_updates(spark, table, feed)
+    assert rows(merged) == rows(updates.merge_airport_updates(registry, feed))
+    assert rows(read_version(spark, table, registry.schema)) == rows(merged)

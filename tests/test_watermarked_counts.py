@@ -21,8 +21,8 @@ from routefabric.streaming import filings
 def test_closed_hours_have_full_counts(spark, small_dir):
     scratch = tempfile.mkdtemp(prefix="hourly-")
     target = filings.watermarked_filing_counts_stream(
-        spark, small_dir, f"{scratch}/hourly", f"{scratch}/progress",
-        files=filings.ROUTE_FILE, lateness="2 days",
+        spark, filings.table_files(small_dir, "route_filings"), f"{scratch}/hourly",
+        f"{scratch}/progress", lateness="2 days",
     )
     got = spark.read.parquet(target)
     routes = load_table(spark, small_dir, "route_filings")

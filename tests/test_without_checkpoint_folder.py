@@ -13,8 +13,9 @@ import pytest
 
 from routefabric import session
 from routefabric.operators import graph, itineraries, paths
-from routefabric.plans import common, quality_jobs
+from routefabric.plans import quality_jobs
 from routefabric.sources import load_table
+from routefabric.sources.versions import write_version
 from tests import edge_graph
 
 
@@ -39,7 +40,7 @@ def test_searches_without_checkpoint_folder(spark, no_checkpoint_folder):
 
 def test_merge_without_checkpoint_folder(spark, odd_dir, no_checkpoint_folder):
     path = f"{tempfile.mkdtemp(prefix='merge-')}/airport_registry"
-    common.write_table(load_table(spark, odd_dir, "airport_registry"), path)
+    write_version(load_table(spark, odd_dir, "airport_registry"), path)
     feed = load_table(spark, odd_dir, "airport_updates")
     once = sorted(quality_jobs.apply_airport_updates(spark, path, feed).collect())
     assert once == sorted(quality_jobs.apply_airport_updates(spark, path, feed).collect())
