@@ -30,7 +30,7 @@ _EDGES = ".,;:!?\"'()[]{}«»“”‘’…"
 _ENDS_SENTENCE = (".", "!", "?", ":", ".\"", "!\"", "?\"")
 _CAPITAL, _END, _IS_UNIT, _IS_NUMBER = 1, 2, 4, 8
 _PLACEHOLDERS = {"number": 11, "name": 13, "unit": 17}
-_MOST_WORDS_KEPT = 200_000
+_MOST_WORDS_KEPT = 50_000
 
 
 class _WordCodes(dict):

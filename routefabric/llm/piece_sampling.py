@@ -83,7 +83,7 @@ class PieceVocabulary:
                         ends.append(_NONE)
                     node = tree[node][known[c]]
                 ends[node] = i
-        steps = np.zeros((len(tree), _CLASSES), np.int32)
+        steps = np.zeros((len(tree), _CLASSES), np.min_scalar_type(len(tree)))
         for node, children in enumerate(tree):
             steps[node, list(children)] = list(children.values())
         return cls(pieces, byte_ids, log_p, single, classes, steps.ravel(), np.array(ends))
@@ -138,14 +138,15 @@ class _Lattice:
             self.count[starts] += 1
         self.begin = np.cumsum(self.count) - self.count
         total = int(self.count.sum())
-        self.start = np.repeat(np.arange(len(codes)), self.count)
-        self.end, self.piece = np.empty(total, np.int64), np.empty(total, np.int32)
+        self.start = np.repeat(np.arange(len(codes), dtype=np.int32), self.count)
+        self.end, self.piece = np.empty(total, np.int32), np.empty(total, np.int32)
         self.log_q = np.empty(total)
         filled = self.begin.copy()
         for starts, ends, piece, log_p in reversed(found):
             place = filled[starts]
             self.end[place], self.piece[place], self.log_q[place] = ends, piece, log_p
             filled[starts] += 1
+        del found
         self._normalise(left)
         self.q = np.exp(self.log_q)
         self.closes = left[self.end] == 0
@@ -371,6 +372,7 @@ def sample_pieces(
                 if size >= _BATCH_CHARS or i == batch.num_rows - 1:
                     yield _sampled(batch.slice(start, len(texts)), texts, samples, shared.value)
                     texts, start, size = [], i + 1, 0
+                    pa.default_memory_pool().release_unused()
 
     return docs.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col)).alias("seed"),

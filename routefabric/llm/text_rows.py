@@ -46,6 +46,7 @@ def rows_of_texts(
                     first, waiting, found = i + 1, 0, []
             if waiting:
                 yield batch(ids.slice(first, len(found)), found)
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(rows, schema)
 
