@@ -30,7 +30,7 @@ _EDGES = ".,;:!?\"'()[]{}«»“”‘’…"
 _ENDS_SENTENCE = (".", "!", "?", ":", ".\"", "!\"", "?\"")
 _CAPITAL, _END, _IS_UNIT, _IS_NUMBER = 1, 2, 4, 8
 _PLACEHOLDERS = {"number": 11, "name": 13, "unit": 17}
-_MOST_WORDS_KEPT = 50_000
+_MOST_WORDS_KEPT = 200_000
 
 
 class _WordCodes(dict):
@@ -50,16 +50,13 @@ class _WordCodes(dict):
         return code
 
 
-_codes = _WordCodes()
-
-
-def template(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def template(words: list[str], codes_of: _WordCodes) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every template word, and which of them are placeholders.
 
     A name is a capitalised word that doesn't begin a sentence; a unit is one of
     ``UNITS`` behind a number.  Other words count without case and punctuation.
     """
-    codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(codes_of.__getitem__, words), np.uint64, len(words))
     traits = (codes & np.uint64(15)).astype(np.int64)
     number = traits & _IS_NUMBER > 0
     follows = np.zeros((2, len(words)), bool)
@@ -73,13 +70,15 @@ def template(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, number | unit | name
 
 
-def template_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+def template_windows(
+    text: bytes, codes_of: _WordCodes,
+) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
     """Keys and starts of the windows with at least half their words literal.
 
     The words and the placeholder flags of the whole text follow.
     """
     words = text.decode("utf-8", "replace").split()
-    hashes, slots = template(words)
+    hashes, slots = template(words, codes_of)
     keys = window_hashes(hashes, WINDOW).view(np.int64)
     filled = np.concatenate(([0], np.cumsum(slots)))
     literal = np.flatnonzero(filled[WINDOW:] - filled[:-WINDOW] <= WINDOW // 2) if len(keys) else (
@@ -87,9 +86,11 @@ def template_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, list[str], np
     return keys[literal], literal, words, slots
 
 
-def _window_rows(text: bytes, known: KeyFilter | None = None) -> tuple[np.ndarray, ...]:
+def _window_rows(
+    text: bytes, codes_of: _WordCodes, known: KeyFilter | None = None,
+) -> tuple[np.ndarray, ...]:
     """Key, start and slot values of a text's windows, of those that ``known`` lets pass."""
-    keys, starts, words, slots = template_windows(text)
+    keys, starts, words, slots = template_windows(text, codes_of)
     if known is not None:
         keep = known.passes(keys)
         keys, starts = keys[keep], starts[keep]
@@ -117,11 +118,13 @@ def find_contamination(
     from chance and are never found.  Null and empty texts and null ids have no
     places; repeated rows of an id count once.
     """
-    items = (rows_of_texts(benchmark, _window_rows, _WINDOW_COLUMNS, item_col, item_text_col)
+    codes_of = _WordCodes()  # Every task fills a copy of its own and drops it at its end.
+    items = (rows_of_texts(benchmark, lambda text: _window_rows(text, codes_of),
+                           _WINDOW_COLUMNS, item_col, item_text_col)
              .withColumnRenamed("doc_id", "item_id").distinct())
     known = KeyFilter.of(items, size_bits=22)
     found = rows_of_texts(
-        docs, lambda text: _window_rows(text, known), _WINDOW_COLUMNS, id_col, text_col)
+        docs, lambda text: _window_rows(text, codes_of, known), _WINDOW_COLUMNS, id_col, text_col)
     sizes = items.groupBy("item_id").agg(F.countDistinct("start").alias("item_windows"))
     a, b = found.alias("a"), items.alias("b")
     places = (
