@@ -13,10 +13,11 @@ the text alone: a row is cut the same way in any partition and on any rerun.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count as numbering
 
 import numpy as np
 import pandas as pd
@@ -89,16 +90,23 @@ class PieceVocabulary:
         return cls(pieces, byte_ids, log_p, single, classes, steps.ravel(), np.array(ends))
 
     @cached_property
-    def _spelled(self) -> list[bytes]:
+    def _spelled(self) -> pa.Array:
         spelled = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
         for byte, i in enumerate(self.byte_ids.tolist()):
             spelled[i] = bytes([byte])
-        return spelled
+        return pa.array(spelled, pa.large_binary())
+
+    def spell(self, rows: list[np.ndarray]) -> Iterator[bytes]:
+        """UTF-8 of the text of each row of ids, without the space put before its first word."""
+        spelled = self._spelled.take(pa.array(np.concatenate(rows)))
+        _, offsets, data = spelled.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, rows)])]
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            yield data[start + 1:end].to_pybytes() if end > start else b""
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell, without the space put before its first word."""
-        data = b"".join(map(self._spelled.__getitem__, ids.tolist()))
-        return data.decode("utf-8", "replace")[1:]
+        return next(self.spell([ids])).decode("utf-8", "replace")
 
 
 class _Lattice:
@@ -334,9 +342,9 @@ def sample_texts(texts: list[str], seeds: list[int], samples: int,
 
     An empty text has one segmentation, without pieces.
     """
-    numbers: dict[str, int] = {}
+    numbers: defaultdict[str, int] = defaultdict(numbering().__next__)
     searches = [_Search(
-        np.array([numbers.setdefault(word, len(numbers)) for word in text.split(" ")]),
+        np.fromiter(map(numbers.__getitem__, text.split(" ")), np.int64),
         seed, [], [], []) if text else None for text, seed in zip(texts, seeds)]
     if not numbers:
         return [[(np.empty(0, np.int32), 0.0, 0.0)] for _ in texts]
@@ -392,8 +400,7 @@ def _sampled(batch: pa.RecordBatch, texts: list[str], samples: int,
         pa.array(np.concatenate([np.arange(len(rows)) for rows in found]).astype(np.int32)),
         pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids))),
         pa.array(log_p, pa.float64()), pa.array(included, pa.float64()),
-        pa.array([vocabulary.decode(row[0]) == text for rows, text in zip(found, texts)
-                  for row in rows]),
+        pa.array([spelled == texts[i].encode() for i, spelled in zip(owners, vocabulary.spell(ids))]),
     ], names=["doc_id", "sample", "ids", "log_p", "log_inclusion", "exact"])
 
 
