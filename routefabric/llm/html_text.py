@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -39,6 +40,19 @@ VOID_TAGS = frozenset("""
     area base br col embed hr img input link meta param source track wbr
 """.split())
 ARTICLE_TAGS = frozenset({"article", "main"})
+# Elements whose end tag may be left out, and what then ends them.
+ENDED_BY = {
+    "p": frozenset("""
+        address article aside blockquote details div dl fieldset figcaption figure footer form
+        h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul
+    """.split()),
+    "li": frozenset({"li"}),
+    "dt": frozenset({"dt", "dd"}),
+    "dd": frozenset({"dt", "dd"}),
+    "tr": frozenset({"tr"}),
+    "td": frozenset({"td", "th", "tr"}),
+    "th": frozenset({"td", "th", "tr"}),
+}
 _KERNEL = [math.exp(-d * d / 2) for d in range(-2, 3)]
 
 
@@ -49,6 +63,9 @@ class _Element:
     hidden: bool
     in_article: bool
     dense: int = 0
+    has_text: bool = False
+    densest_child: _Element | None = None
+    chosen: bool = False
 
 
 @dataclass
@@ -63,8 +80,10 @@ class _LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = _Element("", None, False, False)
-        self.lines = [_Line(self.root)]
+        self.at = _Element("", None, False, False)
+        self.elements = [self.at]
+        self.open: Counter[str] = Counter()
+        self.lines = [_Line(self.at)]
 
     def _new_line(self) -> None:
         if self.lines[-1].parts:
@@ -72,8 +91,14 @@ class _LineReader(HTMLParser):
         else:
             self.lines[-1].element = self.at
 
+    def _leave(self) -> None:
+        self.open[self.at.tag] -= 1
+        self.at = self.at.parent or self.at
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.lines[-1].tags += 1
+        while tag in ENDED_BY.get(self.at.tag, ()):
+            self._leave()
         marked = _is_boilerplate(tag, attrs, self.at.in_article)
         if tag in VOID_TAGS or tag in INLINE_TAGS and not marked:
             if tag == "br":
@@ -83,15 +108,16 @@ class _LineReader(HTMLParser):
             return
         self.at = _Element(tag, self.at, self.at.hidden or marked,
                            self.at.in_article or tag in ARTICLE_TAGS)
+        self.elements.append(self.at)
+        self.open[tag] += 1
         self._new_line()
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
-        element: _Element | None = self.at
-        while element is not None and element.tag != tag:
-            element = element.parent
-        if element is not None and element.parent is not None:
-            self.at = element.parent
+        if self.open[tag]:
+            while self.at.tag != tag:
+                self._leave()
+            self._leave()
             self._new_line()
 
     def handle_data(self, data: str) -> None:
@@ -134,30 +160,29 @@ def _threshold(values: list[float]) -> float:
     return middle
 
 
-def _article(root: _Element, lines: list[tuple[_Element, str]], dense: list[bool]) -> _Element:
-    """The element to which most of the dense text narrows down."""
-    children: dict[int, list[_Element]] = {}
-    seen: set[int] = set()
-    for (element, text), chosen in zip(lines, dense):
-        at: _Element | None = element
-        while at is not None:
-            at.dense += len(text) * chosen
-            if at.parent is not None and id(at) not in seen:
-                seen.add(id(at))
-                children.setdefault(id(at.parent), []).append(at)
-            at = at.parent
-    article = root
+def _choose_article(
+    elements: list[_Element], lines: list[tuple[_Element, str]], dense: list[bool],
+) -> None:
+    """Mark the element to which most of the dense text narrows down, and all within it."""
+    for (element, text), is_dense in zip(lines, dense):
+        element.has_text = True
+        element.dense += len(text) * is_dense
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        if element.has_text:
+            parent.has_text = True
+            parent.dense += element.dense
+            if parent.densest_child is None or element.dense >= parent.densest_child.dense:
+                parent.densest_child = element
+    article = elements[0]
     while article.tag not in ARTICLE_TAGS:
-        largest = max(children.get(id(article), []), key=lambda e: e.dense, default=None)
-        if largest is None or largest.dense < 0.8 * article.dense or not _holds_blocks(
-                largest, children):
+        child = article.densest_child
+        if child is None or child.dense < 0.8 * elements[0].dense or not (
+                child.tag in ARTICLE_TAGS or child.densest_child):
             break
-        article = largest
-    return article
-
-
-def _holds_blocks(element: _Element, children: dict[int, list[_Element]]) -> bool:
-    return element.tag in ARTICLE_TAGS or id(element) in children
+        article = child
+    for element in elements:
+        element.chosen = element is article or element.parent is not None and element.parent.chosen
 
 
 def main_text(html: str | None) -> str:
@@ -177,16 +202,8 @@ def main_text(html: str | None) -> str:
         return ""
     smooth = _smoothed(ratios)
     threshold = _threshold(smooth)
-    article = _article(reader.root, lines, [ratio >= threshold for ratio in smooth])
-    return "\n".join(text for element, text in lines if _within(element, article))
-
-
-def _within(element: _Element | None, article: _Element) -> bool:
-    while element is not None:
-        if element is article:
-            return True
-        element = element.parent
-    return False
+    _choose_article(reader.elements, lines, [ratio >= threshold for ratio in smooth])
+    return "\n".join(text for element, text in lines if element.chosen)
 
 
 def extract_main_text(html: Column) -> Column:
