@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routefabric.operators import graph, itineraries, paths
+from routefabric.operators.itinerary_details import itinerary_flights, with_airport_details
 from routefabric.plans.common import (
     connection_graph,
     mock_connections,
@@ -253,6 +254,36 @@ def single_airline_itineraries_job(spark: SparkSession, folder: str) -> DataFram
 SINGLE_AIRLINE_ITINERARIES_SQL = _four_leg_sql(LEGS, ORIGIN, DESTINATION, True, "itineraries")
 
 
+def single_airline_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every four-leg trip from 10007 to 1000A on one airline, with its flights and airports."""
+    flights = route_flight_graph(spark, folder)
+    found = itineraries.single_airline_itineraries(flights, ORIGIN, DESTINATION, WALK_LEGS)
+    trips = itinerary_flights(
+        found, flights.legs, WALK_LEGS, {"filing_ids": "filing_id"}, keys=("airline",))
+    airports = load_table(spark, folder, "route_airports")
+    return with_airport_details(trips, airports, {"names": "name", "countries": "country"})
+
+
+SINGLE_AIRLINE_TRIPS_SQL = f"""
+WITH {LEGS},
+airports AS (
+  SELECT id, first(name ORDER BY name DESC NULLS LAST, country DESC NULLS LAST) AS name,
+         first(country ORDER BY name DESC NULLS LAST, country DESC NULLS LAST) AS country
+  FROM route_airports GROUP BY id
+),
+f AS (SELECT a.airline, a.src AS v0, a.dst AS v1, b.dst AS v2, a.filing_id AS f1, b.filing_id AS f2
+      FROM legs a JOIN legs b ON b.src = a.dst AND b.airline = a.airline WHERE a.src = '{ORIGIN}'),
+g AS (SELECT c.airline, c.src AS v2, c.dst AS v3, d.dst AS v4, c.filing_id AS f3, d.filing_id AS f4
+      FROM legs c JOIN legs d ON d.src = c.dst AND d.airline = c.airline WHERE d.dst = '{DESTINATION}')
+SELECT f.airline, [v0, v1, f.v2, v3, v4] AS path, [f1, f2, f3, f4] AS filing_ids,
+       [p0.name, p1.name, p2.name, p3.name, p4.name] AS names,
+       [p0.country, p1.country, p2.country, p3.country, p4.country] AS countries
+FROM f JOIN g ON g.v2 = f.v2 AND g.airline = f.airline
+JOIN airports p0 ON p0.id = v0 JOIN airports p1 ON p1.id = v1 JOIN airports p2 ON p2.id = f.v2
+JOIN airports p3 ON p3.id = v3 JOIN airports p4 ON p4.id = v4
+"""
+
+
 def simple_paths_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every route of at most five connections from 10007 to 1000A without repeats."""
     return paths.simple_paths(connection_graph(spark, folder), ORIGIN, DESTINATION, SIMPLE_MAX_HOPS)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routefabric.operators import catalog, graph, itineraries, paths
+from routefabric.operators.itinerary_details import itinerary_flights, with_airport_details
 from tests import edge_graph
 
 
@@ -93,6 +94,25 @@ def test_direct_and_fixed_hops(net):
     assert [(r.airline, r.itineraries) for r in one] == [(None, 1)]
 
 
+def test_flights_and_airports_of_walks(spark, net):
+    airports, _, fg, _ = net
+    found = itineraries.single_airline_itineraries(fg, "SEA", "DEN", 4)
+    trips = itinerary_flights(found, fg.legs, 4, {"filing_ids": "filing_id"}, keys=("airline",))
+    rows = trips.collect()
+    assert sorted((r.airline, joined(r.path), tuple(r.filing_ids)) for r in rows) == [
+        ("AS", "SEA>PDX>PDX>SEA>DEN", (3, 6, 5, 1)), ("AS", "SEA>PDX>PDX>SEA>DEN", (4, 6, 5, 1)),
+        ("AS", "SEA>PDX>PDX>SFO>DEN", (3, 6, 7, 8)), ("AS", "SEA>PDX>PDX>SFO>DEN", (4, 6, 7, 8))]
+
+    # LHR is listed again without a name, and ZZZ is not listed.
+    again = spark.createDataFrame([("LHR", None, "Elsewhere")], airports.schema)
+    found = spark.createDataFrame([(["SEA", "ZZZ", "LHR"],)] * 2, "path array<string>")
+    shown = with_airport_details(
+        found, airports.union(again), {"names": "name", "countries": "country"}).collect()
+    assert [(joined(r.path), r.names, r.countries) for r in shown] == [
+        ("SEA>ZZZ>LHR", ["SEA Airport", None, "LHR Airport"],
+         ["United States", None, "United Kingdom"])] * 2
+
+
 def test_paths(net):
     conns = net[3]
     rows = paths.shortest_path(conns, "SEA", "MAN").collect()
