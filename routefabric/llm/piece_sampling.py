@@ -364,9 +364,10 @@ def sample_pieces(
     Samples are numbered from 0 in the order they were drawn; a text with fewer
     segmentations than ``samples`` has them all.  ``log_inclusion`` is the logarithm
     of the probability that a sample of this size holds the segmentation, given the
-    highest value left out.  ``exact`` tells whether the pieces decode to the text.  Null texts count as empty and have one sample without
-    pieces.  The seed is a hash of the id, so rows that repeat an id and a text get
-    the same samples; a null id is a key like any other.
+    highest value left out.  ``exact`` tells whether the pieces decode to the text.
+    Null texts count as empty and have one sample without pieces.  The seed is a hash
+    of the id, so rows that repeat an id and a text get the same samples; a null id is
+    a key like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -400,7 +401,8 @@ def _sampled(batch: pa.RecordBatch, texts: list[str], samples: int,
         pa.array(np.concatenate([np.arange(len(rows)) for rows in found]).astype(np.int32)),
         pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids))),
         pa.array(log_p, pa.float64()), pa.array(included, pa.float64()),
-        pa.array([spelled == texts[i].encode() for i, spelled in zip(owners, vocabulary.spell(ids))]),
+        pa.array([spelled == texts[i].encode()
+                  for i, spelled in zip(owners, vocabulary.spell(ids))]),
     ], names=["doc_id", "sample", "ids", "log_p", "log_inclusion", "exact"])
 
 
