@@ -4,7 +4,6 @@ from routefabric.sources.sql import query_tables
 from routefabric.sources.tables import (
     SCHEMAS,
     load_table,
-    load_tables,
     pick_columns,
     read_route_endpoints,
     read_table,
@@ -14,7 +13,6 @@ from routefabric.sources.tables import (
 __all__ = [
     "SCHEMAS",
     "load_table",
-    "load_tables",
     "pick_columns",
     "query_tables",
     "read_route_endpoints",

@@ -81,10 +81,6 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def load_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, folder, name) for name in names]
-
-
 def pick_columns(df: DataFrame, columns: Sequence[str | int] | dict[str, str | int]) -> DataFrame:
     """Select columns by name or zero-based position, optionally renaming.
 
