@@ -1,87 +1,65 @@
 """Repeated passages by content-defined chunks.
 
-A gear hash rolls over the bytes of a text and ends a chunk wherever its high bits
-are zero.  The ends depend on the last 32 bytes alone, so an insertion moves no
-chunk but its own, and copies of a passage are cut alike wherever they stand.
-Chunks are compared by digest across all documents.
+A text is cut into chunks of about eight bytes wherever a hash of the next few bytes
+is the least among its neighbours.  The cuts depend on the bytes around them alone,
+so an insertion moves only the cuts beside it, and copies of a passage are cut alike
+wherever they stand.  Runs of chunks as long as a passage must be are compared
+across all documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from routefabric.llm.repeats import merge_spans, shared_keys
-from routefabric.llm.text_rows import KeyFilter, rows_of_texts
+from routefabric.llm.repeats import RunHashes, minimisers, shared_windows
 
-_GEAR = np.random.default_rng(0).integers(0, 1 << 32, 256, np.uint32)
+_BYTES = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
+_GRAM = 4
+_SEED_SHARE = 0.4
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """Gear hash at every byte: the sum over the last 32 bytes, each shifted by its age."""
-    hashes = _GEAR[data]
-    for span in (1, 2, 4, 8, 16):
-        older = hashes[:-span] << np.uint32(span)
-        hashes[span:] += older
-    return hashes
+def byte_values(text: bytes) -> np.ndarray:
+    """A random but fixed 64-bit value for every byte."""
+    return _BYTES[np.frombuffer(text, np.uint8)]
 
 
-def chunk_ends(data: np.ndarray, mean_bytes: int, max_bytes: int) -> np.ndarray:
-    """Exclusive end of every chunk; together the chunks are the whole of ``data``."""
-    if not len(data):
-        return np.empty(0, np.int64)
-    ends = np.flatnonzero(gear_hashes(data) >> np.uint32(32 - mean_bytes.bit_length() + 1) == 0) + 1
-    ends = np.union1d(ends, [len(data)])
-    sizes = np.diff(ends, prepend=0)
-    extra = (sizes - 1) // max_bytes
-    if extra.any():
-        starts = np.repeat(ends - sizes, extra)
-        steps = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-        ends = np.union1d(ends, starts + steps * max_bytes)
-    return ends
+def chunk_starts(data: np.ndarray, reach: int) -> np.ndarray:
+    """Where chunks start, none more than some ``reach`` bytes after the one before.
 
-
-def chunks(text: bytes, mean_bytes: int, max_bytes: int) -> tuple[np.ndarray, ...]:
-    """Digest, start and end of every chunk, in code points."""
-    data = np.frombuffer(text, np.uint8)
-    ends = chunk_ends(data, mean_bytes, max_bytes)
-    starts = np.concatenate(([0], ends[:-1])).astype(np.int64) if len(ends) else ends
-    digest = xxhash.xxh3_64_intdigest
-    keys = np.fromiter((digest(text[i:j]) for i, j in zip(starts.tolist(), ends.tolist())),
-                       np.uint64, len(ends)).view(np.int64)
-    points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    return keys, points[starts].astype(np.int32), points[ends].astype(np.int32)
+    The start and the end of ``data`` are always among them; no character is cut.
+    """
+    hashes = RunHashes(_BYTES[data]).all_of(_GRAM)
+    hashes[(data[:len(hashes)] & 0xC0) == 0x80] = np.iinfo(np.uint64).max
+    cuts = minimisers(hashes, reach)
+    cuts = cuts[(data[cuts] & 0xC0) != 0x80]
+    return np.union1d(cuts, [0, len(data)])
 
 
 def repeated_chunks(
-    docs: DataFrame, mean_bytes: int = 32, max_bytes: int = 256, least_chars: int = 150,
+    docs: DataFrame, mean_bytes: int = 8, least_chars: int = 150,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Passages that stand in other documents too: ``doc_id, start, end, other_doc_id``.
 
-    Neighbouring shared chunks are one passage, ``start`` and ``end`` are code
-    points, and passages under ``least_chars`` are left out.  ``mean_bytes`` is a
-    power of two.  A passage loses at most the partial chunks at its ends.
-    ``other_doc_id`` is the smallest id that shares a chunk of it; a pass that
-    removes repeats keeps passages whose ``other_doc_id`` is their own.  Null and
-    empty texts and rows with a null id have no passages; rows that repeat an id
-    are one document.
+    Each is made of runs of chunks of at least ``least_chars`` code points that another
+    document holds as a whole; touching and overlapping runs are one passage.
+    ``start`` and ``end`` are code points.  A passage loses the partial chunks at its ends, each
+    under ``2 * mean_bytes + 4`` bytes, and is found for certain if what is left has
+    ``least_chars`` and one more chunk.  ``other_doc_id`` is the smallest id that
+    shares a run of it; a pass that removes repeats keeps passages whose
+    ``other_doc_id`` is their own.  Null and empty texts and rows with a null id have
+    no passages; rows that repeat an id are one document.
     """
 
-    def keys_only(text: bytes) -> tuple[np.ndarray, ...]:
-        return (np.unique(chunks(text, mean_bytes, max_bytes)[0]),)
-
-    shared = shared_keys(rows_of_texts(docs, keys_only, "key bigint", id_col, text_col))
-    known = KeyFilter.of(shared)
-
-    def shared_only(text: bytes) -> tuple[np.ndarray, ...]:
-        found = chunks(text, mean_bytes, max_bytes)
-        keep = known.passes(found[0])
-        return tuple(column[keep] for column in found)
-
-    found = rows_of_texts(docs, shared_only, "key bigint, start int, end int", id_col, text_col)
-    spans = found.join(shared, "key").select(
-        "doc_id", "start", "end", F.col("first_doc_id").alias("other_doc_id"))
-    return merge_spans(spans, least_chars)
+    def runs(text: bytes) -> tuple[np.ndarray, ...]:
+        data = np.frombuffer(text, np.uint8)
+        cuts = chunk_starts(data, 2 * mean_bytes)
+        points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[cuts]
+        ends = np.searchsorted(points, points + least_chars)
+        starts = np.flatnonzero(ends < len(cuts))
+        ends = ends[starts]
+        return cuts[starts], cuts[ends], points[starts], points[ends]
+
+    return shared_windows(docs, byte_values, runs, int(least_chars * _SEED_SHARE), least_chars,
+                          id_col, text_col)

@@ -1,12 +1,117 @@
-"""Passages that documents share: keys held by several documents, and merged spans."""
+"""Passages that documents share, by hashes of windows of their text.
+
+Comparing every window of every text would move more rows than the texts have
+words.  So short seeds are compared first: places whose hash is the least among
+their neighbours.  The choice depends on the text around a place alone, and every
+window holds a seed; only windows with a seed that two documents hold are compared.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routefabric.llm.text_rows import KeyFilter, rows_of_texts
 from routefabric.session import materialize
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """The 64-bit ``hashes`` with their high bits spread over the low ones."""
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+class RunHashes:
+    """Hashes of any runs of a sequence of 64-bit values, each in constant time."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        count = len(values)
+        self._sums = np.zeros(count + 1, np.uint64)
+        np.cumsum(values * _powers(_BASE, count), out=self._sums[1:])
+        self._back = _powers(_INVERSE, count + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the values from each start up to its exclusive end."""
+        return mixed((self._sums[ends] - self._sums[starts]) * self._back[starts])
+
+    def all_of(self, width: int) -> np.ndarray:
+        """Hash of every run of ``width`` values."""
+        count = max(0, len(self._sums) - width)
+        return mixed((self._sums[width:] - self._sums[:count]) * self._back[:count])
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, out=powers)
+
+
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over every ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def minimisers(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """Positions whose hash is the least of some ``reach`` neighbours that hold it."""
+    if len(hashes) < reach:
+        return np.flatnonzero(hashes == hashes.min()) if len(hashes) else np.empty(0, np.int64)
+    edge = np.zeros(reach - 1, np.uint64)
+    least = np.concatenate((edge, _sliding(hashes, reach, np.minimum), edge))
+    return np.flatnonzero(hashes == _sliding(least, reach, np.maximum))
+
+
+def shared_windows(
+    docs: DataFrame, read: Callable[[bytes], np.ndarray],
+    cut: Callable[[bytes], tuple[np.ndarray, ...]], seed: int, least: int,
+    id_col: str, text_col: str,
+) -> DataFrame:
+    """Merged spans of the windows that two documents hold: ``doc_id, start, end, other_doc_id``.
+
+    ``read`` turns a text into 64-bit values.  ``cut`` gives the starts and exclusive
+    ends of its windows among them, and the same starts and ends as they are to be
+    returned.  Every window has at least ``least`` values; seeds have ``seed``.
+    """
+
+    def seeds(runs: RunHashes) -> tuple[np.ndarray, np.ndarray]:
+        hashes = runs.all_of(seed)
+        places = minimisers(hashes, least - seed + 1)
+        return places, hashes[places].view(np.int64)
+
+    def keys_only(text: bytes) -> tuple[np.ndarray, ...]:
+        return (np.unique(seeds(RunHashes(read(text)))[1]),)
+
+    known = KeyFilter.of(
+        shared_keys(rows_of_texts(docs, keys_only, "key bigint", id_col, text_col)))
+
+    def windows(text: bytes) -> tuple[np.ndarray, ...]:
+        runs = RunHashes(read(text))
+        places, keys = seeds(runs)
+        places = places[known.passes(keys)]
+        if not len(places):
+            return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+        starts, ends, first, last = cut(text)
+        keep = np.searchsorted(places, starts) < np.searchsorted(places, ends - seed, "right")
+        return (runs.of(starts[keep], ends[keep]).view(np.int64),
+                first[keep].astype(np.int32), last[keep].astype(np.int32))
+
+    # Written before the join, so that a key of very many windows can be split there.
+    found = materialize(rows_of_texts(
+        docs, windows, "key bigint, start int, end int", id_col, text_col))
+    spans = found.join(shared_keys(found), "key").select(
+        "doc_id", "start", "end", F.col("first_doc_id").alias("other_doc_id"))
+    return merge_spans(spans)
+
 
 def shared_keys(keys: DataFrame) -> DataFrame:
     """``(key, first_doc_id)`` for each ``key`` of ``(doc_id, key)`` found in two documents or more.
@@ -19,8 +124,8 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return materialize(held.filter("first_doc_id < last_doc_id"))
 
 
-def merge_spans(spans: DataFrame, least: int) -> DataFrame:
-    """Touching and overlapping spans of a document as one, where ``least`` long or longer.
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """Touching and overlapping spans of a document as one.
 
     ``spans`` has ``doc_id``, ``start``, ``end`` and ``other_doc_id``, a document that
     shares the span; the result has the same columns, with the smallest of those.
@@ -34,4 +139,4 @@ def merge_spans(spans: DataFrame, least: int) -> DataFrame:
             .groupBy("doc_id", "_passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  F.min("other_doc_id").alias("other_doc_id"))
-            .filter(F.col("end") - F.col("start") >= least).drop("_passage"))
+            .drop("_passage"))

@@ -1,25 +1,18 @@
-"""Repeated passages by sparse suffix arrays.
+"""Repeated passages by word.
 
-Only suffixes that start at minimisers are kept: positions whose few words hash
-lowest among their neighbours.  The choice depends on the words around it alone,
-so every copy of a passage keeps the same suffixes.  Suffixes that begin with the
-same words are neighbours in sorted order; each is compared with the first and the
-last of them, and the match is extended to the left and right word by word.
+Every run of as many words as a passage must have is compared across all documents,
+not only with its neighbours in some order: which documents share the longest
+passage doesn't matter, and no passage is cut short by a part that more of them hold.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from routefabric.llm.repeats import merge_spans, shared_keys
-from routefabric.llm.text_rows import KeyFilter, rows_of_texts
-from routefabric.session import materialize
+from routefabric.llm.repeats import mixed, shared_windows
 
 _BASE = 0x9E3779B97F4A7C15
-_GRAM = 4
-_REACH = 12
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -31,12 +24,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     sizes = np.diff(np.concatenate((starts, [len(data) + 1])))
     offsets = np.arange(len(data) + 1) - np.repeat(starts, sizes)
     powers = np.cumprod(np.full(int(sizes.max()), _BASE, np.uint64))
-    return _mixed(np.add.reduceat((data + np.uint64(1)) * powers[offsets[:-1]], starts))
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return hashes ^ (hashes >> np.uint64(29))
+    return mixed(np.add.reduceat((data + np.uint64(1)) * powers[offsets[:-1]], starts))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -47,96 +35,26 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     total = np.zeros(count, np.uint64)
     for i in range(width):
         total = total * np.uint64(_BASE) + hashes[i:i + count]
-    return _mixed(total)
-
-
-def minimisers(grams: np.ndarray) -> np.ndarray:
-    """Positions whose hash is the least of some ``_REACH`` neighbours that hold it."""
-    count = len(grams) - _REACH + 1
-    if count <= 0:
-        return np.flatnonzero(grams == grams.min()) if len(grams) else np.empty(0, np.int64)
-    least = grams[:count].copy()
-    for i in range(1, _REACH):
-        np.minimum(least, grams[i:i + count], out=least)
-    chosen = np.zeros(len(grams), bool)
-    for i in range(_REACH):
-        chosen[i:i + count] |= grams[i:i + count] == least
-    return np.flatnonzero(chosen)
-
-
-def suffixes(text: bytes, prefix_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, the kept positions, and a hash of the first words of each suffix."""
-    hashes = word_hashes(text)
-    prefixes = window_hashes(hashes, prefix_words)
-    kept = minimisers(window_hashes(hashes, _GRAM))
-    kept = kept[kept < len(prefixes)]
-    return hashes, kept, prefixes[kept].view(np.int64)
-
-
-def _around(hashes: np.ndarray, kept: np.ndarray, prefix_words: int) -> tuple[list, list]:
-    """Hashes of the words before each kept suffix, nearest first, and after its prefix."""
-    short = (hashes & np.uint64(0x7FFFFFFF)).astype(np.int32)
-    before = [short[max(0, i - _REACH):i][::-1] for i in kept.tolist()]
-    after = [short[i:i + _REACH] for i in (kept + prefix_words).tolist()]
-    return before, after
-
-
-def _common(a: Column, b: Column) -> Column:
-    """Length of the longest common beginning of two arrays."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
+    return mixed(total)
 
 
 def repeated_passages(
-    docs: DataFrame, least_words: int = 50, prefix_words: int = 24,
-    id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Passages that stand in other documents too: ``doc_id, start, end, other_doc_id``.
 
     ``start`` and ``end`` number the document's words from zero, ``end`` exclusive.
-    Any passage of ``least_words`` words that two documents share is found, if
-    ``least_words`` is at least ``prefix_words + 15``.  ``other_doc_id`` is the
-    smallest id that shares a suffix in it, which may be the document's own.  White
-    space is not compared.  Null and empty texts and rows with a null id have no
-    passages; rows that repeat an id are one document.
+    They cover exactly the runs of ``least_words`` words that two documents hold;
+    touching and overlapping runs are one passage.  ``other_doc_id`` is the smallest id that shares
+    a run in it, which may be the document's own.  White space is not compared.  Null
+    and empty texts and rows with a null id have no passages; rows that repeat an id
+    are one document.
     """
 
-    def keys_only(text: bytes) -> tuple[np.ndarray, ...]:
-        return (np.unique(suffixes(text, prefix_words)[2]),)
-
-    shared = shared_keys(rows_of_texts(docs, keys_only, "key bigint", id_col, text_col))
-    known = KeyFilter.of(shared)
-
-    def shared_only(text: bytes) -> tuple[np.ndarray, ...]:
-        hashes, kept, keys = suffixes(text, prefix_words)
-        keep = known.passes(keys)
-        before, after = _around(hashes, kept[keep], prefix_words)
-        return keys[keep], kept[keep].astype(np.int32), _objects(before), _objects(after)
-
-    found = materialize(rows_of_texts(docs, shared_only, (
-        "key bigint, start int, before array<int>, after array<int>"), id_col, text_col))
-    here = F.struct("doc_id", "start", "before", "after")
-    ends = found.groupBy("key").agg(F.min(here).alias("first"), F.max(here).alias("last"))
-    # Written before the join, so that a key of very many suffixes can be split there.
-    ends = materialize(ends.filter("first.doc_id < last.doc_id"))
-    matched = found.join(ends, "key")
-
-    def extended(side: str) -> Column:
-        """How far the match goes on with the first or last neighbour, if not itself."""
-        def along(name: str) -> Column:
-            other = F.col(name)
-            return F.when(other["doc_id"] != F.col("doc_id"), _common(F.col(side), other[side]))
-
-        return F.greatest(along("first"), along("last"), F.lit(0))
-
-    spans = matched.select(
-        "doc_id", (F.col("start") - extended("before")).alias("start"),
-        (F.col("start") + prefix_words + extended("after")).alias("end"),
-        F.col("first.doc_id").alias("other_doc_id"))
-    return merge_spans(spans, least_words)
-
+    def runs(text: bytes) -> tuple[np.ndarray, ...]:
+        starts = np.arange(max(0, len(text.split()) - least_words + 1))
+        ends = starts + least_words
+        return starts, ends, starts, ends
 
-def _objects(arrays: list[np.ndarray]) -> np.ndarray:
-    out = np.empty(len(arrays), object)
-    out[:] = arrays
-    return out
+    return shared_windows(docs, word_hashes, runs, (least_words + 1) // 2, least_words,
+                          id_col, text_col)

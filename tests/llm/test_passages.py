@@ -87,6 +87,28 @@ def test_shared_passages(docs, texts):
     assert texts[95][piece.start:piece.end] in texts[90]
 
 
+def test_passages_whose_middle_is_more_common(spark):
+    """Two documents share 55 words; documents before, between and after them hold 45 of those."""
+    rng = random.Random(2)
+    whole = words(rng, 55).split()
+    held = {i: whole if i in (2, 4) else whole[5:50] for i in range(1, 6)}
+    docs = spark.createDataFrame(
+        [(i, f"{words(rng, 30)} {' '.join(part)} {words(rng, 30)}") for i, part in held.items()],
+        "doc_id bigint, text string")
+    got = {(r.doc_id, r.start, r.end, r.other_doc_id) for r in repeated_passages(docs).collect()}
+    assert got == {(2, 30, 85, 2), (4, 30, 85, 2)}
+
+
+def test_short_passages_are_found_by_chunks(spark):
+    """Each of 100 passages of about 200 bytes stands in two documents, at other places."""
+    rng = random.Random(3)
+    passages = [words(rng, 34)[:200] for _ in range(100)]
+    docs = spark.createDataFrame(
+        [(i, f"{words(rng, 5 + i % 50)} {passages[i % 100]} {words(rng, 40)}") for i in range(200)],
+        "doc_id bigint, text string")
+    assert {r.doc_id for r in repeated_chunks(docs).collect()} == set(range(200))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (near_duplicate_groups(none), repeated_passages(none), repeated_chunks(none),
