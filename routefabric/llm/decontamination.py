@@ -1,16 +1,19 @@
 """Benchmark items in documents, also where their numbers, names or units were changed.
 
 Texts are turned into templates: numbers, names and units become placeholders of
-their type.  Windows of template words are joined by hash.  Where enough windows of
-an item line up in a document, the words behind the placeholders are compared: one
-value of the item must always have become the same value in the document.
+their type, a name of several words a single one.  Windows of template words are
+joined by hash.  Where enough windows of an item follow each other in a document, the
+words behind the placeholders are compared: one value of the item must always have
+become the same value in the document.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from routefabric.llm.suffix_repeats import window_hashes
 from routefabric.llm.text_rows import KeyFilter, rows_of_texts
 
 WINDOW = 8
+# Template words by which a document may be longer or shorter than the item at one place.
+MOST_SHIFT = 4
 # Units of measure and currency that may follow a number.
 UNITS = frozenset("""
     % mm cm m km in ft yd mi inches feet yards miles metres meters kilometres kilometers
@@ -50,10 +55,10 @@ class _WordCodes(dict):
         return code
 
 
-def template(words: list[str], codes_of: _WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every template word, and which of them are placeholders.
+def template(words: list[str], codes_of: _WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every template word, which are placeholders, and the word each begins at.
 
-    A name is a capitalised word that doesn't begin a sentence; a unit is one of
+    A name is a run of capitalised words that don't begin a sentence; a unit is one of
     ``UNITS`` behind a number.  Other words count without case and punctuation.
     """
     codes = np.fromiter(map(codes_of.__getitem__, words), np.uint64, len(words))
@@ -67,41 +72,79 @@ def template(words: list[str], codes_of: _WordCodes) -> tuple[np.ndarray, np.nda
     hashes = codes >> np.uint64(4)
     for slot, kind in ((number, "number"), (unit, "unit"), (name, "name")):
         hashes[slot] = _PLACEHOLDERS[kind]
-    return hashes, number | unit | name
+    begins = np.ones(len(words), bool)
+    begins[1:] = ~(name[1:] & name[:-1])
+    starts = np.flatnonzero(begins)
+    return hashes[starts], (number | unit | name)[starts], starts
 
 
-def template_windows(
-    text: bytes, codes_of: _WordCodes,
-) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """Keys and starts of the windows with at least half their words literal.
+def _window_rows(
+    text: bytes, codes_of: _WordCodes, known: KeyFilter | None = None,
+) -> tuple[np.ndarray, ...]:
+    """Key, start, first word and slot values of the windows with at least half their words literal.
 
-    The words and the placeholder flags of the whole text follow.
+    With ``known``, only of those that it lets pass.
     """
     words = text.decode("utf-8", "replace").split()
-    hashes, slots = template(words, codes_of)
+    hashes, slots, begins = template(words, codes_of)
     keys = window_hashes(hashes, WINDOW).view(np.int64)
-    filled = np.concatenate(([0], np.cumsum(slots)))
-    literal = np.flatnonzero(filled[WINDOW:] - filled[:-WINDOW] <= WINDOW // 2) if len(keys) else (
-        np.empty(0, np.int64))
-    return keys[literal], literal, words, slots
-
-
-def _window_rows(
-    text: bytes, codes_of: _WordCodes, known: KeyFilter | None = None,
-) -> tuple[np.ndarray, ...]:
-    """Key, start and slot values of a text's windows, of those that ``known`` lets pass."""
-    keys, starts, words, slots = template_windows(text, codes_of)
+    starts = np.arange(len(keys))
+    if len(keys):
+        filled = np.concatenate(([0], np.cumsum(slots)))
+        starts = np.flatnonzero(filled[WINDOW:] - filled[:-WINDOW] <= WINDOW // 2)
     if known is not None:
-        keep = known.passes(keys)
-        keys, starts = keys[keep], starts[keep]
-    values = np.empty(len(keys), object)
+        starts = starts[known.passes(keys[starts])]
+    ends = np.append(begins[1:], len(words))
+    values = np.empty(len(starts), object)
     for i, start in enumerate(starts.tolist()):
-        values[i] = [words[j].strip(_EDGES).lower()
+        values[i] = [" ".join(word.strip(_EDGES).lower() for word in words[begins[j]:ends[j]])
                      for j in range(start, start + WINDOW) if slots[j]]
-    return keys, starts.astype(np.int32), values
+    return keys[starts], starts.astype(np.int32), begins[starts].astype(np.int32), values
+
 
+_WINDOW_COLUMNS = "key bigint, start int, word int, slots array<string>"
 
-_WINDOW_COLUMNS = "key bigint, start int, slots array<string>"
+
+def item_places(windows: list[dict], enough: int) -> list[tuple[int, int]]:
+    """First word and number of windows of each place where a document holds an item.
+
+    Each of ``windows`` has ``at``, its start in the item, ``start`` in the document,
+    ``word``, the document's word at which the item would begin, and ``slots``, pairs
+    of an item's and a document's value.  Windows at one distance from the item's are
+    a place if there are enough.  Those left over are chained: where words were put
+    in or left out, the distance changes by up to ``MOST_SHIFT``.
+    """
+    windows = sorted(windows, key=lambda w: (w["start"], w["at"]))
+    runs: dict[int, list[dict]] = {}
+    for window in windows:
+        runs.setdefault(window["start"] - window["at"], []).append(window)
+    whole = {shift for shift, run in runs.items() if _is_place(run, enough)}
+    places = [runs[shift] for shift in sorted(whole)]
+    chains: list[list[dict]] = []
+    last: dict[int, list[dict]] = {}
+    for window in windows:
+        shift = window["start"] - window["at"]
+        if shift in whole:
+            continue
+        for near in sorted(range(shift - MOST_SHIFT, shift + MOST_SHIFT + 1),
+                           key=lambda other: abs(other - shift)):
+            chain = last.get(near)
+            if chain and chain[-1]["at"] < window["at"] and chain[-1]["start"] < window["start"]:
+                del last[near]
+                break
+        else:
+            chains.append(chain := [])
+        chain.append(window)
+        last[shift] = chain
+    places += [chain for chain in chains if _is_place(chain, enough)]
+    return [(place[0]["word"], len({w["at"] for w in place})) for place in places]
+
+
+def _is_place(windows: list[dict], enough: int) -> bool:
+    if len({w["at"] for w in windows}) < enough:
+        return False
+    pairs = {(slot["item"], slot["doc"]) for w in windows for slot in w["slots"]}
+    return len({item for item, _ in pairs}) == len(pairs)
 
 
 def find_contamination(
@@ -111,9 +154,9 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id, item_id, start, windows`` for each place where a document holds an item.
 
-    A place counts if ``least_windows`` template windows of the item line up there, or
-    half of its windows if it has fewer than twice that, and its placeholders were
-    filled consistently.  ``start`` is the word of the document at which the item
+    A place counts if ``least_windows`` template windows of the item follow each other
+    there, or half of its windows if it has fewer than twice that, and its placeholders
+    were filled consistently.  ``start`` is the word of the document at which the item
     would begin, and may be negative.  Items of fewer than eight words can't be told
     from chance and are never found.  Null and empty texts and null ids have no
     places; repeated rows of an id count once.
@@ -127,20 +170,31 @@ def find_contamination(
         docs, lambda text: _window_rows(text, codes_of, known), _WINDOW_COLUMNS, id_col, text_col)
     sizes = items.groupBy("item_id").agg(F.countDistinct("start").alias("item_windows"))
     a, b = found.alias("a"), items.alias("b")
-    places = (
+    slots = F.arrays_zip(F.col("b.slots").alias("item"), F.col("a.slots").alias("doc"))
+    shared = (
         a.join(b, F.col("a.key") == F.col("b.key"))
-        .select("a.doc_id", "b.item_id", F.col("b.start").alias("at"),
-                (F.col("a.start") - F.col("b.start")).alias("start"),
-                F.arrays_zip(F.col("b.slots").alias("item"), F.col("a.slots").alias("doc"))
-                .alias("slots"))
-        .groupBy("doc_id", "item_id", "start")
-        .agg(F.countDistinct("at").alias("windows"),
-             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
-    values = F.array_distinct(F.transform("slots", lambda slot: slot["item"]))
-    enough = F.least(F.lit(least_windows), F.ceil(F.col("item_windows") / 2))
-    return (places.join(sizes, "item_id")
-            .filter((F.size(values) == F.size("slots")) & (F.col("windows") >= enough))
-            .select("doc_id", "item_id", "start", "windows"))
+        .select("a.doc_id", "b.item_id", F.struct(
+            F.col("b.start").alias("at"), "a.start", (F.col("a.word") - F.col("b.word")).alias("word"),
+            slots.alias("slots")).alias("window"))
+        .groupBy("doc_id", "item_id").agg(F.collect_set("window").alias("windows"))
+        .join(sizes, "item_id")
+        .withColumn("enough", F.least(F.lit(least_windows), F.ceil(F.col("item_windows") / 2)))
+        .filter(F.size(F.array_distinct("windows.at")) >= F.col("enough"))
+        .select("doc_id", "item_id", "windows", "enough"))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            found = [(i, *place) for i, (windows, enough) in enumerate(zip(part[2], part[3]))
+                     for place in item_places(windows.as_py(), enough.as_py())]
+            rows, starts, counts = zip(*found) if found else ((), (), ())
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part[0].take(rows), part[1].take(rows), pa.array(starts, pa.int32()),
+                 pa.array(counts, pa.int64())], names=["doc_id", "item_id", "start", "windows"])
+
+    ids = ", ".join(f"{name} {shared.schema[name].dataType.simpleString()}"
+                    for name in ("doc_id", "item_id"))
+    return shared.mapInArrow(places, f"{ids}, start int, windows bigint")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -130,3 +130,18 @@ def test_benchmark_items_with_other_values(spark):
         (1, 7), (2, 7)}
     assert {r.doc_id for r in drop_contaminated(docs, bench).collect()} == {3, 4, 5, 6, None}
     assert find_contamination(docs, bench.limit(0)).count() == 0
+
+
+def test_benchmark_items_with_longer_names_and_more_words(spark):
+    """A made-up question whose names have other numbers of words, and one with words put in."""
+    item = ("On Monday the teacher Maria Lopez buys 12 red apples for her class and then Maria Lopez "
+            "gives 3 of them to the baker next door before Maria Lopez walks home with the rest of "
+            "the fruit in a bag.")
+    found = item.split()
+    for at in (30, 20, 10):
+        found.insert(at, "quickly")
+    texts = {1: item.replace("Maria Lopez", "Tom"), 2: " ".join(found),
+             3: item.replace("Maria Lopez", "Tom", 1)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {r.doc_id for r in find_contamination(docs, bench).collect()} == {1, 2}
