@@ -4,7 +4,7 @@ Texts are turned into templates: numbers, names and units become placeholders of
 their type, a name of several words a single one.  Windows of template words are
 joined by hash.  Where enough windows of an item follow each other in a document, the
 words behind the placeholders are compared: one value of the item must always have
-become the same value in the document.
+become the same value in the document.  Items without such windows are looked up whole.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routefabric.llm.repeats import RunHashes
 from routefabric.llm.suffix_repeats import window_hashes
 from routefabric.llm.text_rows import KeyFilter, rows_of_texts
 
@@ -55,16 +56,15 @@ class _WordCodes(dict):
         return code
 
 
-def template(words: list[str], codes_of: _WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of every template word, which are placeholders, and the word each begins at.
 
     A name is a run of capitalised words that don't begin a sentence; a unit is one of
     ``UNITS`` behind a number.  Other words count without case and punctuation.
     """
-    codes = np.fromiter(map(codes_of.__getitem__, words), np.uint64, len(words))
     traits = (codes & np.uint64(15)).astype(np.int64)
     number = traits & _IS_NUMBER > 0
-    follows = np.zeros((2, len(words)), bool)
+    follows = np.zeros((2, len(codes)), bool)
     follows[0, 1:] = number[:-1]
     follows[1, 1:] = traits[:-1] & _END == 0
     unit = (traits & _IS_UNIT > 0) & follows[0]
@@ -72,21 +72,25 @@ def template(words: list[str], codes_of: _WordCodes) -> tuple[np.ndarray, np.nda
     hashes = codes >> np.uint64(4)
     for slot, kind in ((number, "number"), (unit, "unit"), (name, "name")):
         hashes[slot] = _PLACEHOLDERS[kind]
-    begins = np.ones(len(words), bool)
+    begins = np.ones(len(codes), bool)
     begins[1:] = ~(name[1:] & name[:-1])
     starts = np.flatnonzero(begins)
     return hashes[starts], (number | unit | name)[starts], starts
 
 
 def _window_rows(
-    text: bytes, codes_of: _WordCodes, known: KeyFilter | None = None,
+    text: bytes, codes_of: _WordCodes, known: KeyFilter | None = None, sizes: tuple[int, ...] = (),
 ) -> tuple[np.ndarray, ...]:
-    """Key, start, first word and slot values of the windows with at least half their words literal.
+    """Key, start, first word, size and slot values of a text's windows.
 
-    With ``known``, only of those that it lets pass.
+    Windows have at least half their words literal, and size 0.  Without ``known`` the
+    text is an item; one that has no windows is a run as a whole.  With it, only what
+    it lets pass is returned, runs of ``sizes`` too: a positive size counts words, a
+    negative one template words.
     """
     words = text.decode("utf-8", "replace").split()
-    hashes, slots, begins = template(words, codes_of)
+    codes = np.fromiter(map(codes_of.__getitem__, words), np.uint64, len(words))
+    hashes, slots, begins = template(codes)
     keys = window_hashes(hashes, WINDOW).view(np.int64)
     starts = np.arange(len(keys))
     if len(keys):
@@ -94,15 +98,32 @@ def _window_rows(
         starts = np.flatnonzero(filled[WINDOW:] - filled[:-WINDOW] <= WINDOW // 2)
     if known is not None:
         starts = starts[known.passes(keys[starts])]
+    elif words and not len(starts):
+        sizes = (len(words),)
+        # Names of several words can leave fewer template words than a window has.
+        if len(words) >= WINDOW > len(hashes) and 2 * slots.sum() <= len(hashes):
+            sizes += (-len(hashes),)
     ends = np.append(begins[1:], len(words))
-    values = np.empty(len(starts), object)
-    for i, start in enumerate(starts.tolist()):
-        values[i] = [" ".join(word.strip(_EDGES).lower() for word in words[begins[j]:ends[j]])
-                     for j in range(start, start + WINDOW) if slots[j]]
-    return keys[starts], starts.astype(np.int32), begins[starts].astype(np.int32), values
+
+    def values(starts: np.ndarray, width: int) -> np.ndarray:
+        found = np.empty(len(starts), object)
+        for i, start in enumerate(starts.tolist()):
+            found[i] = [" ".join(word.strip(_EDGES).lower() for word in words[begins[j]:ends[j]])
+                        for j in range(start, start + width) if slots[j]]
+        return found
+
+    rows = [(keys[starts], starts, begins[starts], np.zeros(len(starts)), values(starts, WINDOW))]
+    for size in sizes:
+        runs = RunHashes(hashes if size < 0 else codes >> np.uint64(4)).all_of(abs(size))
+        keys = runs.view(np.int64)
+        starts = np.arange(len(keys)) if known is None else np.flatnonzero(known.passes(keys))
+        rows.append((keys[starts], starts, begins[starts] if size < 0 else starts,
+                     np.full(len(starts), size), values(starts, max(0, -size))))
+    keys, *numbers, slot_values = map(np.concatenate, zip(*rows))
+    return keys, *(column.astype(np.int32) for column in numbers), slot_values
 
 
-_WINDOW_COLUMNS = "key bigint, start int, word int, slots array<string>"
+_WINDOW_COLUMNS = "key bigint, start int, word int, size int, slots array<string>"
 
 
 def item_places(windows: list[dict], enough: int) -> list[tuple[int, int]]:
@@ -137,7 +158,7 @@ def item_places(windows: list[dict], enough: int) -> list[tuple[int, int]]:
         chain.append(window)
         last[shift] = chain
     places += [chain for chain in chains if _is_place(chain, enough)]
-    return [(place[0]["word"], len({w["at"] for w in place})) for place in places]
+    return sorted({(place[0]["word"], len({w["at"] for w in place})) for place in places})
 
 
 def _is_place(windows: list[dict], enough: int) -> bool:
@@ -156,9 +177,10 @@ def find_contamination(
 
     A place counts if ``least_windows`` template windows of the item follow each other
     there, or half of its windows if it has fewer than twice that, and its placeholders
-    were filled consistently.  ``start`` is the word of the document at which the item
-    would begin, and may be negative.  Items of fewer than eight words can't be told
-    from chance and are never found.  Null and empty texts and null ids have no
+    were filled consistently.  Items without such windows, of fewer than eight words or with
+    too many numbers and names, count wherever all their words stand in a row, so an
+    item of one word is in every text with that word.  ``start`` is the word of the document at which the item
+    would begin, and may be negative.  Null and empty texts and null ids have no
     places; repeated rows of an id count once.
     """
     codes_of = _WordCodes()  # Every task fills a copy of its own and drops it at its end.
@@ -166,13 +188,14 @@ def find_contamination(
                            _WINDOW_COLUMNS, item_col, item_text_col)
              .withColumnRenamed("doc_id", "item_id").distinct())
     known = KeyFilter.of(items, size_bits=22)
-    found = rows_of_texts(
-        docs, lambda text: _window_rows(text, codes_of, known), _WINDOW_COLUMNS, id_col, text_col)
+    whole = tuple(row.size for row in items.filter("size <> 0").select("size").distinct().collect())
+    found = rows_of_texts(docs, lambda text: _window_rows(text, codes_of, known, whole),
+                          _WINDOW_COLUMNS, id_col, text_col)
     sizes = items.groupBy("item_id").agg(F.countDistinct("start").alias("item_windows"))
     a, b = found.alias("a"), items.alias("b")
     slots = F.arrays_zip(F.col("b.slots").alias("item"), F.col("a.slots").alias("doc"))
     shared = (
-        a.join(b, F.col("a.key") == F.col("b.key"))
+        a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.size") == F.col("b.size")))
         .select("a.doc_id", "b.item_id", F.struct(
             F.col("b.start").alias("at"), "a.start", (F.col("a.word") - F.col("b.word")).alias("word"),
             slots.alias("slots")).alias("window"))

@@ -145,3 +145,17 @@ def test_benchmark_items_with_longer_names_and_more_words(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
     assert {r.doc_id for r in find_contamination(docs, bench).collect()} == {1, 2}
+
+
+def test_benchmark_items_without_windows(spark):
+    """Made-up items that are short, or mostly numbers and names, are found word for word."""
+    items = {1: "What is seven times eight?", 2: "Add 12 34 56 78 90 11 and 13 14 15 16",
+             3: "Does Ana Maria de Souza Lima like tea"}
+    docs = spark.createDataFrame(
+        [(i, f"Some words. {item} More words.") for i, item in items.items()]
+        + [(4, "what is seven times nine"), (5, items[2].replace("12", "21")),
+           (6, "Well. Does Jo de Wit like tea")],
+        "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id, r.start) for r in find_contamination(docs, bench).collect()} == {
+        (1, 1, 2), (2, 2, 2), (3, 3, 2), (6, 3, 1)}
