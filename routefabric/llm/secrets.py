@@ -3,7 +3,8 @@
 Three known forms are found by pattern.  Any other long run of letters and digits
 is tested for randomness within the encoding its characters suggest: chi-squared
 uniformity of the alphabet, runs above and below its middle, and correlation of
-neighbours.  Strings shown not to be random are cleared; the false-discovery rate
+neighbours; strings of letters alone also by how common their letters are, since
+they may be long words.  Strings shown not to be random are cleared; the false-discovery rate
 of those clearances is held separately for each class of length, because short
 strings give the tests less to work with.
 """
@@ -24,6 +25,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+# Parts of such a run: between all separators, and between those of one kind.
+_PIECES = [re.compile(rf"[A-Za-z0-9{own}]{{20,}}={{0,2}}") for own in ("", "_-", "+/")]
 KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED = 12
 
@@ -31,6 +34,9 @@ MIN_ASSIGNED = 12
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "upper hex": "0123456789ABCDEF",
+    "upper letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "lower letters": "abcdefghijklmnopqrstuvwxyz",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "lower": "0123456789abcdefghijklmnopqrstuvwxyz",
@@ -39,6 +45,13 @@ ENCODINGS = {
     "base64 for addresses": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 _RANKS = {name: {c: i for i, c in enumerate(order)} for name, order in ENCODINGS.items()}
+# Per mille of each letter in English text, and its logarithm in standard deviations from
+# the mean of letters drawn at random.
+_SHARES = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (
+    127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20, 20, 19, 15, 10, 8, 1.5, 1.5,
+    1, 0.7)))
+_LOGS = np.log(list(_SHARES.values()))
+_COMMON = dict(zip(_SHARES, ((_LOGS - _LOGS.mean()) / _LOGS.std()).tolist()))
 _BINS = 8
 _STEPS_PER_DECADE = 4
 _LEAST_STEP = -100
@@ -50,15 +63,19 @@ def _normal_tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _ranks(token: str) -> dict[str, int] | None:
+    return next((r for r in _RANKS.values() if all(c in r for c in token)), None)
+
+
 def randomness(token: str) -> float | None:
-    """Probability that a uniformly random string does worse in the three tests.
+    """Probability that a uniformly random string does worse in the tests.
 
-    ``None`` if the characters fit no encoding, or are all letters or all digits.
+    ``None`` if the characters fit no encoding, or are all digits.
     """
     token = token.rstrip("=")
-    if token.isalpha() or token.isdigit():
+    if token.isdigit():
         return None
-    ranks = next((r for r in _RANKS.values() if all(c in r for c in token)), None)
+    ranks = _ranks(token)
     if ranks is None:
         return None
     places = (np.array([ranks[c] for c in token]) + 0.5) / len(ranks)
@@ -73,8 +90,28 @@ def randomness(token: str) -> float | None:
     runs_p = _normal_tail((runs - (n + 1) / 2) / math.sqrt((n - 1) / 4))
     centred = places - 0.5
     serial_p = _normal_tail(float((centred[1:] * centred[:-1]).sum()) * 12 / math.sqrt(n - 1))
-    half = -sum(math.log(max(p, 1e-300)) for p in (uniform, runs_p, serial_p))
-    return math.exp(-half) * (1 + half + half * half / 2)
+    tests = [uniform, runs_p, serial_p]
+    if token.isalpha():
+        common = sum(_COMMON[c] for c in token.lower()) / math.sqrt(n)
+        tests.append(math.erfc(common / math.sqrt(2)) / 2)
+    half = -sum(math.log(max(p, 1e-300)) for p in tests)
+    return math.exp(-half) * sum(half ** k / math.factorial(k) for k in range(len(tests)))
+
+
+def _parts(token: str) -> list[tuple[int, int]]:
+    """Where strings to be tested stand in a run of the characters of all encodings.
+
+    A run that fits no encoding is a path or a name with a key in it, and is split at
+    all separators.  A key may have separators of its own kind, so longer pieces
+    between the others count too, where no part of theirs is long enough.
+    """
+    if _ranks(token.rstrip("=")) is not None:
+        return [(0, len(token))]
+    found: list[tuple[int, int]] = []
+    for piece in _PIECES:
+        found += [m.span() for m in piece.finditer(token)
+                  if not any(m.start() < end and start < m.end() for start, end in found)]
+    return sorted(found)
 
 
 def _length_class(token: str) -> int:
@@ -102,12 +139,14 @@ def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int,
     """Start, end, length class and probability step of strings outside known spans."""
     found = []
     for m in RANDOM.finditer(text):
-        start, end = m.span()
-        if any(start < b and a < end for _, a, b in known):
-            continue
-        p = randomness(m[0])
-        if p is not None:
-            found.append((start, end, _length_class(m[0]), _step(p)))
+        for first, last in _parts(m[0]):
+            start, end = m.start() + first, m.start() + last
+            if any(start < b and a < end for _, a, b in known):
+                continue
+            token = text[start:end]
+            p = randomness(token)
+            if p is not None:
+                found.append((start, end, _length_class(token), _step(p)))
     return found
 
 
