@@ -2,8 +2,10 @@
 
 A page is read as a stream of parser events and cut into lines, one per block
 element.  Each line's ratio of text to tags is smoothed with its neighbours', and
-two clusters of ratios tell dense lines from sparse ones.  The element that holds
-most of the dense text is the article; its lines are kept whole, short ones too.
+two clusters of ratios tell dense lines from sparse ones.  The article element that
+holds most of the dense text is the article; on a page without one it is the lowest
+element with all dense lines and their headings.  Its lines are kept whole, short ones
+too.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ VOID_TAGS = frozenset("""
     area base br col embed hr img input link meta param source track wbr
 """.split())
 ARTICLE_TAGS = frozenset({"article", "main"})
+HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements whose end tag may be left out, and what then ends them.
 ENDED_BY = {
     "p": frozenset("""
@@ -53,6 +56,8 @@ ENDED_BY = {
     "td": frozenset({"td", "th", "tr"}),
     "th": frozenset({"td", "th", "tr"}),
 }
+_LINES_TO_TEXT = 3  # From a heading to the dense text it belongs to.
+_LONG_RUN = 40  # Characters between two tags, which menus and labels seldom have.
 _KERNEL = [math.exp(-d * d / 2) for d in range(-2, 3)]
 
 
@@ -62,7 +67,10 @@ class _Element:
     parent: _Element | None
     hidden: bool
     in_article: bool
+    marked_by: _Element | None = None
+    own_text: int = 0
     dense: int = 0
+    kept_lines: int = 0
     has_text: bool = False
     densest_child: _Element | None = None
     chosen: bool = False
@@ -78,8 +86,14 @@ class _Line:
 class _LineReader(HTMLParser):
     """Cuts a page into lines and remembers the element each one stands in."""
 
-    def __init__(self) -> None:
+    def __init__(self, shown: frozenset[int] = frozenset()) -> None:
+        """``shown`` numbers elements that are not hidden for their class or id."""
         super().__init__(convert_charrefs=True)
+        self.shown = shown
+        self.marked: dict[int, _Element] = {}
+        self.tags_seen = 0
+        self.visible_text = 0
+        self.has_article = False
         self.at = _Element("", None, False, False)
         self.elements = [self.at]
         self.open: Counter[str] = Counter()
@@ -99,7 +113,13 @@ class _LineReader(HTMLParser):
         self.lines[-1].tags += 1
         while tag in ENDED_BY.get(self.at.tag, ()):
             self._leave()
+        self.tags_seen += 1
         marked = _is_boilerplate(tag, attrs, self.at.in_article)
+        by_word = marked and not _is_boilerplate(
+            tag, [a for a in attrs if a[0] not in ("class", "id")], self.at.in_article)
+        if by_word and self.tags_seen in self.shown:
+            marked = by_word = False
+        by_word = by_word and (not self.at.hidden or self.at.marked_by is not None)
         if tag in VOID_TAGS or tag in INLINE_TAGS and not marked:
             if tag == "br":
                 self.lines[-1].parts.append(" ")
@@ -108,6 +128,11 @@ class _LineReader(HTMLParser):
             return
         self.at = _Element(tag, self.at, self.at.hidden or marked,
                            self.at.in_article or tag in ARTICLE_TAGS)
+        # Text is counted for the nearest element with a class word, and not within other marks.
+        if by_word:
+            self.at.marked_by = self.marked[self.tags_seen] = self.at
+        elif not marked:
+            self.at.marked_by = self.at.parent.marked_by
         self.elements.append(self.at)
         self.open[tag] += 1
         self._new_line()
@@ -121,8 +146,27 @@ class _LineReader(HTMLParser):
             self._new_line()
 
     def handle_data(self, data: str) -> None:
+        size = len(data.strip())
         if not self.at.hidden:
             self.lines[-1].parts.append(data)
+            self.visible_text += size * (size >= _LONG_RUN)
+            self.has_article |= self.at.in_article and size >= _LONG_RUN
+        elif self.at.marked_by:
+            self.at.marked_by.own_text += size * (size >= _LONG_RUN)
+
+    def wrongly_hidden(self) -> frozenset[int]:
+        """Numbers of the element hidden for a class word that holds most text, and those around it.
+
+        None if more text is visible, or if some of that stands in an article element.
+        """
+        most = max(self.marked.values(), key=lambda e: e.own_text, default=None)
+        if most is None or self.has_article or most.own_text <= self.visible_text:
+            return frozenset()
+        around = set()
+        while most:
+            around.add(id(most))
+            most = most.parent
+        return frozenset(n for n, element in self.marked.items() if id(element) in around)
 
 
 def _is_boilerplate(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
@@ -163,15 +207,19 @@ def _threshold(values: list[float]) -> float:
 def _choose_article(
     elements: list[_Element], lines: list[tuple[_Element, str]], dense: list[bool],
 ) -> None:
-    """Mark the element to which most of the dense text narrows down, and all within it."""
-    for (element, text), is_dense in zip(lines, dense):
+    """Mark the article, and all within it."""
+    to_text = _LINES_TO_TEXT + 1
+    for (element, text), is_dense in zip(reversed(lines), reversed(dense)):
+        to_text = 0 if is_dense else to_text + 1
         element.has_text = True
         element.dense += len(text) * is_dense
+        element.kept_lines += is_dense or element.tag in HEADING_TAGS and to_text <= _LINES_TO_TEXT
     for element in reversed(elements[1:]):
         parent = element.parent
         if element.has_text:
             parent.has_text = True
             parent.dense += element.dense
+            parent.kept_lines += element.kept_lines
             if parent.densest_child is None or element.dense >= parent.densest_child.dense:
                 parent.densest_child = element
     article = elements[0]
@@ -181,17 +229,29 @@ def _choose_article(
                 child.tag in ARTICLE_TAGS or child.densest_child):
             break
         article = child
+    if article.tag not in ARTICLE_TAGS:
+        article = elements[0]
+        while (child := article.densest_child) and child.densest_child and (
+                child.kept_lines == elements[0].kept_lines):
+            article = child
     for element in elements:
         element.chosen = element is article or element.parent is not None and element.parent.chosen
 
 
+def _read(html: str, shown: frozenset[int] = frozenset()) -> _LineReader:
+    reader = _LineReader(shown)
+    reader.feed(html)
+    reader.close()
+    return reader
+
+
 def main_text(html: str | None) -> str:
     """Article text of a page, one line per block; empty for a null or empty page."""
     if not html:
         return ""
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
+    reader = _read(html)
+    if shown := reader.wrongly_hidden():
+        reader = _read(html, shown)
     lines, ratios = [], []
     for line in reader.lines:
         text = " ".join("".join(line.parts).split())
