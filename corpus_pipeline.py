@@ -20,8 +20,14 @@ from routefabric.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language, and give those without a language label the one found."""
-    found = identify_language(docs, LanguageModel.learn(language_samples(docs)), F.col("text"))
+    """Drop documents in no language, and give those without a language label the one found.
+
+    Without any label there is nothing to learn from, and all documents with letters stay.
+    """
+    model = LanguageModel.learn(language_samples(docs))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model, F.col("text"))
     known = found.filter(F.col("lang_pred") != UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
