@@ -26,7 +26,7 @@ _FOLDED = bytes(10 if c in _BREAKS else 32 if c == 9 else c + 32 if 65 <= c <= 9
                 for c in range(256))
 _LETTERS, _LETTERS_AGAIN, _WORDS = (
     0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
-_TEXT_BYTES, _HASHED_BYTES, _WAITING_RUNS = 4 << 20, 1 << 20, 3 << 20
+_TEXT_BYTES, _HASHED_BYTES, _WAITING_RUNS, _SENT_ROWS = 2 << 20, 1 << 18, 1 << 20, 1 << 16
 
 
 @cache
@@ -147,17 +147,24 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(keys[0])))
 
 
+def _sent(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``columns`` in batches small enough for both ends of the pipe."""
+    for start in range(0, len(columns["key"]), _SENT_ROWS):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column[start:start + _SENT_ROWS]) for column in columns.values()],
+            names=list(columns))
+    pa.default_memory_pool().release_unused()
+
+
 def _count_runs(texts: DataFrame, sizes: tuple[int, ...], frequent: KeyFilter | None,
                 counted: int) -> DataFrame:
     """``(key, seen)``: fingerprints of runs of words, counted within a task."""
-    def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys = np.concatenate([keys for keys, _ in found])
         order = np.argsort(keys)
         first, _ = _groups(keys[order])
         seen = np.concatenate([seen for _, seen in found])[order]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys[order][first]), pa.array(np.add.reduceat(seen, first))],
-            names=["key", "seen"])
+        return _sent(key=keys[order][first], seen=np.add.reduceat(seen, first))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, waiting = [], 0
@@ -170,10 +177,10 @@ def _count_runs(texts: DataFrame, sizes: tuple[int, ...], frequent: KeyFilter |
                     found.append((keys[first], seen))
                     waiting += len(first)
             if waiting >= _WAITING_RUNS:
-                yield merged(found)
+                yield from merged(found)
                 found, waiting = [], 0
         if waiting:
-            yield merged(found)
+            yield from merged(found)
 
     return texts.mapInArrow(rows, "key bigint, seen bigint")
 
@@ -198,10 +205,10 @@ def _locate_runs(texts: DataFrame, longest: int, frequent: KeyFilter | None,
                 at = places[order[first]]
                 text = runs.texts[at]
                 stops = runs.ends[at + size - 1] if size else runs.starts[at]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
-                    keys[order[first]], seen, checks[order[first]], numbers[text],
-                    runs.starts[at] - runs.text_starts[text], stops - runs.text_starts[text])],
-                    names=["key", "seen", "check", "row", "start", "stop"])
+                yield from _sent(
+                    key=keys[order[first]], seen=seen, check=checks[order[first]], row=numbers[text],
+                    start=runs.starts[at] - runs.text_starts[text],
+                    stop=stops - runs.text_starts[text])
 
     return texts.mapInArrow(
         rows, "key bigint, seen bigint, check bigint, row bigint, start bigint, stop bigint")
