@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance, by language.
 
 Every run of words gets a fingerprint from prefix polynomials, so that its cost does not
-depend on its length.  A first pass over the texts counts the fingerprints of shorter
-runs.  The second looks only at runs made of frequent shorter ones and adds where each
-occurs; the texts there give the words of the frequent phrases, and of no others.
+depend on its length.  First passes over the texts count fingerprints only, the longer
+ones where the shorter runs in them are frequent.  The last pass finds a place of every
+frequent run; the texts there give the words of these phrases, and of no others.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ _FOLDED = bytes(10 if c in _BREAKS else 32 if c == 9 else c + 32 if 65 <= c <= 9
 _LETTERS, _LETTERS_AGAIN, _WORDS = (
     0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
 _TEXT_BYTES, _HASHED_BYTES, _WAITING_RUNS, _SENT_ROWS = 2 << 20, 1 << 18, 1 << 20, 1 << 16
+_PARTS = 64
 
 
 @cache
@@ -198,8 +199,9 @@ def _locate_runs(texts: DataFrame, longest: int, frequent: KeyFilter | None,
         for numbers, block, languages in _blocks(batches):
             runs = _Runs(block, languages, (_LETTERS, _LETTERS_AGAIN))
             for size in range(longest + 1):
-                places = runs.hopeful(size, frequent, longest - 1)
-                keys, checks = runs.keys(places, size) >> dropped, runs.keys(places, size, 1)
+                places = runs.hopeful(size, frequent, longest)
+                keys = runs.keys(places, size) >> dropped
+                checks = runs.keys(places, size, 1) >> np.int64(32)
                 order = np.lexsort((checks, keys))
                 first, seen = _groups(keys[order], checks[order])
                 at = places[order[first]]
@@ -245,7 +247,7 @@ def frequent_phrases(
         F.col("text").cast("binary").alias("text")))
     keyed = texts.select("row", F.xxhash64("language").alias("language_key"), "text")
     known, total, frequent = None, 0, None
-    for size in range(2, longest):
+    for size in range(2, max(longest, 2) + 1):
         sizes = (1, 2) if size == 2 else (size,)
         counts = _count_runs(keyed, sizes, frequent, size - 1).groupBy("key").agg(
             F.sum("seen").alias("seen"))
@@ -306,9 +308,12 @@ def find_collocations(
              .groupBy("language", "phrase").agg(F.max("seen").alias("outer_seen")))
     kept = scored.join(outer, ["language", "phrase"], "left").filter(
         F.coalesce(100 * F.col("outer_seen") < inner_percent * F.col("seen"), F.lit(True)))
-    order = Window.partitionBy("language").orderBy(
-        F.desc("best.score"), F.desc("seen"), F.asc("phrase"))
-    ranked = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # A language may have very many phrases, so they are thinned out in parts first.
+    ranked, part = kept, F.pmod(F.xxhash64("phrase"), F.lit(_PARTS))
+    for keys in (["language", part], ["language"]):
+        order = Window.partitionBy(*keys).orderBy(
+            F.desc("best.score"), F.desc("seen"), F.asc("phrase"))
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     sizes = phrases.filter("phrase = ''").select("language", F.col("seen").alias("all_words"))
     return ranked.join(sizes, "language").select(
         "language", F.col("rank").cast("long").alias("rank"), "phrase", "seen", "best.first_seen",
