@@ -8,6 +8,7 @@ from routefabric.sources.tables import (
     read_route_endpoints,
     read_table,
     table_path,
+    write_csv,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "read_route_endpoints",
     "read_table",
     "table_path",
+    "write_csv",
 ]

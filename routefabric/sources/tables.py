@@ -95,32 +95,58 @@ def pick_columns(df: DataFrame, columns: Sequence[str | int] | dict[str, str | i
     return df.select(*picked)
 
 
+# Stands for null while a file is read, so that an empty field and quoted empty text differ.
+_NULL = "\x00null\x00"
+
+
 def read_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str | None = None,
     columns: Sequence[str | int] | dict[str, str | int] | None = None,
     fmt: str = "csv",
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read a table, by default a comma-separated file with a header.
 
-    Without ``schema`` the column types are inferred from the data.  Doubled
-    double quotes inside quoted fields decode to one quote and the text ``NA``
-    stays text.  ``columns`` picks and renames columns by name or position.
+    Quoted fields may hold commas, line breaks and doubled quotes.  An empty field is
+    null, ``""`` is empty text, and spaces and texts such as ``NA`` stay as they are.
+    Line ends are found out from the file unless ``line_end`` gives them.  ``columns``
+    picks and renames columns by name or position.
+
+    Without ``schema`` the column types are inferred from the data.  With it the header
+    must name its columns, and a row that doesn't fit raises an error.  As fields may
+    hold line breaks, one task reads a file to its end: large tables should come as
+    folders of many files.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.options(header=True, escape='"', multiLine=True, nullValue=_NULL)
+        if line_end is not None:
+            reader = reader.option("lineSep", line_end)
         if schema is None:
             reader = reader.option("inferSchema", True)
+        else:
+            reader = reader.options(enforceSchema=False, mode="FAILFAST")
         df = reader.csv(path)
     else:
         df = reader.format(fmt).load(path)
     return pick_columns(df, columns) if columns is not None else df
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of comma-separated files that ``read_table`` reads back unchanged.
+
+    Lines end with ``\\n``.  Null is an empty field and empty text a quoted one.
+    """
+    df.write.options(
+        header=True, escape='"', nullValue="", emptyValue='""', lineSep="\n",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+
+
 def read_route_endpoints(route_file: DataFrame) -> DataFrame:
     """Source and destination codes of a raw route file, taken by position.
 
