@@ -34,7 +34,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routefabric.session import materialize, materialize_counted, materialize_keyed
+from routefabric.session import LevelTable, materialize, materialize_keyed
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -146,11 +146,12 @@ def extend(prefix: DataFrame, salted: SaltedEdges, where: Column | None = None)
 class Levels:
     """Breadth-first levels ``(keys..., id, hops[, hit])`` and whether the last hit a target."""
 
+    table: LevelTable
     frames: list[DataFrame]
     reached: bool
 
     def union(self) -> DataFrame:
-        return union_all(self.frames)
+        return self.table.read()
 
 
 def expand_levels(
@@ -174,10 +175,11 @@ def expand_levels(
     marked = "hit" in adj.columns
     carry = ["hit"] if marked else []
     metrics = {"hits": _hits(), "hit_rows": F.sum(F.col("hit").cast("long"))} if marked else {}
-    level, seen = materialize_counted(
+    visited = LevelTable(adj.sparkSession)
+    seen = visited.add(
         seeds.select(*keys, "id", *carry).distinct().withColumn("hops", F.lit(0)), **metrics
     )
-    levels = [level]
+    reached = visited.frames[:1]
     hops = 0
     visited_hits = seen.get("hit_rows") or 0
     while max_hops is None or hops < max_hops:
@@ -186,22 +188,21 @@ def expand_levels(
         if all_hits is not None and visited_hits >= all_hits:
             break
         hops += 1
-        visited = union_all([lv.select(*keys, "id") for lv in levels])
         nxt = (
-            level.select(*keys, "id")
+            visited.frames[-1].select(*keys, "id")
             .join(adj, "id")
             .select(*keys, F.col("next").alias("id"), *carry)
             .distinct()
-            .join(visited, [*keys, "id"], "left_anti")
+            .join(visited.read().select(*keys, "id"), [*keys, "id"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        nxt, found = materialize_counted(nxt, **metrics)
+        found = visited.add(nxt, **metrics)
         if found["rows"] == 0:
             break
-        levels.append(nxt)
-        level, seen = nxt, found
+        reached = visited.frames[:]
+        seen = found
         visited_hits += found.get("hit_rows") or 0
-    return Levels(levels, bool(seen.get("hits")) and seen["rows"] > 0)
+    return Levels(visited, reached, bool(seen.get("hits")) and seen["rows"] > 0)
 
 
 def reach(
@@ -232,35 +233,61 @@ def lexicographic_shortest_paths(
     marked = "hit" in adj.columns
     carry = ["hit"] if marked else []
     metrics = {"hits": _hits()} if marked else {}
-    level, seen = materialize_counted(
+    visited = LevelTable(adj.sparkSession)
+    seen = visited.add(
         seeds.select("id", *carry).distinct()
         .select("id", F.lit(0).alias("hops"), F.array("id").alias("path"), *carry),
         **metrics,
     )
-    levels = [level]
     hops = 0
     while max_hops is None or hops < max_hops:
         if seen["rows"] == 0 or (stop_on_hit and seen.get("hits")):
             break
         hops += 1
-        visited = union_all([lv.select("id") for lv in levels])
         grown = (
-            level.select("id", "path")
+            visited.frames[-1].select("id", "path")
             .join(adj, "id")
             .select(F.col("next").alias("id"), F.concat("path", F.array("next")).alias("path"),
                     *carry)
-            .join(visited, "id", "left_anti")
+            .join(visited.read().select("id"), "id", "left_anti")
         )
         best = [F.min("path").alias("path")] + ([F.max("hit").alias("hit")] if marked else [])
         nxt = grown.groupBy("id").agg(*best).select(
             "id", F.lit(hops).alias("hops"), "path", *carry
         )
-        nxt, found = materialize_counted(nxt, **metrics)
-        if found["rows"] == 0:
-            break
-        levels.append(nxt)
-        level, seen = nxt, found
-    return union_all([lv.select("id", "hops", "path") for lv in levels])
+        seen = visited.add(nxt, **metrics)
+    return visited.read().select("id", "hops", "path")
+
+
+def lower_until_stable(
+    adj: DataFrame, seeds: DataFrame, value: str, offered: dict[str, Column]
+) -> DataFrame:
+    """The seeds' columns for every vertex reached, with the lowest ``value`` that any path gives.
+
+    A vertex offers its neighbours the columns ``offered``, computed from its own columns
+    and those of the edge (``adj``: ``(id, next, ...)``).  ``value`` must not fall along an
+    edge.  Vertices whose value was lowered offer again, until none is; equal values
+    change nothing, so cycles end.  Each round joins only the vertices lowered before it.
+    """
+    columns = [name for name in seeds.columns if name != "id"]
+    others = [name for name in columns if name != value]
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        if not others:
+            return rows.groupBy("id").agg(F.min(value).alias(value))
+        least = F.min(F.struct(value, *others)).alias("least")
+        return rows.groupBy("id").agg(least).select("id", "least.*")
+
+    known = LevelTable(adj.sparkSession)
+    seen = known.add(lowest(seeds).select("id", *columns))
+    while seen["rows"]:
+        best = known.read().groupBy("id").agg(F.min(value).alias("_best"))
+        offers = known.frames[-1].join(adj, "id").select(
+            F.col("next").alias("id"), *[offered[name].alias(name) for name in columns])
+        better = offers.join(best, "id", "left").filter(
+            F.col("_best").isNull() | (F.col(value) < F.col("_best"))).drop("_best")
+        seen = known.add(lowest(better).select("id", *columns))
+    return lowest(known.read()).select("id", *columns)
 
 
 def exact_walk_sets(

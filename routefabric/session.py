@@ -95,6 +95,33 @@ def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return frame, observation.get
 
 
+class LevelTable:
+    """A table that a search extends level by level and reads whole in a single scan.
+
+    Every level is a folder of its own, written once.  However many levels there are,
+    a plan that needs all of them holds one scan.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.path = f"{level_root(spark)}/routefabric-levels/{uuid.uuid4().hex}"
+        self.frames: list[DataFrame] = []
+
+    def add(self, df: DataFrame, **metrics: Column) -> dict:
+        """Write ``df`` as the next level; return ``rows`` and ``metrics`` as ``materialize_counted``."""
+        observation = Observation()
+        path = f"{self.path}/level={len(self.frames)}"
+        df.observe(observation, F.count(F.lit(1)).alias("rows"),
+                   *[expr.alias(name) for name, expr in metrics.items()]).write.parquet(path)
+        self.frames.append(self.spark.read.schema(df.schema).parquet(path))
+        return observation.get
+
+    def read(self) -> DataFrame:
+        """The rows of all levels."""
+        schema = self.frames[0].schema
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+
+
 def materialize_keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     """``materialize`` for a table that later joins use on ``keys``.
 
