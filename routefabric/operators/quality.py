@@ -133,10 +133,12 @@ def registry_country_mismatch(airports: DataFrame, registry: DataFrame) -> DataF
     )
 
 
-def resolve_route_endpoints(routes: DataFrame, airports: DataFrame) -> DataFrame:
+def resolve_route_endpoints(
+    routes: DataFrame, airports: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Fill null endpoint ids from the airport list where the code identifies one id.
 
-    ``(filing_id, src, src_airport_id, dst, dst_airport_id)``, one row per
+    ``(filing_id, src, src_airport_id, dst, dst_airport_id, carry...)``, one row per
     filing.  A code resolves when its listed rows carry exactly one distinct
     non-null ``airport_id``; existing ids are never overwritten.  Re-sent
     copies are identical rows, so a whole-row distinct keeps each filing once.  The lookup
@@ -151,7 +153,7 @@ def resolve_route_endpoints(routes: DataFrame, airports: DataFrame) -> DataFrame
         .select("id", "listed_id")
     )
     filings = routes.select(
-        "filing_id", "src", "src_airport_id", "dst", "dst_airport_id"
+        "filing_id", "src", "src_airport_id", "dst", "dst_airport_id", *carry
     ).distinct()
     src_ids = lookup.select(F.col("id").alias("src"), F.col("listed_id").alias("src_listed"))
     dst_ids = lookup.select(F.col("id").alias("dst"), F.col("listed_id").alias("dst_listed"))
@@ -164,6 +166,7 @@ def resolve_route_endpoints(routes: DataFrame, airports: DataFrame) -> DataFrame
             F.coalesce("src_airport_id", "src_listed").alias("src_airport_id"),
             "dst",
             F.coalesce("dst_airport_id", "dst_listed").alias("dst_airport_id"),
+            *carry,
         )
     )
 

@@ -4,6 +4,9 @@ Such a table is a folder of versions.  A new version is written beside the other
 and counts from the moment Spark marks its write as complete, so readers, and jobs
 that were interrupted and run again, always find the last complete one.  Old
 versions stay until the folder's owner removes them.
+
+Tables that depend on one another are published together: one version holds a folder
+for each, and counts once ``complete_version`` has marked it.
 """
 
 from __future__ import annotations
@@ -29,11 +32,22 @@ def current_version(spark: SparkSession, table: str) -> str | None:
                  and files.exists(hadoop.Path(f"{table}/{name}/{_DONE}"))), None)
 
 
+def next_version(spark: SparkSession, table: str) -> str:
+    """A path for a version newer than the current one."""
+    last = current_version(spark, table)
+    number = int(last.rsplit("/", 1)[1].split("-")[1]) + 1 if last else 0
+    return f"{table}/version-{number:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_version(spark: SparkSession, path: str) -> None:
+    """Let readers find the version at ``path``, all of whose tables are written."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_DONE}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
 def write_version(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as the newest version of ``table`` and return it as written."""
-    last = current_version(df.sparkSession, table)
-    number = int(last.rsplit("/", 1)[1].split("-")[1]) + 1 if last else 0
-    path = f"{table}/version-{number:012d}-{uuid.uuid4().hex[:8]}"
+    path = next_version(df.sparkSession, table)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
