@@ -58,6 +58,7 @@ ENDED_BY = {
 }
 _LINES_TO_TEXT = 3  # From a heading to the dense text it belongs to.
 _LONG_RUN = 40  # Characters between two tags, which menus and labels seldom have.
+_COMMENT_END = re.compile(r"(?<!<!)--\s*>")
 _KERNEL = [math.exp(-d * d / 2) for d in range(-2, 3)]
 
 
@@ -238,6 +239,17 @@ def _choose_article(
         element.chosen = element is article or element.parent is not None and element.parent.chosen
 
 
+def _without_open_ends(html: str) -> str:
+    """``html`` with tags and comments that never end written as text.
+
+    The parser would look for the end of each of them through the rest of the page.
+    """
+    after_tags = html.rfind(">") + 1
+    html = html[:after_tags] + html[after_tags:].replace("<", "&lt;")
+    after_comments = max((m.end() for m in _COMMENT_END.finditer(html)), default=0)
+    return html[:after_comments] + html[after_comments:].replace("<!--", "&lt;!--")
+
+
 def _read(html: str, shown: frozenset[int] = frozenset()) -> _LineReader:
     reader = _LineReader(shown)
     reader.feed(html)
@@ -249,6 +261,7 @@ def main_text(html: str | None) -> str:
     """Article text of a page, one line per block; empty for a null or empty page."""
     if not html:
         return ""
+    html = _without_open_ends(html)
     reader = _read(html)
     if shown := reader.wrongly_hidden():
         reader = _read(html, shown)

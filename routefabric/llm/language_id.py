@@ -2,7 +2,9 @@
 
 A text is cut greedily into phrases, each the longest match with a language's
 sample text, and the language that needs the fewest phrases per character wins.
-A suffix automaton of the sample finds the matches one character at a time.
+A phrase costs the same in every language, and so does a letter its sample lacks, so a
+language with little sample text gains nothing by it.  A suffix automaton of the sample
+finds the matches one character at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 _GAP = 0
+_UNSEEN = 0  # Column of letters that a language's sample lacks.
 _BLOCK = 512
 _BATCH_CHARS = 1_000_000
 
@@ -60,6 +63,7 @@ def _phrase_table(symbols: list[int], width: int) -> np.ndarray:
     plus one if the phrase ended before the symbol and a new one began with it.
     """
     moves = _automaton(symbols)
+    moves[0].pop(_UNSEEN, None)
     table = np.ones((len(moves), width), np.int32)
     for symbol, target in moves[0].items():
         table[:, symbol] = target * width + 1
@@ -72,26 +76,41 @@ def _phrase_table(symbols: list[int], width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Phrase tables by language, over one alphabet of frequent letters."""
+    """Phrase tables by language, each over the letters of its own sample.
+
+    ``columns`` holds each table's column for every symbol; the first is that of
+    letters the sample lacks.  ``bits`` is what a phrase costs.
+    """
 
     languages: tuple[str, ...]
     tables: tuple[np.ndarray, ...]
-    bits: tuple[float, ...]
+    columns: tuple[np.ndarray, ...]
+    bits: float
     letters: dict[str, int]
-    width: int
 
     @classmethod
     def learn(cls, samples: dict[str, str], max_letters: int = 254) -> LanguageModel:
-        """Fit on sample text by language.  Letters beyond the most frequent never match."""
+        """Fit on sample text by language, leaving out languages without a letter.
+
+        Letters beyond the most frequent ``max_letters`` never match.
+        """
+        samples = {k: text for k, text in samples.items() if any(c.isalpha() for c in text)}
         counts = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
         ranked = sorted(counts, key=lambda c: (-counts[c], c))[:max_letters]
         letters = {c: i + 1 for i, c in enumerate(ranked)}
-        width = 1 << (len(letters) + 1).bit_length()
         languages = tuple(sorted(samples))
         lookup = _symbol_lookup(letters)
-        texts = [_symbols(samples[language], lookup) for language in languages]
-        return cls(languages, tuple(_phrase_table(text.tolist(), width) for text in texts),
-                   tuple(math.log2(len(text) + 2) for text in texts), letters, width)
+        tables, columns, longest = [], [], 0
+        for language in languages:
+            symbols = _symbols(samples[language], lookup)
+            own = np.unique(symbols[symbols <= len(letters)])
+            column = np.zeros(len(letters) + 2, np.int16)
+            column[own] = np.arange(1, len(own) + 1)
+            # An even width keeps the lowest bit of a table's entries free.
+            tables.append(_phrase_table(column[symbols].tolist(), len(own) + 2 & ~1))
+            columns.append(column)
+            longest = max(longest, len(symbols))
+        return cls(languages, tuple(tables), tuple(columns), math.log2(longest + 2), letters)
 
     def entropies(self, texts: list[str | None]) -> np.ndarray:
         """Bits per character of every text under every language; NaN without letters."""
@@ -132,14 +151,14 @@ class LanguageModel:
         for k, table in enumerate(self.tables):
             state = np.zeros(len(owner), np.int32)
             phrases = np.zeros(len(owner), np.int32)
-            for symbols, n in zip(steps, alive):
+            for symbols, n in zip(self.columns[k][steps], alive):
                 if n == 0:
                     break
                 now = table[(state[:n] & ~1) + symbols[:n]]
                 phrases[:n] += now & 1
                 state[:n] = now
             total = np.bincount(owner[order], weights=phrases, minlength=len(coded))
-            out[:, k] = total * self.bits[k] / sizes
+            out[:, k] = total * self.bits / sizes
         return out
 
 
@@ -165,14 +184,17 @@ def _symbols(text: str, lookup: np.ndarray) -> np.ndarray:
 
 
 def language_samples(
-    labelled: DataFrame, rows_per_language: int = 300, chars_per_language: int = 20_000,
+    labelled: DataFrame, rows_per_language: int = 100, chars_per_language: int = 20_000,
+    chars_in_all: int = 1_000_000,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> dict[str, str]:
     """Sample text by language from a bounded number of labelled rows.
 
-    About ``rows_per_language`` rows of each language are picked by a hash of
-    their id, and ``chars_per_language`` characters are divided among them.  Rows
-    with a null text or language teach nothing.
+    About ``rows_per_language`` rows of each language are picked by a hash of their id.
+    Whole texts are taken from them, up to ``chars_per_language`` characters, or less if
+    the languages would exceed ``chars_in_all`` together.  Only a language all of whose
+    texts are longer learns from the beginning of one.  Rows with a null text or language
+    teach nothing.
     """
     labelled = labelled.select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
@@ -183,21 +205,24 @@ def language_samples(
         return {}
     share = F.create_map(*[
         F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)])
+    # One character more than fits tells a text that is too long.
     picked = labelled.filter(F.col("pick") < share[F.col("lang")] * 1_000_003).select(
-        "lang", "pick", F.substring("text", 1, chars_per_language).alias("text"))
+        "lang", "pick", F.substring("text", 1, chars_per_language + 1).alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sorted(picked.collect(), key=lambda row: (row["pick"], row["text"])):
         texts.setdefault(row["lang"], []).append(row["text"])
-    return {lang: _shared_out(rows, chars_per_language) for lang, rows in texts.items()}
+    chars = min(chars_per_language, chars_in_all // len(counts))
+    return {lang: _fitting(rows, chars) for lang, rows in texts.items()}
 
 
-def _shared_out(texts: list[str], chars: int) -> str:
-    """The texts' beginnings, in equal parts as far as they reach, ``chars`` in all."""
-    parts, left = [], chars
-    for i, text in enumerate(sorted(texts, key=len)):
-        parts.append(text[: left // (len(texts) - i)])
-        left -= len(parts[-1])
-    return "\n".join(parts)
+def _fitting(texts: list[str], chars: int) -> str:
+    """Those texts that fit into ``chars`` in turn, or the beginning of the first."""
+    taken, left = [], chars
+    for text in texts:
+        if len(text) <= left:
+            taken.append(text)
+            left -= len(text)
+    return "\n".join(taken) if taken else texts[0][:chars]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: Column) -> DataFrame:
@@ -205,8 +230,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: Column) -> Da
 
     ``lang_pred`` is the language of the least entropy, the first by name on a
     tie, and ``und`` with score 0 for texts that are null or without letters.
-    ``score`` is the probability of that language if all were equally likely and
-    each text were as long as its number of phrases, between 0 and 1.  Columns of
+    ``score`` is the probability of that language if all were equally likely before the
+    text was read, between 0 and 1.  Columns of
     those names in ``docs`` are replaced; all rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -232,7 +257,7 @@ def _best(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
     if known.any():
         bits = entropies[known]
         languages[known] = np.array(model.languages, object)[bits.argmin(axis=1)]
-        lengths = np.array([min(len(text), 1000) for text, k in zip(texts, known) if k])
+        lengths = np.array([len(text) for text, k in zip(texts, known) if k])
         excess = (bits - bits.min(axis=1, keepdims=True)) * lengths[:, None]
         scores[known] = 1 / np.exp2(-excess).sum(axis=1)
     return pd.DataFrame({"lang_pred": languages, "score": scores})

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -109,9 +110,29 @@ def _parts(token: str) -> list[tuple[int, int]]:
         return [(0, len(token))]
     found: list[tuple[int, int]] = []
     for piece in _PIECES:
-        found += [m.span() for m in piece.finditer(token)
-                  if not any(m.start() < end and start < m.end() for start, end in found)]
-    return sorted(found)
+        found = sorted([*found, *_clear_of([m.span() for m in piece.finditer(token)], found)])
+    return found
+
+
+def _clear_of(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Those of ``spans`` that overlap none ``taken``; both are in order, each without overlaps."""
+    at = 0
+    for start, end in spans:
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at == len(taken) or end <= taken[at][0]:
+            yield start, end
+
+
+def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order of their start, with those that overlap made one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in spans:
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def _length_class(token: str) -> int:
@@ -138,15 +159,13 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, int, int]]:
     """Start, end, length class and probability step of strings outside known spans."""
     found = []
-    for m in RANDOM.finditer(text):
-        for first, last in _parts(m[0]):
-            start, end = m.start() + first, m.start() + last
-            if any(start < b and a < end for _, a, b in known):
-                continue
-            token = text[start:end]
-            p = randomness(token)
-            if p is not None:
-                found.append((start, end, _length_class(token), _step(p)))
+    parts = [(m.start() + first, m.start() + last)
+             for m in RANDOM.finditer(text) for first, last in _parts(m[0])]
+    for start, end in _clear_of(parts, _joined((a, b) for _, a, b in known)):
+        token = text[start:end]
+        p = randomness(token)
+        if p is not None:
+            found.append((start, end, _length_class(token), _step(p)))
     return found
 
 
