@@ -290,24 +290,38 @@ def lower_until_stable(
     return lowest(known.read()).select("id", *columns)
 
 
-def exact_walk_sets(
-    weighted: DataFrame, targets: DataFrame, steps: int, keys: Sequence[str] = ()
+def _legs_by_position(
+    edges: DataFrame, origins: DataFrame, targets: DataFrame, steps: int, keys: list[str]
 ) -> list[DataFrame]:
-    """``sets[j]`` = ``(keys..., id)`` of vertices with a walk of exactly ``j`` edges to a target.
+    """The edges that are the first, second, ... last of some walk of ``steps`` edges.
 
-    ``weighted`` is ``(keys..., src, dst, ...)``; walks may repeat vertices.
-    Each set is distinct per vertex, so it never exceeds the vertex count.
+    The first half is searched from the origins and the second from the targets, so
+    neither spreads over more of the graph than half the walk does.  Where they meet,
+    each half drops the edges that lead to nothing in the other.
     """
-    keys = list(keys)
-    back = weighted.select(*keys, F.col("dst").alias("id"), F.col("src").alias("prev"))
-    current = materialize(targets.select(*keys, "id").distinct())
-    sets = [current]
-    for _ in range(steps):
-        current = materialize(
-            current.join(back, [*keys, "id"]).select(*keys, F.col("prev").alias("id")).distinct()
-        )
-        sets.append(current)
-    return sets
+    legs: dict[int, DataFrame] = {}
+    first_half = range(1, (steps + 1) // 2 + 1)
+    second_half = range(first_half[-1] + 1, steps + 1)
+
+    def ends(i: int, end: str, name: str) -> DataFrame:
+        return legs[i].select(*keys, F.col(end).alias(name)).distinct()
+
+    at = origins.select(*keys, F.col("id").alias("src")).distinct()
+    for i in first_half:
+        legs[i] = materialize(edges.join(at, [*keys, "src"], "left_semi"))
+        at = ends(i, "dst", "src")
+    at = targets.select(*keys, F.col("id").alias("dst")).distinct()
+    for i in reversed(second_half):
+        legs[i] = materialize(edges.join(at, [*keys, "dst"], "left_semi"))
+        at = ends(i, "src", "dst")
+    for i in reversed(first_half):
+        legs[i] = materialize(legs[i].join(at, [*keys, "dst"], "left_semi"))
+        at = ends(i, "src", "dst")
+    at = ends(first_half[-1], "dst", "src")
+    for i in second_half:
+        legs[i] = materialize(legs[i].join(at, [*keys, "src"], "left_semi"))
+        at = ends(i, "dst", "src")
+    return [legs[i] for i in range(1, steps + 1)]
 
 
 def count_fixed_walks(
@@ -321,30 +335,26 @@ def count_fixed_walks(
 
     ``weighted`` is ``(keys..., src, dst, mult)`` where ``mult`` is the number
     of parallel edge rows.  ``walks`` is the product of the multiplicities
-    along the path.  The backward walk sets prune every prefix that cannot
-    finish on time, so each kept prefix extends to at least one answer and the
-    work is bounded by the size of the answer, not by the number of walks out
-    of the origin.
+    along the path.  Paths are joined only from edges known to be on some walk
+    at that position, so every prefix extends to an answer, no join makes rows
+    that are dropped later, and the work is bounded by the size of the answer.
     """
     if steps < 1:
         raise ValueError("a walk needs at least one edge")
     keys = list(keys)
-    fwd = salt_edges(
-        weighted.select(*keys, F.col("src").alias("last"), F.col("dst").alias("next"), "mult"),
+    edges = materialize_keyed(weighted.select(*keys, "src", "dst", "mult"), [*keys, "src"])
+    legs = _legs_by_position(edges, origins, targets, steps, keys)
+    on_walks = salt_edges(
+        union_all([leg.withColumn("step", F.lit(i)) for i, leg in enumerate(legs)]).select(
+            *keys, F.col("src").alias("last"), F.col("dst").alias("next"), "mult", "step"),
         [*keys, "last"],
     )
-    edges = fwd.edges.select(*keys, F.col("last").alias("src"), F.col("next").alias("dst"))
-    sets = exact_walk_sets(edges, targets, steps, keys)
-    start = origins.select(*keys, "id").distinct().join(sets[steps], [*keys, "id"], "left_semi")
-    prefix = materialize(
-        start.select(*keys, F.col("id").alias("last"), F.array("id").alias("path"),
-                     F.lit(1).cast("bigint").alias("walks"))
-    )
-    for i in range(1, steps + 1):
-        alive = sets[steps - i].withColumnRenamed("id", "next")
+    prefix = legs[0].select(
+        *keys, F.col("src").alias("last"), F.array("src").alias("path"),
+        F.lit(1).cast("bigint").alias("walks")).distinct()
+    for i in range(steps):
         prefix = materialize(
-            extend(prefix, fwd)
-            .join(alive, [*keys, "next"], "left_semi")
+            extend(prefix, on_walks, F.col("step") == i)
             .select(*keys, F.col("next").alias("last"),
                     F.concat("path", F.array("next")).alias("path"),
                     (F.col("walks") * F.col("mult")).alias("walks"))
@@ -385,6 +395,9 @@ def shortest_walk_layers(
     frames = levels.frames
     depth = len(frames) - 1
     back = adj.select(F.col("next").alias("id"), F.col("id").alias("prev"))
+    if depth > 1:
+        # Each level back joins on the edges' other end, by which this copy is bucketed.
+        back = materialize_keyed(back, ["id"])
     layer = materialize(frames[-1].filter("hit").select("id", "hops"))
     layers = [layer]
     for i in range(depth - 1, -1, -1):

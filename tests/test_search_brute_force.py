@@ -137,6 +137,20 @@ def test_fixed_hop_walks(case):
         assert got == walks(edges, src, dst, 3)
 
 
+def test_only_legs_on_some_walk_are_joined(case, spark):
+    """What a path join reads at each position are the legs that walks have there, and no others."""
+    ids, edges, fg, _ = case
+    for steps in (1, 2, 4):
+        for src, dst in pairs(ids)[:2]:
+            kind = "string" if isinstance(src, str) else "bigint"
+            ends = [spark.createDataFrame([(v,)], f"id {kind}") for v in (src, dst)]
+            legs = frontier._legs_by_position(fg.legs, *ends, steps, [])
+            found = walks(edges, src, dst, steps) if src != dst else {}
+            for i, leg in enumerate(legs):
+                if src != dst:
+                    assert {(r.src, r.dst) for r in leg.collect()} == {path[i:i + 2] for path in found}
+
+
 def test_shortest_itineraries_bag(case):
     ids, edges, fg, _ = case
     for src, dst in pairs(ids):
