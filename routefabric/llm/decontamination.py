@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from routefabric.llm.repeats import RunHashes
 from routefabric.llm.suffix_repeats import window_hashes
@@ -49,9 +50,7 @@ class _WordCodes(dict):
         lower = bare.lower()
         traits = (_CAPITAL * bare[:1].isupper() | _END * word.endswith(_ENDS_SENTENCE)
                   | _IS_UNIT * (lower in UNITS) | _IS_NUMBER * bool(_NUMBER.fullmatch(bare)))
-        code = 0xCBF29CE484222325
-        for byte in lower.encode("utf-8", "surrogatepass"):
-            code = (code ^ byte) * 0x100000001B3 & 0xFFFFFFFFFFFFFFFF
+        code = xxh64_intdigest(lower.encode("utf-8", "surrogatepass"))
         self[word] = code = code & ~15 | traits
         return code
 
