@@ -5,7 +5,7 @@ and two numbers per level (rows written, targets hit), while frontiers,
 visited sets and paths stay distributed.  Each level is one equi-join of the
 frontier with the adjacency on the frontier's last vertex, followed by a
 ``left_anti`` join against the vertices already visited.  The level is
-written once (``routefabric.session.materialize_counted``), which cuts the
+written once (``routefabric.session.LevelTable``), which cuts the
 plan of level ``i`` from levels ``0..i-1`` and gathers the stop test in the
 same job.
 
