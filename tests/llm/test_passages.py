@@ -159,3 +159,45 @@ def test_benchmark_items_without_windows(spark):
     bench = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
     assert {(r.doc_id, r.item_id, r.start) for r in find_contamination(docs, bench).collect()} == {
         (1, 1, 2), (2, 2, 2), (3, 3, 2), (6, 3, 1)}
+
+
+def shared_runs(texts: dict[int, str], length: int) -> set[tuple[int, int, int, int]]:
+    """Merged runs of ``length`` words that two texts hold, with the least id that shares one."""
+    held: dict[tuple[str, ...], set[int]] = {}
+    found = {i: text.split() for i, text in texts.items()}
+    for i, run in found.items():
+        for at in range(len(run) - length + 1):
+            held.setdefault(tuple(run[at:at + length]), set()).add(i)
+    spans = []
+    for i, run in found.items():
+        mine: list[list[int]] = []
+        for at in range(len(run) - length + 1):
+            ids = held[tuple(run[at:at + length])]
+            if len(ids) < 2:
+                continue
+            if mine and at <= mine[-1][1]:
+                mine[-1][1:] = [at + length, min(mine[-1][2], *ids)]
+            else:
+                mine.append([at, at + length, min(ids)])
+        spans += [(i, *span) for span in mine]
+    return set(spans)
+
+
+@pytest.mark.parametrize("most_suffixes", [50_000, 3])
+def test_passages_equal_brute_force(spark, most_suffixes):
+    """Cuts of a few sources, repeated lines and few different words, in one way and in the other."""
+    rng = random.Random(4)
+    sources = [words(rng, 150).split() for _ in range(4)]
+    line = words(rng, 7).split()
+    texts = {}
+    for i in range(150):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            source, at = rng.choice(sources), rng.randrange(100)
+            parts += source[at:at + rng.randint(20, 80)]
+            parts += rng.choice([[], line * rng.randint(1, 12), ["a"] * rng.randint(1, 70),
+                                 words(rng, 9).split()])
+        texts[i] = " ".join(parts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = repeated_passages(docs, most_suffixes=most_suffixes).collect()
+    assert {tuple(row) for row in got} == shared_runs(texts, 50)
