@@ -1,10 +1,10 @@
 """Repeated passages by content-defined chunks.
 
-A text is cut into chunks of about eight bytes wherever a hash of the next few bytes
-is the least among its neighbours.  The cuts depend on the bytes around them alone,
-so an insertion moves only the cuts beside it, and copies of a passage are cut alike
-wherever they stand.  Runs of chunks as long as a passage must be are compared
-across all documents.
+A gear hash rolls over the text and remembers its last eight characters.  Wherever it is
+small, a chunk starts; it ends at the first such place that makes it long enough.  The
+cuts depend on the characters before them alone, so an insertion moves only the cuts
+beside it, and copies of a passage are cut alike wherever they stand.  Chunks with equal
+digests are matches, which are then extended over the partial chunks at both ends.
 """
 
 from __future__ import annotations
@@ -12,54 +12,81 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from routefabric.llm.repeats import RunHashes, minimisers, shared_windows
+from routefabric.llm.repeats import (
+    NO_SEED, RunHashes, SeededText, least_of, mixed, shared_passages)
 
-_BYTES = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
-_GRAM = 4
-_SEED_SHARE = 0.4
+_MEMORY = 8
+_CHUNK_SHARE = 0.4
 
 
-def byte_values(text: bytes) -> np.ndarray:
-    """A random but fixed 64-bit value for every byte."""
-    return _BYTES[np.frombuffer(text, np.uint8)]
+def character_values(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every code point."""
+    points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    return mixed((points + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def chunk_starts(data: np.ndarray, reach: int) -> np.ndarray:
-    """Where chunks start, none more than some ``reach`` bytes after the one before.
+def cut_places(values: np.ndarray, mean_chars: int) -> np.ndarray:
+    """Where the gear hash of the characters before is small, once in ``mean_chars`` places."""
+    gear = (values >> np.uint64(40)).astype(np.uint8)
+    step = 1
+    while step < _MEMORY:
+        rolled = gear.copy()
+        rolled[step:] += gear[:-step] << np.uint8(step)
+        gear, step = rolled, 2 * step
+    return np.flatnonzero(gear < max(1, 256 // mean_chars)) + 1
 
-    The start and the end of ``data`` are always among them; no character is cut.
-    """
-    hashes = RunHashes(_BYTES[data]).all_of(_GRAM)
-    hashes[(data[:len(hashes)] & 0xC0) == 0x80] = np.iinfo(np.uint64).max
-    cuts = minimisers(hashes, reach)
-    cuts = cuts[(data[cuts] & 0xC0) != 0x80]
-    return np.union1d(cuts, [0, len(data)])
+
+def least_in_ranges(digests: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Place of the least digest from each low up to its exclusive high; -1 in empty ranges."""
+    found = np.full(len(lows), -1)
+    sizes, places, span = highs - lows, np.arange(len(digests)), 1
+    while (sizes >= span).any():
+        at = np.flatnonzero((sizes >= span) & (sizes < 2 * span))
+        found[at] = least_of(digests, places[lows[at]], places[highs[at] - span])
+        places = least_of(digests, places[:-span], places[span:])
+        span *= 2
+    return found
 
 
 def repeated_chunks(
-    docs: DataFrame, mean_bytes: int = 8, least_chars: int = 150,
-    id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, mean_chars: int = 8, least_chars: int = 150,
+    id_col: str = "doc_id", text_col: str = "text", most_chunks: int = 50_000,
 ) -> DataFrame:
     """Passages that stand in other documents too: ``doc_id, start, end, other_doc_id``.
 
-    Each is made of runs of chunks of at least ``least_chars`` code points that another
-    document holds as a whole; touching and overlapping runs are one passage.
-    ``start`` and ``end`` are code points.  A passage loses the partial chunks at its ends, each
-    under ``2 * mean_bytes + 4`` bytes, and is found for certain if what is left has
-    ``least_chars`` and one more chunk.  ``other_doc_id`` is the smallest id that
-    shares a run of it; a pass that removes repeats keeps passages whose
-    ``other_doc_id`` is their own.  Null and empty texts and rows with a null id have
-    no passages; rows that repeat an id are one document.
+    ``start`` and ``end`` are code points, ``end`` exclusive.  They cover exactly the
+    runs of ``least_chars`` code points that two documents hold; touching and
+    overlapping runs are one passage.  ``mean_chars`` is the mean distance of cuts.
+    ``other_doc_id`` is the smallest id that shares a run of it; a pass that removes
+    repeats keeps passages whose ``other_doc_id`` is their own.  Null and empty texts
+    and rows with a null id have no passages; rows that repeat an id are one document.
+
+    At most ``most_chunks`` with one digest are compared in one task; runs around more,
+    and runs without a whole chunk, are counted across all tasks, with the same result.
     """
+    least_chunk = int(least_chars * _CHUNK_SHARE)
+
+    def chunks(text: bytes) -> SeededText:
+        values = character_values(text)
+        hashes = RunHashes(values)
+        cuts = cut_places(values, mean_chars)
+        ends = np.searchsorted(cuts, cuts + least_chunk)
+        starts, ends = cuts[ends < len(cuts)], cuts[ends[ends < len(cuts)]]
+        digests = hashes.of(starts, ends)
+        # A run knows the cuts that stand behind its first characters.  Its seed is the
+        # chunk of least digest; which chunks it holds changes only at these places.
+        firsts = np.unique(np.concatenate(([0], starts - _MEMORY + 1, ends - least_chars)))
+        firsts = firsts[(firsts >= 0) & (firsts <= len(values) - least_chars)]
+        chosen = least_in_ranges(digests, np.searchsorted(starts, firsts + _MEMORY),
+                                 np.searchsorted(ends, firsts + least_chars, "right"))
+        new = np.diff(chosen, prepend=-2) != 0
+        firsts, chosen = firsts[new], chosen[new]
+        lasts = np.append(firsts, len(values) - least_chars + 1)[1:] - 1
+        at, sizes, keys = firsts.copy(), np.zeros_like(firsts), np.full(len(firsts), NO_SEED)
+        whole = chosen >= 0
+        at[whole], sizes[whole] = starts[chosen[whole]], (ends - starts)[chosen[whole]]
+        keys[whole] = digests[chosen[whole]].view(np.int64)
+        codes = np.maximum(values >> np.uint64(32), 1).astype(np.uint32)
+        return SeededText(codes, hashes, firsts, lasts, at, sizes, keys)
 
-    def runs(text: bytes) -> tuple[np.ndarray, ...]:
-        data = np.frombuffer(text, np.uint8)
-        cuts = chunk_starts(data, 2 * mean_bytes)
-        points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[cuts]
-        ends = np.searchsorted(points, points + least_chars)
-        starts = np.flatnonzero(ends < len(cuts))
-        ends = ends[starts]
-        return cuts[starts], cuts[ends], points[starts], points[ends]
-
-    return shared_windows(docs, byte_values, runs, int(least_chars * _SEED_SHARE), least_chars,
-                          id_col, text_col)
+    return shared_passages(docs, chunks, least_chars, np.uint32, id_col, text_col, most_chunks)

@@ -1,34 +1,20 @@
 """Repeated passages by sparse suffix arrays.
 
 A suffix is the rest of a text from some word on.  Only suffixes that start at a
-minimiser are kept: a short run of words, the seed, whose hash is the least of all
-seeds in some run of words as long as a passage must be.  The choice depends on that
-run alone, so documents that share the run keep the same suffix of it.
-
-Suffixes are dealt out by seed and sorted by the words that follow.  Comparing sorted
-neighbours tells how far each match reaches to the right; neighbours that agree far
-enough are then compared in the words before the seed, one more at a time.  A suffix is
-so matched with every other one, not only with the nearest, and a part that more
-documents hold cuts no longer match short.
+minimiser are kept: a few words whose hash is the least in some run of words as long as
+a passage must be.  They are sorted by the words that follow, compared with their
+neighbours, and the matches extended to the left and right.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from routefabric.llm.repeats import RunHashes, merge_spans, mixed, shared_keys
-from routefabric.llm.text_rows import KeyFilter, rows_of_texts
-from routefabric.session import materialize
+from routefabric.llm.repeats import RunHashes, SeededText, least_places, mixed, shared_passages
 
 _BASE = 0x9E3779B97F4A7C15
 _SEED_SHARE = 0.4
-_ROWS_AT_ONCE = 50_000
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -55,17 +41,6 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
-def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the least of every ``width`` neighbours stands, the first of equal ones."""
-    places, done = np.arange(len(hashes)), 1
-    while done < width:
-        step = min(done, width - done)
-        left, right = places[:-step], places[step:]
-        places = np.where(hashes[right] < hashes[left], right, left)
-        done += step
-    return places
-
-
 def repeated_passages(
     docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
     most_suffixes: int = 50_000,
@@ -79,165 +54,20 @@ def repeated_passages(
     and empty texts and rows with a null id have no passages; rows that repeat an id
     are one document.
 
-    Suffixes with one seed are compared in one task.  Where more than ``most_suffixes``
-    have the same seed, their runs are counted by hash across all tasks instead, with
-    the same result.
+    At most ``most_suffixes`` that start alike are compared in one task; the runs of
+    more are counted across all tasks, with the same result.
     """
     seed = max(1, int(least_words * _SEED_SHARE))
-    extra = least_words - seed
-
-    def suffixes(values: np.ndarray) -> tuple[RunHashes, np.ndarray, np.ndarray]:
-        """Hashes of runs, the seed's hash at every word, and the seed's place for every run."""
-        runs = RunHashes(values)
-        if len(values) < least_words:
-            return runs, np.empty(0, np.uint64), np.empty(0, np.int64)
-        hashes = runs.all_of(seed)
-        return runs, hashes, least_places(hashes, extra + 1)
-
-    def seeds(text: bytes) -> tuple[np.ndarray, ...]:
-        _, hashes, places = suffixes(word_hashes(text))
-        keys, counts = np.unique(hashes[np.unique(places)].view(np.int64), return_counts=True)
-        return keys, counts
 
-    held = materialize(
-        rows_of_texts(docs, seeds, "key bigint, suffixes bigint", id_col, text_col)
-        .groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                            F.sum("suffixes").alias("suffixes"))
-        .filter("first < last").select("key", "suffixes"))
-    known = KeyFilter.of(held)
-    crowded = KeyFilter.of(held.filter(F.col("suffixes") > most_suffixes), 20)
-
-    def contexts(text: bytes) -> tuple[np.ndarray, ...]:
-        """Each suffix with the words around its seed that its runs reach."""
+    def suffixes(text: bytes) -> SeededText:
         values = word_hashes(text)
-        _, hashes, places = suffixes(values)
+        runs = RunHashes(values)
+        hashes = runs.all_of(seed) if len(values) >= least_words else np.empty(0, np.uint64)
+        places = least_places(hashes, least_words - seed + 1)
         firsts = np.flatnonzero(np.diff(places, prepend=-1))
-        lasts = np.append(firsts[1:], len(places)) - 1 if len(places) else firsts
-        at = places[firsts]
-        keys = hashes[at].view(np.int64)
-        keep = known.passes(keys) & ~crowded.passes(keys)
-        firsts, lasts, at = firsts[keep], lasts[keep], at[keep]
-        codes = np.maximum(values >> np.uint64(32), 1).astype(np.uint32)
-        forward, backward, count = codes.tobytes(), codes[::-1].tobytes(), len(codes)
-        before, after = np.empty(len(at), object), np.empty(len(at), object)
-        before[:] = [backward[4 * a:4 * b] for a, b in
-                     zip((count - at).tolist(), (count - firsts).tolist())]
-        after[:] = [forward[4 * a:4 * b] for a, b in
-                    zip((at + seed).tolist(), (lasts + least_words).tolist())]
-        return keys[keep], at.astype(np.int32), before, after
-
-    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _whole_seeds(batches):
-            rows, depths, others = matching_runs(
-                part["key"].to_numpy(), _ranks(part["doc_id"]),
-                _padded(part["before"], extra), _padded(part["after"], extra),
-                _lengths(part["before"]), extra - _lengths(part["after"]))
-            if not len(rows):
-                continue
-            # Runs that follow one another are one match.
-            starts = part["at"].to_numpy()[rows] - depths
-            order = np.lexsort((starts, rows))
-            rows, starts, others = rows[order], starts[order], others[order]
-            new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(starts, prepend=-9) != 1))
-            ends = starts[np.append(new[1:], len(starts)) - 1] + least_words
-            ids = pc.unique(part["doc_id"]).sort()
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(rows[new])), pa.array(starts[new].astype(np.int32)),
-                 pa.array(ends.astype(np.int32)), ids.take(pa.array(np.minimum.reduceat(others, new)))],
-                names=["doc_id", "start", "end", "other_doc_id"])
-
-    kept = rows_of_texts(docs, contexts, "key bigint, at int, before binary, after binary",
-                         id_col, text_col)
-    id_type = kept.schema["doc_id"].dataType.simpleString()
-    spans = (kept.repartition("key").sortWithinPartitions("key", "after").mapInArrow(
-        matches, f"doc_id {id_type}, start int, end int, other_doc_id {id_type}"))
-    if crowded.bits.any():
-        def crowded_runs(text: bytes) -> tuple[np.ndarray, ...]:
-            runs, hashes, places = suffixes(word_hashes(text))
-            starts = np.flatnonzero(crowded.passes(hashes[places].view(np.int64)))
-            return runs.of(starts, starts + least_words).view(np.int64), starts.astype(np.int32)
-
-        found = materialize(rows_of_texts(docs, crowded_runs, "key bigint, start int", id_col, text_col))
-        spans = spans.unionByName(found.join(shared_keys(found), "key").select(
-            "doc_id", "start", (F.col("start") + least_words).alias("end"),
-            F.col("first_doc_id").alias("other_doc_id")))
-    return merge_spans(spans)
-
-
-def matching_runs(
-    keys: np.ndarray, docs: np.ndarray, before: np.ndarray, after: np.ndarray,
-    most_before: np.ndarray, least_before: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs that suffixes of two documents share: row, words before the seed, least document.
-
-    Rows are sorted by ``keys`` and then by the words ``after`` the seed.  A run has as
-    many words around its seed as ``after`` has columns; row ``i`` has those with
-    ``least_before[i]`` to ``most_before[i]`` words before it, nearest first in ``before``.
-    """
-    extra = after.shape[1]
-    same = np.empty(len(keys), np.int64)
-    same[:1] = -1
-    differs = after[1:] != after[:-1]
-    same[1:] = np.where(differs.any(1), differs.argmax(1), extra)
-    same[1:][keys[1:] != keys[:-1]] = -1
-    left = np.zeros(len(keys), np.uint64)
-    found = []
-    for depth in range(extra + 1):
-        if depth:
-            left = left * np.uint64(_BASE) + before[:, depth - 1]
-        rows = np.flatnonzero((least_before <= depth) & (depth <= most_before))
-        if not len(rows):
-            continue
-        # Neighbours that share all words the run has after its seed.
-        block = np.cumsum(same < extra - depth)[rows].astype(np.uint64)
-        group = mixed(left[rows] + mixed(block * np.uint64(_BASE)))
-        order = np.argsort(group)
-        rows, group = rows[order], group[order]
-        new = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        least, most = np.minimum.reduceat(docs[rows], new), np.maximum.reduceat(docs[rows], new)
-        sizes = np.diff(np.append(new, len(rows)))
-        shared = np.repeat(least < most, sizes)
-        found.append((rows[shared], np.full(int(shared.sum()), depth), np.repeat(least, sizes)[shared]))
-    if not found:
-        return (np.empty(0, np.int64),) * 3
-    return tuple(np.concatenate(column) for column in zip(*found))
-
-
-def _whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
-    """Sorted rows, many at a time, never parting rows of one ``key``."""
-    waiting: list[pa.RecordBatch] = []
-    rows = 0
-
-    def joined(parts: list[pa.RecordBatch]) -> dict[str, pa.Array]:
-        return {name: pa.concat_arrays([part.column(name) for part in parts])
-                for name in parts[0].schema.names}
-
-    for batch in batches:
-        keys = batch.column("key").to_numpy()
-        if rows >= _ROWS_AT_ONCE and len(keys):
-            cut = int(np.searchsorted(keys, waiting[-1].column("key")[-1].as_py(), "right"))
-            if cut < len(keys):
-                yield joined([*waiting, batch.slice(0, cut)])
-                waiting, rows, batch = [], 0, batch.slice(cut)
-        if batch.num_rows:
-            waiting.append(batch)
-            rows += batch.num_rows
-    if waiting:
-        yield joined(waiting)
-
-
-def _ranks(ids: pa.Array) -> np.ndarray:
-    """Each id's place among the distinct ones in order."""
-    return pc.index_in(ids, value_set=pc.unique(ids).sort()).to_numpy()
-
-
-def _lengths(words: pa.Array) -> np.ndarray:
-    return pc.binary_length(words).to_numpy() // 4
-
+        return SeededText(
+            np.maximum(values >> np.uint64(32), 1).astype(np.uint32), runs,
+            firsts, np.append(firsts, len(places))[1:] - 1, places[firsts],
+            np.full(len(firsts), seed), hashes[places[firsts]].view(np.int64))
 
-def _padded(words: pa.Array, width: int) -> np.ndarray:
-    """Rows of 32-bit words, filled up with zeros to ``width``."""
-    sizes = _lengths(words)
-    table = np.zeros((len(sizes), width), np.uint32)
-    table[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(words.to_pylist()), np.uint32)
-    return table
+    return shared_passages(docs, suffixes, least_words, np.uint32, id_col, text_col, most_suffixes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Sequence
 
 import pytest
 import xxhash
@@ -83,8 +84,8 @@ def test_shared_passages(docs, texts):
     assert (passage.start, passage.end, passage.other_doc_id) == (35, 95, 90)
     chunks = repeated_chunks(docs).collect()
     assert {r.doc_id for r in chunks} == holders(texts, 50)
-    piece = next(r for r in chunks if r.doc_id == 95)
-    assert texts[95][piece.start:piece.end] in texts[90]
+    whole = {i: text or "" for i, text in texts.items()}
+    assert {tuple(row) for row in chunks} == shared_runs(whole, 150)
 
 
 def test_passages_whose_middle_is_more_common(spark):
@@ -161,10 +162,9 @@ def test_benchmark_items_without_windows(spark):
         (1, 1, 2), (2, 2, 2), (3, 3, 2), (6, 3, 1)}
 
 
-def shared_runs(texts: dict[int, str], length: int) -> set[tuple[int, int, int, int]]:
-    """Merged runs of ``length`` words that two texts hold, with the least id that shares one."""
+def shared_runs(found: dict[int, Sequence[str]], length: int) -> set[tuple[int, int, int, int]]:
+    """Merged runs of ``length`` parts that two texts hold, with the least id that shares one."""
     held: dict[tuple[str, ...], set[int]] = {}
-    found = {i: text.split() for i, text in texts.items()}
     for i, run in found.items():
         for at in range(len(run) - length + 1):
             held.setdefault(tuple(run[at:at + length]), set()).add(i)
@@ -200,4 +200,23 @@ def test_passages_equal_brute_force(spark, most_suffixes):
         texts[i] = " ".join(parts)
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     got = repeated_passages(docs, most_suffixes=most_suffixes).collect()
-    assert {tuple(row) for row in got} == shared_runs(texts, 50)
+    assert {tuple(row) for row in got} == shared_runs({i: text.split() for i, text in texts.items()}, 50)
+
+
+@pytest.mark.parametrize("most_chunks", [50_000, 3])
+def test_chunks_equal_brute_force(spark, most_chunks):
+    """Cuts of a few sources with accents, repeated lines and runs of one letter."""
+    rng = random.Random(5)
+    sources = [words(rng, 150).replace("a", "é").replace("b", "日") for _ in range(4)]
+    line = words(rng, 5)
+    texts = {}
+    for i in range(100):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            source, at = rng.choice(sources), rng.randrange(400)
+            parts.append(source[at:at + rng.randint(50, 300)])
+            parts.append(rng.choice(["", line * rng.randint(1, 9), "a" * rng.randint(1, 250)]))
+        texts[i] = "".join(parts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = repeated_chunks(docs, most_chunks=most_chunks).collect()
+    assert {tuple(row) for row in got} == shared_runs(texts, 150)
