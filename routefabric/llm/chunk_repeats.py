@@ -19,9 +19,12 @@ _MEMORY = 8
 _CHUNK_SHARE = 0.4
 
 
-def character_values(text: bytes) -> np.ndarray:
+def code_points(text: bytes) -> np.ndarray:
+    return np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+
+
+def character_values(points: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every code point."""
-    points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     return mixed((points + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -67,7 +70,8 @@ def repeated_chunks(
     least_chunk = int(least_chars * _CHUNK_SHARE)
 
     def chunks(text: bytes) -> SeededText:
-        values = character_values(text)
+        points = code_points(text)
+        values = character_values(points)
         hashes = RunHashes(values)
         cuts = cut_places(values, mean_chars)
         ends = np.searchsorted(cuts, cuts + least_chunk)
@@ -86,7 +90,8 @@ def repeated_chunks(
         whole = chosen >= 0
         at[whole], sizes[whole] = starts[chosen[whole]], (ends - starts)[chosen[whole]]
         keys[whole] = digests[chosen[whole]].view(np.int64)
-        codes = np.maximum(values >> np.uint64(32), 1).astype(np.uint32)
+        # Two bytes tell all characters apart but those 65,535 code points from each other.
+        codes = (points % 65535 + 1).astype(np.uint16)
         return SeededText(codes, hashes, firsts, lasts, at, sizes, keys)
 
-    return shared_passages(docs, chunks, least_chars, np.uint32, id_col, text_col, most_chunks)
+    return shared_passages(docs, chunks, least_chars, np.uint16, id_col, text_col, most_chunks)
