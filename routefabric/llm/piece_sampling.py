@@ -18,6 +18,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count as numbering
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _BATCH_CHARS = 1_000_000
+_KNOWN_CHARS = 2_000_000
 _CLASSES = 256
 _NONE = -1
 
@@ -117,9 +120,9 @@ class _Lattice:
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
         self.codes = codes
-        self.last = np.cumsum(sizes) - 1
-        self.first = self.last - sizes + 1
-        left = np.repeat(self.last, sizes) - np.arange(len(codes))
+        last = np.cumsum(sizes) - 1
+        self.first = last - sizes + 1
+        left = np.repeat(last, sizes) - np.arange(len(codes))
         inside = np.flatnonzero(left)
         piece = vocabulary.single[codes[inside]]
         # A literal space mark in a word is spelled in bytes, to tell it from a space.
@@ -159,6 +162,17 @@ class _Lattice:
         self.q = np.exp(self.log_q)
         self.closes = left[self.end] == 0
 
+    def append(self, more: _Lattice) -> None:
+        """Put the words of ``more`` behind those of this lattice."""
+        nodes, arcs = len(self.codes), len(self.start)
+        for name, shift in (("codes", 0), ("first", nodes), ("count", 0), ("begin", arcs),
+                            ("start", nodes), ("end", nodes), ("piece", 0), ("log_q", 0),
+                            ("q", 0), ("closes", 0)):
+            added = getattr(more, name)
+            if shift:
+                added += added.dtype.type(shift)
+            setattr(self, name, np.concatenate((getattr(self, name), added)))
+
     def arcs(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All arcs that leave ``nodes``, where each node's begin, and their numbers."""
         count = self.count[nodes]
@@ -183,6 +197,33 @@ class _Lattice:
             self.log_q[arcs] = value - np.repeat(total, count)
 
 
+class KnownWords:
+    """The distinct words of the texts so far, numbered, and their lattice.
+
+    Texts that follow build only the lattice of words that are new.  Past
+    ``_KNOWN_CHARS`` characters it starts afresh, which changes no result.
+    """
+
+    def __init__(self, vocabulary: PieceVocabulary) -> None:
+        self.vocabulary = vocabulary
+        self._numbers: defaultdict[str, int] = defaultdict(numbering().__next__)
+        self._lattice: _Lattice | None = None
+
+    def read(self, texts: list[str]) -> tuple[list[np.ndarray], _Lattice | None]:
+        """The words of each text by number, and the lattice that holds them all."""
+        if self._lattice and len(self._lattice.codes) > _KNOWN_CHARS:
+            self.__init__(self.vocabulary)
+        known = len(self._numbers)
+        words = [np.array([*map(self._numbers.__getitem__, text.split(" "))] if text else [], np.int64)
+                 for text in texts]
+        new = list(islice(self._numbers, known, None))
+        if new and self._lattice:
+            self._lattice.append(_Lattice(new, self.vocabulary))
+        elif new:
+            self._lattice = _Lattice(new, self.vocabulary)
+        return words, self._lattice
+
+
 def _uniform(keys: np.ndarray) -> np.ndarray:
     """Numbers strictly between 0 and 1 that depend on 64-bit keys alone."""
     x = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -239,45 +280,6 @@ class _Search:
     def key(self, what: int) -> np.uint64:
         return np.uint64((self.seed * 0xD1342543DE82EF95 + what) & 0xFFFFFFFFFFFFFFFF)
 
-    def add(self, lattice: _Lattice, path: np.ndarray, new_from: int, keep: int) -> None:
-        """Take ``path`` as a sample, and its ``keep`` best branches from a step on.
-
-        Given that the path holds the highest value, those of the branches beside it
-        are Gumbel draws cut off at that value.  Noise has an upper bound, so steps
-        that are too improbable to matter are left out exactly.
-        """
-        ends = np.cumsum(lattice.log_q[path])
-        before = np.concatenate(([0.0], ends[:-1]))
-        likely = before[new_from:][:1].sum() - _MOST_NOISE - 3
-        stop = new_from + int(np.searchsorted(-before[new_from:], -likely))
-        found = self._branches(lattice, path, before, new_from, stop, keep)
-        if stop < len(path):
-            least = found[-1][0] - _MOST_NOISE if len(found) == keep else -np.inf
-            more = int(np.searchsorted(-before, -least, side="right"))
-            if more > stop:
-                found += self._branches(lattice, path, before, stop, more, keep)
-                found = sorted(found, reverse=True)[:keep]
-        self.waiting += found
-        self.paths.append(path)
-        self.log_p.append(float(ends[-1]))
-
-    def _branches(self, lattice: _Lattice, path: np.ndarray, before: np.ndarray,
-                  start: int, stop: int, keep: int) -> list[tuple[float, int, int, int]]:
-        if stop <= start:
-            return []
-        arcs, heads, count = lattice.arcs(lattice.start[path[start:stop]])
-        step = np.repeat(np.arange(start, stop), count)
-        size = lattice.end[arcs] - lattice.start[arcs]
-        side = arcs != path[step]
-        arcs, step, size = arcs[side], step[side], size[side]
-        keys = self.key(2 * len(self.paths) + 1) + (
-            (step << 20) + size).astype(np.uint64) * _STRIDE
-        log_q = before[step] + lattice.log_q[arcs]
-        value = log_q - np.log(np.exp(log_q - self.top) - np.log(_uniform(keys)))
-        best = np.argsort(-value, kind="stable")[:keep]
-        return [(v, len(self.paths), s, a) for v, s, a in zip(
-            value[best].tolist(), step[best].tolist(), arcs[best].tolist())]
-
     def results(self) -> Iterator[tuple[np.ndarray, float, float]]:
         """Each path, its log-probability and the log of its inclusion probability."""
         threshold = max(self.waiting)[0] if self.waiting else -np.inf
@@ -287,6 +289,79 @@ class _Search:
             yield path, log_p, float(included)
 
 
+class _Stretch(NamedTuple):
+    """Steps ``start`` to ``stop`` of a path; ``before`` is the log-probability up to each step."""
+
+    search: _Search
+    path: np.ndarray
+    before: np.ndarray
+    start: int
+    stop: int
+
+
+def _take(lattice: _Lattice, found: list[tuple[_Search, np.ndarray, int]], keep: int) -> None:
+    """Give each search its path as a sample, and the ``keep`` best branches from a step on.
+
+    Given that the path holds the highest value, those of the branches beside it
+    are Gumbel draws cut off at that value.  Noise has an upper bound, so steps
+    that are too improbable to matter are left out exactly.
+    """
+    likely, log_p = [], []
+    for search, path, start in found:
+        ends = np.cumsum(lattice.log_q[path])
+        before = np.concatenate(([0.0], ends[:-1]))
+        least = before[start:][:1].sum() - _MOST_NOISE - 3
+        stop = start + int(np.searchsorted(-before[start:], -least))
+        likely.append(_Stretch(search, path, before, start, stop))
+        log_p.append(float(ends[-1]))
+    best = _branches(lattice, likely, keep)
+    further = []
+    for stretch, branches in zip(likely, best):
+        least = branches[-1][0] - _MOST_NOISE if len(branches) == keep else -np.inf
+        stop = int(np.searchsorted(-stretch.before, -least, side="right"))
+        further.append(stretch._replace(start=stretch.stop, stop=max(stop, stretch.stop)))
+    for stretch, branches, more, p in zip(likely, best, _branches(lattice, further, keep), log_p):
+        search = stretch.search
+        search.waiting += sorted(branches + more, reverse=True)[:keep] if more else branches
+        search.paths.append(stretch.path)
+        search.log_p.append(p)
+
+
+def _branches(lattice: _Lattice, stretches: list[_Stretch], keep: int,
+              ) -> list[list[tuple[float, int, int, int]]]:
+    """The best branches beside each stretch: value, number of the path, step and arc."""
+    found: list[list[tuple[float, int, int, int]]] = [[] for _ in stretches]
+    used = [i for i, stretch in enumerate(stretches) if stretch.stop > stretch.start]
+    if not used:
+        return found
+    parts = [stretches[i] for i in used]
+    sizes = np.array([part.stop - part.start for part in parts])
+    path = np.concatenate([part.path[part.start:part.stop] for part in parts])
+    before = np.concatenate([part.before[part.start:part.stop] for part in parts])
+    step = np.concatenate([np.arange(part.start, part.stop) for part in parts])
+    keys = np.repeat([part.search.key(2 * len(part.search.paths) + 1) for part in parts], sizes)
+    top = np.repeat([part.search.top for part in parts], sizes)
+    arcs, heads, count = lattice.arcs(lattice.start[path])
+    length = lattice.end[arcs] - lattice.start[arcs]
+    keys = np.repeat(keys + (step << 20).astype(np.uint64) * _STRIDE, count) + (
+        length.astype(np.uint64) * _STRIDE)
+    log_q = np.repeat(before, count) + lattice.log_q[arcs]
+    value = log_q - np.log(np.exp(log_q - np.repeat(top, count)) - np.log(_uniform(keys)))
+    value[arcs == np.repeat(path, count)] = -np.inf
+    first = heads[np.cumsum(sizes) - sizes]
+    widths = np.diff(np.append(first, len(arcs)))
+    for _ in range(keep):
+        most = np.maximum.reduceat(value, first)
+        equal = np.flatnonzero(value == np.repeat(most, widths))
+        at = equal[np.searchsorted(equal, first)]
+        steps = step[np.searchsorted(heads, at, side="right") - 1]
+        for i, part, v, s, arc in zip(used, parts, most.tolist(), steps.tolist(), arcs[at].tolist()):
+            if v > -np.inf:
+                found[i].append((v, len(part.search.paths), s, arc))
+        value[at] = -np.inf
+    return found
+
+
 def _search_all(lattice: _Lattice, searches: list[_Search], samples: int) -> None:
     """Give every search its samples, one after the other, all texts side by side."""
     for number in range(samples):
@@ -316,9 +391,9 @@ def _search_all(lattice: _Lattice, searches: list[_Search], samples: int) -> Non
             return
         arcs, count = _walk(lattice, np.concatenate(nodes), np.concatenate(keys))
         bounds = np.concatenate(([0], np.cumsum(count)))[np.cumsum([0, *map(len, nodes)])]
-        for search, head, low, high in zip(going, heads, bounds[:-1], bounds[1:]):
-            path = np.concatenate((head, arcs[low:high]))
-            search.add(lattice, path, len(head), samples)
+        _take(lattice, [(search, np.concatenate((head, arcs[low:high])), len(head))
+                        for search, head, low, high in zip(going, heads, bounds[:-1], bounds[1:])],
+              samples)
 
 
 def _ids(lattice: _Lattice, arcs: np.ndarray, vocabulary: PieceVocabulary) -> np.ndarray:
@@ -337,21 +412,18 @@ def _ids(lattice: _Lattice, arcs: np.ndarray, vocabulary: PieceVocabulary) -> np
 
 
 def sample_texts(texts: list[str], seeds: list[int], samples: int,
-                 vocabulary: PieceVocabulary) -> list[list[tuple[np.ndarray, float, float]]]:
+                 known: KnownWords) -> list[list[tuple[np.ndarray, float, float]]]:
     """Up to ``samples`` distinct ``(ids, log_p, log_inclusion)`` for every text.
 
     An empty text has one segmentation, without pieces.
     """
-    numbers: defaultdict[str, int] = defaultdict(numbering().__next__)
-    searches = [_Search(
-        np.fromiter(map(numbers.__getitem__, text.split(" ")), np.int64),
-        seed, [], [], []) if text else None for text, seed in zip(texts, seeds)]
-    if not numbers:
-        return [[(np.empty(0, np.int32), 0.0, 0.0)] for _ in texts]
-    lattice = _Lattice(list(numbers), vocabulary)
-    _search_all(lattice, [search for search in searches if search], samples)
+    words, lattice = known.read(texts)
+    searches = [_Search(numbers, seed, [], [], []) if len(numbers) else None
+                for numbers, seed in zip(words, seeds)]
+    if lattice:
+        _search_all(lattice, [search for search in searches if search], samples)
     return [[(np.empty(0, np.int32), 0.0, 0.0)] if search is None else
-            [(_ids(lattice, path, vocabulary), log_p, included)
+            [(_ids(lattice, path, known.vocabulary), log_p, included)
              for path, log_p, included in search.results()] for search in searches]
 
 
@@ -373,13 +445,14 @@ def sample_pieces(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownWords(shared.value)
         for batch in batches:
             texts, start, size = [], 0, 0
             for i, text in enumerate(batch.column(2)):
                 texts.append(text.as_py())
                 size += len(texts[-1])
                 if size >= _BATCH_CHARS or i == batch.num_rows - 1:
-                    yield _sampled(batch.slice(start, len(texts)), texts, samples, shared.value)
+                    yield _sampled(batch.slice(start, len(texts)), texts, samples, known)
                     texts, start, size = [], i + 1, 0
                     pa.default_memory_pool().release_unused()
 
@@ -391,8 +464,8 @@ def sample_pieces(
 
 
 def _sampled(batch: pa.RecordBatch, texts: list[str], samples: int,
-             vocabulary: PieceVocabulary) -> pa.RecordBatch:
-    found = sample_texts(texts, batch.column(1).to_pylist(), samples, vocabulary)
+             known: KnownWords) -> pa.RecordBatch:
+    found = sample_texts(texts, batch.column(1).to_pylist(), samples, known)
     owners = np.repeat(np.arange(len(found)), [len(rows) for rows in found])
     ids, log_p, included = zip(*(row for rows in found for row in rows))
     bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
@@ -402,7 +475,7 @@ def _sampled(batch: pa.RecordBatch, texts: list[str], samples: int,
         pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids))),
         pa.array(log_p, pa.float64()), pa.array(included, pa.float64()),
         pa.array([spelled == texts[i].encode()
-                  for i, spelled in zip(owners, vocabulary.spell(ids))]),
+                  for i, spelled in zip(owners, known.vocabulary.spell(ids))]),
     ], names=["doc_id", "sample", "ids", "log_p", "log_inclusion", "exact"])
 
 
