@@ -79,7 +79,7 @@ def repeated_chunks(
         digests = hashes.of(starts, ends)
         # A run knows the cuts that stand behind its first characters.  Its seed is the
         # chunk of least digest; which chunks it holds changes only at these places.
-        firsts = np.unique(np.concatenate(([0], starts - _MEMORY + 1, ends - least_chars)))
+        firsts = np.sort(np.concatenate(([0], starts - _MEMORY + 1, ends - least_chars)))
         firsts = firsts[(firsts >= 0) & (firsts <= len(values) - least_chars)]
         chosen = least_in_ranges(digests, np.searchsorted(starts, firsts + _MEMORY),
                                  np.searchsorted(ends, firsts + least_chars, "right"))

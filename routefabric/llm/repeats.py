@@ -35,14 +35,32 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+class _Powers:
+    """Powers of a number modulo 2^64, as many as the longest text so far needed."""
+
+    def __init__(self, base: int) -> None:
+        self._base = base
+        self._known = np.ones(1, np.uint64)
+
+    def first(self, count: int) -> np.ndarray:
+        if count > len(self._known):
+            powers = np.full(max(count, 2 * len(self._known)), self._base, np.uint64)
+            powers[0] = 1
+            self._known = np.cumprod(powers, out=powers)
+        return self._known[:count]
+
+
+_POWERS, _INVERSE_POWERS = _Powers(_BASE), _Powers(_INVERSE)
+
+
 class RunHashes:
     """Hashes of any runs of a sequence of 64-bit values, each in constant time."""
 
     def __init__(self, values: np.ndarray) -> None:
         count = len(values)
         self._sums = np.zeros(count + 1, np.uint64)
-        np.cumsum(values * _powers(_BASE, count), out=self._sums[1:])
-        self._back = _powers(_INVERSE, count + 1)
+        np.cumsum(values * _POWERS.first(count), out=self._sums[1:])
+        self._back = _INVERSE_POWERS.first(count + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the values from each start up to its exclusive end."""
@@ -54,12 +72,6 @@ class RunHashes:
         return mixed((self._sums[width:] - self._sums[:count]) * self._back[:count])
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers, out=powers)
-
-
 def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     """Where the least of every ``width`` neighbours stands, the first of equal ones."""
     places, done = np.arange(len(hashes)), 1
