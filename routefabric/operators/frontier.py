@@ -215,6 +215,54 @@ def reach(
     return expand_levels(adj, seeds, keys, max_hops).union()
 
 
+def number_sources(sources: DataFrame) -> DataFrame:
+    """``(source, block, bit)`` for every id: 64 sources share a block, each with its own bit."""
+    row = F.col("_row")
+    numbered = materialize(sources.select(F.col("id").alias("source")).distinct()
+                           .withColumn("_row", F.monotonically_increasing_id()))
+    return numbered.select("source", F.shiftright(row, 6).alias("block"),
+                           (row % 64).cast("int").alias("bit"))
+
+
+def list_sources(found: DataFrame) -> DataFrame:
+    """``found`` with one row for each ``bit`` set in its ``sources``."""
+    bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("sources", i) == 1)
+    return found.withColumn("bit", F.explode(bits)).drop("sources")
+
+
+def spread_sources(
+    edges: SaltedEdges, numbered: DataFrame, max_hops: int | None = None,
+    all_hits: int | None = None,
+) -> DataFrame:
+    """``(id, block, sources, hops, hit)``: which sources first reach ``id`` after ``hops`` legs.
+
+    The searches of 64 sources share a row: ``sources`` holds a bit for each, and bits
+    that meet at a vertex are joined before they are moved.  ``edges`` are
+    ``(last, next, hit)``, whose busiest vertices are split.  The search ends after
+    ``max_hops`` levels, when no source reaches a new vertex, or once ``all_hits``
+    pairs of a source and a marked vertex are known.
+    """
+    metrics = {"hits": F.sum(F.when(F.col("hit"), F.bit_count("sources")).otherwise(0))}
+    known = LevelTable(numbered.sparkSession)
+    seen = known.add(
+        numbered.select(F.col("source").alias("id"), "block", F.expr("shiftleft(1L, bit)").alias("sources"),
+                        F.lit(0).alias("hops"), F.lit(True).alias("hit")), **metrics)
+    hits, hops = seen["hits"] or 0, 0
+    while seen["rows"] and hops != max_hops and (all_hits is None or hits < all_hits):
+        hops += 1
+        before = known.read().groupBy("id", "block").agg(F.bit_or("sources").alias("_before"))
+        at = known.frames[-1].select(F.col("id").alias("last"), "block", "sources")
+        reached = extend(at, edges).groupBy(F.col("next").alias("id"), "block").agg(
+            F.bit_or("sources").alias("sources"), F.max("hit").alias("hit"))
+        new = F.col("sources").bitwiseAND(F.bitwise_not(F.coalesce("_before", F.lit(0).cast("bigint"))))
+        seen = known.add(
+            reached.join(before, ["id", "block"], "left")
+            .select("id", "block", new.alias("sources"), F.lit(hops).alias("hops"), "hit")
+            .filter("sources <> 0"), **metrics)
+        hits += seen["hits"] or 0
+    return known.read()
+
+
 def lexicographic_shortest_paths(
     adj: DataFrame,
     seeds: DataFrame,

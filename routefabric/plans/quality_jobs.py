@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routefabric.operators import quality
 from routefabric.operators import updates as updates_module
+from routefabric.operators.countries import standard_spellings, with_standard_countries
 from routefabric.plans.common import run_dir, write_table
+from routefabric.session import materialize
 from routefabric.sources import SCHEMAS, load_table, table_path
 from routefabric.sources.versions import read_version, write_version
 
@@ -222,3 +224,26 @@ SELECT airport_id, count(*) AS changes,
        max(changed_at) AS last_changed_at
 FROM u GROUP BY airport_id
 """
+
+
+def standardize_countries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each country one spelling in the airport and airline lists; return the airport registry."""
+    names = ("airport_registry", "route_airports", "airline_registry")
+    tables = {name: load_table(spark, folder, name) for name in names}
+    spellings = materialize(standard_spellings(list(tables.values())))
+    out = run_dir(spark, "standardize_countries")
+    mended = {name: write_table(with_standard_countries(table, spellings), f"{out}/{name}")
+              for name, table in tables.items()}
+    return mended["airport_registry"]
+
+
+STANDARDIZE_COUNTRIES_SQL = """
+WITH named AS (SELECT country FROM airport_registry UNION ALL SELECT country FROM route_airports
+               UNION ALL SELECT country FROM airline_registry),
+used AS (SELECT trim(country, ' ') AS spelling, count(*) AS n FROM named
+         WHERE country IS NOT NULL GROUP BY 1),
+standard AS (SELECT lower(spelling) AS key, first(spelling ORDER BY n DESC, spelling) AS spelling
+             FROM used GROUP BY 1)
+SELECT r.* REPLACE (s.spelling AS country)
+FROM airport_registry r LEFT JOIN standard s ON s.key = lower(trim(r.country, ' '))
+"""

@@ -11,6 +11,7 @@ from routefabric.operators import frontier
 from routefabric.operators.betweenness import hub_betweenness
 from routefabric.operators.graph import connections
 from routefabric.operators.mutual_reach import mutual_reach_groups
+from routefabric.operators.paths import hub_distances, hub_reach_counts
 
 
 def distances(edges, start):
@@ -84,3 +85,22 @@ def test_no_paths_between_hubs(spark):
     for hubs in ([], ["A"], ["A", "B"], ["C", "A"][:1]):
         frame = spark.createDataFrame([(h,) for h in hubs], "id string")
         assert hub_betweenness(conns, frame).collect() == []
+
+
+@pytest.mark.parametrize("seed,vertices,hubs,legs,hot_degree", [(6, 24, 6, 60, 256), (7, 90, 80, 260, 3)])
+def test_distances_between_hubs(spark, monkeypatch, seed, vertices, hubs, legs, hot_degree):
+    """The second case splits busy vertices and has more hubs than one row has bits."""
+    monkeypatch.setattr(frontier, "HOT_DEGREE", hot_degree)
+    ids, edges, conns = random_graph(spark, seed, vertices, legs)
+    chosen = [*ids[:hubs], "nowhere"]
+    frame = spark.createDataFrame([(h,) for h in chosen + chosen[:2]], "id string")
+    reach = {h: distances(edges, h) for h in chosen}
+    served = {v for edge in edges for v in edge}
+    expected = {(a, b, hops) for a in chosen if a in served for b, hops in reach[a].items()
+                if b in chosen and a != b}
+    got = [tuple(r) for r in hub_distances(conns, frame).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+    within = {(h, *[sum(0 < hops <= most for hops in reach[h].values()) for most in (2, 3)])
+              for h in chosen}
+    counts = [tuple(r) for r in hub_reach_counts(conns, frame).collect()]
+    assert len(counts) == len(chosen) and set(counts) == within
