@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from routefabric.operators import graph, quality, updates
 from routefabric.plans import quality_jobs
 from routefabric.sources import load_table
+from routefabric.sources.parts import part_paths
 from routefabric.sources.versions import read_version, write_version
 from routefabric.streaming import airport_feed, filings
 
@@ -135,3 +136,19 @@ def test_an_interrupted_merge_changes_nothing(spark, odd_dir):
     merged = quality_jobs.apply_airport_updates(spark, table, feed)
     assert rows(merged) == rows(updates.merge_airport_updates(registry, feed))
     assert rows(read_version(spark, table, registry.schema)) == rows(merged)
+
+
+def test_a_small_batch_writes_few_parts(spark, odd_dir):
+    """One changed airport: all parts but its own stay where they were written before."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    registry = load_table(spark, odd_dir, "airport_registry")
+    feed = load_table(spark, odd_dir, "airport_updates")
+    registry.write.parquet(f"{folder}/registry")
+    written = []
+    for i, batch in enumerate([feed, feed.orderBy("update_id").limit(1)]):
+        batch.coalesce(1).write.parquet(f"{folder}/feed/p{i}")
+        table = airport_feed.merge_updates_stream(
+            spark, f"{folder}/registry", f"{folder}/feed/*", f"{folder}/table", f"{folder}/progress")
+        written.append(set(part_paths(spark, f"{folder}/table").items()))
+        assert rows(table) == rows(updates.merge_airport_updates(registry, feed))
+    assert len(written[0] - written[1]) == 1 and len(written[1]) > 4
