@@ -70,7 +70,9 @@ def _first_shared_grid(differing: Column, groups: list[int]) -> Column:
 def similar_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, of distinct ``fp`` values that differ in at most ``max_bits``.
 
-    A pair is returned once, from the first grid whose cell it shares.
+    A pair is returned once, from the first grid whose cell it shares.  The cells are
+    merged, never broadcast: a fingerprint has one for every grid, which the planner's
+    estimate of their size leaves out.
     """
     groups = _groups(max_bits + _AGREEING)
     grids = [(sum(1 << i for i in chosen), _signed(sum(groups[i] for i in chosen)))
@@ -85,7 +87,7 @@ def similar_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
     first = _first_shared_grid(
         F.col("a.counts").bitwiseXOR(F.col("b.counts")), groups) == F.col("a.grid")
-    return (a.join(b, (F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell"))
+    return (a.join(b.hint("merge"), (F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell"))
                    & (F.col("a.fp") < F.col("b.fp")) & near & first)
             .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")))
 

@@ -8,10 +8,15 @@ from collections.abc import Sequence
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from routefabric.llm.chunk_repeats import repeated_chunks
 from routefabric.llm.decontamination import drop_contaminated, find_contamination
-from routefabric.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from routefabric.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_fingerprints,
+)
 from routefabric.llm.suffix_repeats import repeated_passages
 
 DOCS = "doc_id bigint, text string, key string, start int, fp string"
@@ -110,6 +115,13 @@ def test_short_passages_are_found_by_chunks(spark):
     assert {r.doc_id for r in repeated_chunks(docs).collect()} == set(range(200))
 
 
+def test_cells_of_fingerprints_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(f"{tmp_path}/prints")
+    similar_fingerprints(spark.read.parquet(f"{tmp_path}/prints"), 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (near_duplicate_groups(none), repeated_passages(none), repeated_chunks(none),
