@@ -51,3 +51,9 @@ def test_files_by_hand(spark, tmp_path):
     path.write_text("id,title,country,airport_id\nSEA,a,b,1\n")
     with pytest.raises(Exception, match="title"):
         read_table(spark, str(path), SCHEMAS["route_airports"]).collect()
+
+
+def test_large_tables_take_many_files(spark, tmp_path):
+    write_csv(spark.range(600_000).coalesce(1), f"{tmp_path}/csv")
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert read_table(spark, f"{tmp_path}/csv", "id bigint", line_end="\n").distinct().count() == 600_000
