@@ -18,8 +18,9 @@ from routefabric.llm.near_duplicates import near_duplicate_groups
 from routefabric.llm.piece_sampling import PieceVocabulary, sample_pieces
 from routefabric.llm.quality import measure_quality, score_quality
 from routefabric.llm.secrets import KINDS, fit_clearance, secret_spans
-from routefabric.llm.sharding import deal_into_shards
+from routefabric.llm.sharding import deal_into_shards, write_shards
 from routefabric.llm.suffix_repeats import repeated_passages
+from routefabric.session import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,16 +122,18 @@ def benchmark_search_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 24 shards of equally many documents, in random order.
+    """Write all documents into 24 shards of equally many, in random order; list their places.
 
     A null text counts as an empty one.  ``grown_shard`` is for dealing by key and stays null.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
-    docs = _documents(spark, folder).select(
-        "doc_id", (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
-    return deal_into_shards(docs, 24, F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.octet_length(data) + 8).cast("long")
+    dealt = deal_into_shards(_documents(spark, folder), 24, size)
+    path = f"{new_run_dir(spark, 'document_shards')}/shards"
+    write_shards(dealt, path)
+    return spark.read.schema(dealt.schema).parquet(path).select(
+        "doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def collocations_job(spark: SparkSession, folder: str) -> DataFrame:

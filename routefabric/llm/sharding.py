@@ -1,8 +1,8 @@
 """Whole records in random order, in shards of equal length.
 
-The shuffle is external: records are first scattered over buckets that fit into memory,
-then each bucket is shuffled on its own.  Laid end to end the buckets are a random order
-of all records, which is cut into shards.
+The order is that of a seeded hash of each record.  Records are first scattered over
+buckets by their place in it, which fit into memory, and each bucket is sorted on its own.
+Laid end to end the buckets are a random order of all records, which is cut into shards.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routefabric.session import materialize, materialize_counted
+from routefabric.session import materialize_counted
 
 _BUCKETS_PER_TASK = 4
 
@@ -22,38 +22,33 @@ def deal_into_shards(
 ) -> DataFrame:
     """``records`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in it from 0.
 
-    Shards differ by one record at most, and every order of all records is equally likely.
-    ``size`` says how many bytes a record takes; a task holds a few buckets of about
-    ``bucket_bytes``.  A record longer than that makes its own bucket larger.  Columns
-    may hold nulls, and equal records are dealt like any others.  The same seed deals the
-    same files in the same way.  Columns of ``records`` named ``shard`` or ``slot`` are
-    replaced.
+    Shards differ by one record at most.  ``size`` says how many bytes a record takes; a
+    task holds a few buckets of about ``bucket_bytes``.  A record longer than that makes
+    its own bucket larger, and so do many copies of one record.  Columns may hold nulls.
+    The same seed deals the same records in the same way.  Columns of ``records`` named
+    ``shard`` or ``slot`` are replaced.  Only the hashes are written ahead; the records
+    move once, when the result is read.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    record = F.struct(*[F.col(f"`{name}`") for name in records.columns
-                        if name.lower() not in ("shard", "slot")])
-    numbered, seen = materialize_counted(
-        records.select(record.alias("record"), size.cast("long").alias("size"),
-                       F.monotonically_increasing_id().alias("row")),
-        size=F.sum("size"))
+    names = [F.col(f"`{name}`") for name in records.columns if name.lower() not in ("shard", "slot")]
+    order = F.xxhash64(F.lit(seed), *names)
+    hashes, seen = materialize_counted(
+        records.select(order.alias("order"), size.cast("long").alias("size")), size=F.sum("size"))
     total, buckets = seen["rows"], max(1, ceil((seen["size"] or 0) / bucket_bytes))
-    scattered = numbered.select(
-        F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(buckets)).alias("bucket"), "row", "record")
+    # The upper half of the hash, so that buckets follow each other in the order.
+    bucket = F.shiftright((F.shiftright("order", 32) + (1 << 31)) * buckets, 32)
     # One row for each bucket, so a single task can add them up.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = scattered.groupBy("bucket").agg(F.count("*").alias("n")).select(
+    starts = hashes.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n")).select(
         "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    in_order = F.array_sort(F.col("rows"), lambda a, b: F.signum(a["row"] - b["row"]).cast("int"))
-    shuffled = (
-        scattered.repartition(ceil(buckets / _BUCKETS_PER_TASK), "bucket")
-        .groupBy("bucket").agg(F.collect_list(F.struct("row", "record")).alias("rows"))
-        .join(starts, "bucket").sortWithinPartitions("bucket")
-        .select("start", F.posexplode(F.shuffle(in_order, seed)).alias("at", "drawn")))
+    at = F.row_number().over(Window.partitionBy("bucket").orderBy("order")) - 1
     place, ahead = F.col("start") + F.col("at"), F.col("shard").cast("long") * total
-    # The order is drawn while this is computed, so it is written before anyone reads it.
-    return materialize(
-        shuffled.select("drawn.record", place.alias("place"))
+    return (
+        records.select(F.struct(*names).alias("record"), order.alias("order")).withColumn("bucket", bucket)
+        .repartition(ceil(buckets / _BUCKETS_PER_TASK), "bucket")
+        .withColumn("at", at).join(F.broadcast(starts), "bucket")
+        .select("record", place.alias("place"))
         .withColumn("shard", F.floor(F.col("place") * shards / F.lit(max(total, 1))).cast("int"))
         .select("record.*", "shard", (F.col("place") - F.ceil(ahead / shards)).alias("slot")))
 

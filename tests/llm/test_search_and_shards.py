@@ -101,3 +101,12 @@ def test_written_shards(spark, small_dir, tmp_path):
     assert len(rows) == docs.count() and {r.law for r in rows.values()} == {"rows"}
     text = docs.filter("text IS NOT NULL").first()
     assert rows[text.doc_id].size == len(text.text.encode()) + 8
+
+
+def test_shards_of_documents_hold_their_texts(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    places = document_shards_job(spark, small_dir)
+    folders = {path.rsplit("/shard=", 1)[0] for path in places.inputFiles()}
+    written = spark.read.parquet(*folders)
+    assert written.select(docs.columns).exceptAll(docs).count() == 0 and written.count() == docs.count()
+    assert written.select("doc_id", "shard", "slot").exceptAll(places.select("doc_id", "shard", "slot")).isEmpty()
