@@ -1,21 +1,17 @@
 """Airports as they were at a moment in the past.
 
 Each change of an airport holds from its time until the next one, and the registry's row
-before the first.  Filings meet these periods in a join on the airport and a stretch of
-time, so the filings of a busy airport are spread over as many keys as there are
-stretches.
+before the first.  Filings meet these periods in a join on the airport.  The filings of a
+busy airport are dealt into parts, and only its periods are copied for each part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-STRETCH_SECONDS = 30 * 86400
-
-
-def _stretch(at: Column) -> Column:
-    return F.floor(F.unix_timestamp(at) / STRETCH_SECONDS)
+# An airport with more filings than this is split into parts of about as many.
+PART_FILINGS = 200_000
 
 
 def airport_periods(registry: DataFrame, updates: DataFrame) -> DataFrame:
@@ -36,25 +32,36 @@ def airport_periods(registry: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def filings_as_filed(filings: DataFrame, registry: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each filing once, with the name and country its two airports had when it was filed."""
-    filed = filings.select("filing_id", "filed_at", "src_airport_id", "dst_airport_id").distinct()
-    filed_in = _stretch(F.col("filed_at"))
-    first, last = filings.agg(F.min(filed_in), F.max(filed_in)).first()
-    begin = F.greatest(_stretch(F.col("since")), F.lit(first or 0))
-    end = F.least(_stretch(F.col("until")), F.lit(last or 0))
-    periods = airport_periods(registry, updates).filter(begin <= end).withColumn(
-        "stretch", F.explode(F.sequence(begin, end)))
+    """Each filing once, with the name and country its two airports had when it was filed.
+
+    Copies of a filing meet where it is joined to its first airport, so they need no
+    shuffle of their own.
+    """
+    filed = filings.select("filing_id", "filed_at", "src_airport_id", "dst_airport_id")
+    periods = airport_periods(registry, updates)
     for side in ("src", "dst"):
-        held = periods.select(
-            F.col("airport_id").alias(f"{side}_airport_id"), "stretch", "since", "until",
-            F.col("name").alias(f"{side}_name"), F.col("country").alias(f"{side}_country"))
-        at = filed.withColumn("at_stretch", filed_in).alias("f")
-        filed = at.join(
-            held.alias("h"),
-            (F.col(f"f.{side}_airport_id") == F.col(f"h.{side}_airport_id"))
-            & (F.col("at_stretch") == F.col("stretch"))
+        airport = f"{side}_airport_id"
+        busy = F.broadcast(
+            filings.filter(F.col(airport).isNotNull()).groupBy(airport).agg(F.count("*").alias("n"))
+            .filter(F.col("n") > PART_FILINGS)
+            .select(airport, F.ceil(F.col("n") / PART_FILINGS).alias("parts")))
+        # Filings without an airport find no period, so any part will do for them.
+        parts = F.when(F.col(airport).isNull(), 1 << 20).otherwise(F.coalesce("parts", F.lit(1)))
+        dealt = filed.join(busy, airport, "left").withColumn(
+            "part", F.pmod(F.xxhash64("filing_id"), parts)).drop("parts")
+        if side == "src":
+            dealt = dealt.repartition(airport, "part").distinct()
+        held = (
+            periods.withColumnRenamed("airport_id", airport).join(busy, airport, "left")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+            .select(airport, "part", "since", "until",
+                    F.col("name").alias(f"{side}_name"), F.col("country").alias(f"{side}_country")))
+        f, h = dealt.alias("f"), held.alias("h")
+        filed = f.join(
+            h,
+            (F.col(f"f.{airport}") == F.col(f"h.{airport}")) & (F.col("f.part") == F.col("h.part"))
             & (F.col("since").isNull() | (F.col("since") <= F.col("filed_at")))
             & (F.col("until").isNull() | (F.col("filed_at") < F.col("until"))),
-            "left").select("f.*", f"{side}_name", f"{side}_country").drop("at_stretch")
+            "left").select("f.*", f"{side}_name", f"{side}_country").drop("part")
     return filed.select("filing_id", "filed_at", "src_airport_id", "src_name", "src_country",
                         "dst_airport_id", "dst_name", "dst_country")
