@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from routefabric.session import materialize_counted
 
-_BUCKETS_PER_TASK = 4
-
 
 def deal_into_shards(
     records: DataFrame, shards: int, size: Column, seed: int = 0, bucket_bytes: int = 16 << 20
@@ -46,7 +44,7 @@ def deal_into_shards(
     place, ahead = F.col("start") + F.col("at"), F.col("shard").cast("long") * total
     return (
         records.select(F.struct(*names).alias("record"), order.alias("order")).withColumn("bucket", bucket)
-        .repartition(ceil(buckets / _BUCKETS_PER_TASK), "bucket")
+        .repartition(buckets, "bucket")
         .withColumn("at", at).join(F.broadcast(starts), "bucket")
         .select("record", place.alias("place"))
         .withColumn("shard", F.floor(F.col("place") * shards / F.lit(max(total, 1))).cast("int"))
