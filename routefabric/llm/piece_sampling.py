@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_BATCH_CHARS = 1_000_000
-_KNOWN_CHARS = 2_000_000
+# The arrays of a batch and the lattice of known words take some 150 bytes a character.
+_BATCH_CHARS = 250_000
+_KNOWN_CHARS = 1_000_000
 _CLASSES = 256
 _NONE = -1
 
