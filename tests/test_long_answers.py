@@ -7,6 +7,7 @@ from itertools import permutations, product
 
 import pyarrow.parquet as pq
 
+from routefabric.operators import paths
 from routefabric.operators.frontier import count_fixed_walks
 from routefabric.operators.paths import simple_paths
 
@@ -29,6 +30,26 @@ def test_simple_paths_write_only_halves(spark, tmp_path, monkeypatch):
     assert not simple_paths(edges, 0, 0, 3).collect()
 
 
+def test_simple_paths_shuffle_only_halves(spark, monkeypatch, capsys):
+    halves = []
+
+    def half_paths(*args):
+        halves.extend(search(*args))
+        return halves[-args[4] - 1:]
+
+    search = paths._half_paths
+    monkeypatch.setattr(paths, "_half_paths", half_paths)
+    edges = spark.createDataFrame([*permutations(range(9), 2)], "src long, dst long")
+    found = simple_paths(edges, 0, 1, 5)
+    expected = [(n + 1, [0, *stops, 1]) for n in range(5) for stops in permutations(range(2, 9), n)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert max(len(row.path) for half in halves for row in half.collect()) == 3
+    capsys.readouterr()
+    found.explain()
+    last, first = capsys.readouterr().out.split("ShuffledHashJoin")[1:3]
+    assert "Exchange" not in last and "Exchange" in first
+
+
 def test_fixed_walks_write_only_halves(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("routefabric.session.level_root", lambda spark: str(tmp_path))
     edges = spark.createDataFrame([(a, b, 1 + (a == b)) for a, b in product(range(12), repeat=2)],
