@@ -142,8 +142,8 @@ def resolve_route_endpoints(
     filing.  A code resolves when its listed rows carry exactly one distinct
     non-null ``airport_id``; existing ids are never overwritten.  Re-sent
     copies are identical rows, so a whole-row distinct keeps each filing once.  The lookup
-    has one row per code, so the two joins broadcast it when its measured size
-    allows and otherwise shuffle it like any other join.
+    has one row per code and is the hashed side of both joins, so the many filings of a
+    hub pass through a task without being sorted or held there.
     """
     lookup = (
         airports.filter(F.col("airport_id").isNotNull())
@@ -158,8 +158,8 @@ def resolve_route_endpoints(
     src_ids = lookup.select(F.col("id").alias("src"), F.col("listed_id").alias("src_listed"))
     dst_ids = lookup.select(F.col("id").alias("dst"), F.col("listed_id").alias("dst_listed"))
     return (
-        filings.join(src_ids, "src", "left")
-        .join(dst_ids, "dst", "left")
+        filings.join(src_ids.hint("shuffle_hash"), "src", "left")
+        .join(dst_ids.hint("shuffle_hash"), "dst", "left")
         .select(
             "filing_id",
             "src",

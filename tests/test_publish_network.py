@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from routefabric.operators.network import route_network
+from routefabric.operators.quality import resolve_route_endpoints
 from routefabric.plans import analysis_jobs
 from routefabric.sources import load_table
 from routefabric.sources.versions import current_version
@@ -35,3 +37,17 @@ def test_interrupted_publication_and_filings_kept_apart(spark, data_dir, monkeyp
     assert unused.filter("reason IS NULL").count() == 0
     assert unused.count() == unused.select("filing_id").distinct().count()
     assert unused.count() + (network.selectExpr("sum(filings)").first()[0] or 0) == filings.count()
+
+
+def test_filings_are_joined_without_sorting_them(spark, small_dir, capsys):
+    registry, airports, filings = [load_table(spark, small_dir, table) for table in
+                                   ("airport_registry", "route_airports", "route_filings")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        resolve_route_endpoints(filings, airports).explain()
+        route_network(filings, registry).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plans = capsys.readouterr().out
+    assert plans.count("ShuffledHashJoin") == 4 and "SortMergeJoin" not in plans
