@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from routefabric.functions import typed_lit, usable_pair
 from routefabric.operators.frontier import lower_until_stable, union_all
-from routefabric.session import materialize
+from routefabric.session import materialize_keyed
 
 
 def _at(code: Column | str, airline: Column | str | None = None) -> Column:
@@ -30,27 +30,24 @@ def fewest_airline_changes(routes: DataFrame, src: Any) -> DataFrame:
     Of the trips with the fewest changes it is one with the fewest legs, then the smallest
     path.  The source has no legs; an unknown source gives no rows.
     """
-    legs = materialize(routes.filter(usable_pair(F.col("src"), F.col("dst")) & F.col("airline").isNotNull())
-                       .select("src", "dst", "airline").distinct())
-    flown = [F.col("dst").alias("code"), "airline"]
-    edges = materialize(union_all([
-        legs.select(_at("src", "airline").alias("id"), _at("dst", "airline").alias("next"), *flown),
-        legs.select(_at("src").alias("id"), _at("dst", "airline").alias("next"), *flown),
+    legs = (routes.filter(usable_pair(F.col("src"), F.col("dst")) & F.col("airline").isNotNull())
+            .select("src", "dst", "airline"))
+    # Repeated legs offer the same trips again, which changes nothing.
+    edges = materialize_keyed(union_all([
+        legs.select(_at("src", "airline").alias("id"), _at("dst", "airline").alias("next")),
+        legs.select(_at("src").alias("id"), _at("dst", "airline").alias("next")),
         legs.select("dst", "airline").distinct().select(
-            _at("dst", "airline").alias("id"), _at("dst").alias("next"),
-            F.lit(None).cast("string").alias("code"), F.lit(None).cast("string").alias("airline")),
-    ]))
+            _at("dst", "airline").alias("id"), _at("dst").alias("next")),
+    ]), ["id"])
     start = typed_lit(legs, "src", src)
     seeds = legs.filter((F.col("src") == start) | (F.col("dst") == start)).select(
         _at(start).alias("id"), F.struct(F.lit(0).alias("changes"), F.lit(0).alias("hops")).alias("cost"),
         F.array(start).alias("path"), F.array().cast("array<string>").alias("airlines")).distinct()
-    flies = F.col("code").isNotNull()
+    flies = ~F.col("next.free")
     found = lower_until_stable(edges, seeds, "cost", {
         "cost": F.struct((F.col("cost.changes") + F.when(flies, 0).otherwise(1)).alias("changes"),
                          (F.col("cost.hops") + F.when(flies, 1).otherwise(0)).alias("hops")),
-        "path": F.when(flies, F.concat("path", F.array("code"))).otherwise(F.col("path")),
-        "airlines": F.when(flies, F.concat("airlines", F.array("airline"))).otherwise(F.col("airlines")),
-    })
-    best = found.groupBy(F.col("id.code").alias("id")).agg(
-        F.min(F.struct("cost", "path", "airlines")).alias("best"))
-    return best.select("id", "best.cost.changes", "best.cost.hops", "best.path", "best.airlines")
+        "path": F.when(flies, F.concat("path", F.array("next.code"))).otherwise(F.col("path")),
+        "airlines": F.when(flies, F.concat("airlines", F.array("next.airline"))).otherwise(F.col("airlines")),
+    }, place="id.code")
+    return found.select("id", "cost.changes", "cost.hops", "path", "airlines")

@@ -69,6 +69,8 @@ def _hits() -> Column:
 # A vertex with at least HOT_DEGREE edges in a path join is split into buckets of
 # about HOT_DEGREE edges each.
 HOT_DEGREE = 256
+# A round that lowered less than one in so many of the known vertices is small.
+FEW_LOWERED = 20
 
 
 @dataclass(frozen=True)
@@ -308,34 +310,44 @@ def lexicographic_shortest_paths(
 
 
 def lower_until_stable(
-    adj: DataFrame, seeds: DataFrame, value: str, offered: dict[str, Column]
+    adj: DataFrame, seeds: DataFrame, value: str, offered: dict[str, Column], place: str = "id"
 ) -> DataFrame:
     """The seeds' columns for every vertex reached, with the lowest ``value`` that any path gives.
 
     A vertex offers its neighbours the columns ``offered``, computed from its own columns
     and those of the edge (``adj``: ``(id, next, ...)``).  ``value`` must not fall along an
     edge.  Vertices whose value was lowered offer again, until none is; equal values
-    change nothing, so cycles end.  Each round joins only the vertices lowered before it.
+    change nothing, so cycles end.  Each round joins only the vertices lowered before it,
+    and one aggregate, which combines offers before they move, compares them with what is known.
+    When few were lowered, only the known vertices that got an offer are compared.  Vertices
+    with the same ``place``, a field of ``id``, share one row of the result.
     """
     columns = [name for name in seeds.columns if name != "id"]
     others = [name for name in columns if name != value]
 
-    def lowest(rows: DataFrame) -> DataFrame:
-        if not others:
-            return rows.groupBy("id").agg(F.min(value).alias(value))
-        least = F.min(F.struct(value, *others)).alias("least")
-        return rows.groupBy("id").agg(least).select("id", "least.*")
+    least = F.struct(value, *others) if others else F.col(value)
+    lowest = ["least.*"] if others else [F.col("least").alias(value)]
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows.select("id", *lowest).select("id", *columns)
 
     known = LevelTable(adj.sparkSession)
-    seen = known.add(lowest(seeds).select("id", *columns))
+    seen = known.add(kept(seeds.groupBy("id").agg(F.min(least).alias("least"))))
+    total = 0
     while seen["rows"]:
-        best = known.read().groupBy("id").agg(F.min(value).alias("_best"))
+        total += seen["rows"]
         offers = known.frames[-1].join(adj, "id").select(
             F.col("next").alias("id"), *[offered[name].alias(name) for name in columns])
-        better = offers.join(best, "id", "left").filter(
-            F.col("_best").isNull() | (F.col(value) < F.col("_best"))).drop("_best")
-        seen = known.add(lowest(better).select("id", *columns))
-    return lowest(known.read()).select("id", *columns)
+        before = known.read().select("id", F.col(value).alias("_best"))
+        if seen["rows"] * FEW_LOWERED < total:
+            offers = materialize(offers)
+            before = before.join(offers.select("id").distinct(), "id", "left_semi")
+        both = offers.select("id", least.alias("least")).unionByName(before, allowMissingColumns=True)
+        best = both.groupBy("id").agg(F.min("least").alias("least"), F.min("_best").alias("_best"))
+        offer = F.col(f"least.{value}") if others else F.col("least")
+        seen = known.add(kept(best.filter(
+            F.col("least").isNotNull() & (F.col("_best").isNull() | (offer < F.col("_best"))))))
+    return kept(known.read().groupBy(F.col(place).alias("id")).agg(F.min(least).alias("least")))
 
 
 def _legs_by_position(

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from routefabric.operators import airline_changes
 from routefabric.operators.airline_changes import fewest_airline_changes
 
 LEGS = "src string, dst string, airline string"
@@ -45,3 +46,20 @@ def test_random_graphs(spark, seed):
 
 def test_unknown_source(spark):
     assert fewest_airline_changes(spark.createDataFrame([("A", "B", "QZ")], LEGS), "C").collect() == []
+
+
+def test_legs_are_not_shuffled_again_in_every_round(spark, monkeypatch, capsys):
+    def search(edges, *args, **kwargs):
+        edges.join(edges.select("id").distinct(), "id").explain()
+        return lower(edges, *args, **kwargs)
+
+    lower = airline_changes.lower_until_stable
+    monkeypatch.setattr(airline_changes, "lower_until_stable", search)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = fewest_airline_changes(spark.createDataFrame([("A", "B", "QZ"), ("B", "C", "AA")], LEGS), "A").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.id: r.changes for r in found} == {"A": 0, "B": 0, "C": 1}
+    assert "Exchange" not in capsys.readouterr().out
