fewest_airline_changes: change airline without an edge or a search round

Symptom: every round of the search scanned an edge for each airline at an airport, only to let travellers get off and choose another.
Evidence: at sf0.1 each of 11 rounds scanned 758,788 edges, 167,200 of them for getting off. On tables ten times as large the query read 133.7 million rows, shuffled 756 MB and took 3,320 CPU seconds a GB.
Fix: getting off is now offered by the airports just reached, in the same round and without an edge, and compared with a small table of its own.
Effect: at 1 GB of input CPU 3106 -> 2127 s, shuffle 7.68 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 18.63 -> 13.58 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 13525 -> 10642 s, shuffle 45.20 -> 38.06 GB, spill 5.26 -> 5.00 GB, read 90.40 -> 65.63 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 1816 -> 1646 MB; with hot keys, at 1 GB of input CPU 2846 -> 2599 s, shuffle 7.69 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 13.59 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -1,8 +1,9 @@
 """Trips with the fewest changes of airline.
 
 A traveller is either aboard an airline at an airport, or free to choose one there.
-Flying on costs a leg, and getting free costs a change, so the graph has two edges for
-each leg, however many airlines meet at a hub.
+Each leg is flown by those aboard its airline and by those who are free, so the graph has
+two edges for each leg, however many airlines meet at a hub.  Getting free costs a change
+and needs no edge.
 """
 
 from __future__ import annotations
@@ -36,18 +37,20 @@ def fewest_airline_changes(routes: DataFrame, src: Any) -> DataFrame:
     edges = materialize_keyed(union_all([
         legs.select(_at("src", "airline").alias("id"), _at("dst", "airline").alias("next")),
         legs.select(_at("src").alias("id"), _at("dst", "airline").alias("next")),
-        legs.select("dst", "airline").distinct().select(
-            _at("dst", "airline").alias("id"), _at("dst").alias("next")),
     ]), ["id"])
     start = typed_lit(legs, "src", src)
-    seeds = legs.filter((F.col("src") == start) | (F.col("dst") == start)).select(
+    # All seeds are one row, so the first leg found is enough.
+    seeds = legs.filter((F.col("src") == start) | (F.col("dst") == start)).limit(1).select(
         _at(start).alias("id"), F.struct(F.lit(0).alias("changes"), F.lit(0).alias("hops")).alias("cost"),
-        F.array(start).alias("path"), F.array().cast("array<string>").alias("airlines")).distinct()
-    flies = ~F.col("next.free")
+        F.array(start).alias("path"), F.array().cast("array<string>").alias("airlines"))
     found = lower_until_stable(edges, seeds, "cost", {
-        "cost": F.struct((F.col("cost.changes") + F.when(flies, 0).otherwise(1)).alias("changes"),
-                         (F.col("cost.hops") + F.when(flies, 1).otherwise(0)).alias("hops")),
-        "path": F.when(flies, F.concat("path", F.array("next.code"))).otherwise(F.col("path")),
-        "airlines": F.when(flies, F.concat("airlines", F.array("next.airline"))).otherwise(F.col("airlines")),
-    }, place="id.code")
+        "cost": F.struct("cost.changes", (F.col("cost.hops") + 1).alias("hops")),
+        "path": F.concat("path", F.array("next.code")),
+        "airlines": F.concat("airlines", F.array("next.airline")),
+    }, place="id.code", beside={
+        "id": _at(F.col("id.code")),
+        "cost": F.struct((F.col("cost.changes") + 1).alias("changes"), "cost.hops"),
+        "path": F.col("path"),
+        "airlines": F.col("airlines"),
+    })
     return found.select("id", "cost.changes", "cost.hops", "path", "airlines")

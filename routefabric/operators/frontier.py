@@ -310,7 +310,8 @@ def lexicographic_shortest_paths(
 
 
 def lower_until_stable(
-    adj: DataFrame, seeds: DataFrame, value: str, offered: dict[str, Column], place: str = "id"
+    adj: DataFrame, seeds: DataFrame, value: str, offered: dict[str, Column], place: str = "id",
+    beside: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The seeds' columns for every vertex reached, with the lowest ``value`` that any path gives.
 
@@ -321,6 +322,9 @@ def lower_until_stable(
     and one aggregate, which combines offers before they move, compares them with what is known.
     When few were lowered, only the known vertices that got an offer are compared.  Vertices
     with the same ``place``, a field of ``id``, share one row of the result.
+
+    A lowered vertex also makes the offer ``beside``, with its ``id``, for which ``adj`` needs
+    no edge.  It counts in the same round.  Vertices reached so are not in the result.
     """
     columns = [name for name in seeds.columns if name != "id"]
     others = [name for name in columns if name != value]
@@ -331,22 +335,35 @@ def lower_until_stable(
     def kept(rows: DataFrame) -> DataFrame:
         return rows.select("id", *lowest).select("id", *columns)
 
-    known = LevelTable(adj.sparkSession)
+    def lowered(offers: DataFrame, before: DataFrame) -> DataFrame:
+        both = offers.select("id", least.alias("least")).unionByName(before, allowMissingColumns=True)
+        best = both.groupBy("id").agg(F.min("least").alias("least"), F.min("_best").alias("_best"))
+        offer = F.col(f"least.{value}") if others else F.col("least")
+        return kept(best.filter(
+            F.col("least").isNotNull() & (F.col("_best").isNull() | (offer < F.col("_best")))))
+
+    def values(table: LevelTable) -> DataFrame:
+        return table.read().select("id", F.col(value).alias("_best"))
+
+    known, aside = LevelTable(adj.sparkSession), LevelTable(adj.sparkSession)
     seen = known.add(kept(seeds.groupBy("id").agg(F.min(least).alias("least"))))
+    if beside:
+        aside.add(known.frames[0])
+    at = known.frames[0]
     total = 0
     while seen["rows"]:
         total += seen["rows"]
-        offers = known.frames[-1].join(adj, "id").select(
+        offers = at.join(adj, "id").select(
             F.col("next").alias("id"), *[offered[name].alias(name) for name in columns])
-        before = known.read().select("id", F.col(value).alias("_best"))
+        before = values(known)
         if seen["rows"] * FEW_LOWERED < total:
             offers = materialize(offers)
             before = before.join(offers.select("id").distinct(), "id", "left_semi")
-        both = offers.select("id", least.alias("least")).unionByName(before, allowMissingColumns=True)
-        best = both.groupBy("id").agg(F.min("least").alias("least"), F.min("_best").alias("_best"))
-        offer = F.col(f"least.{value}") if others else F.col("least")
-        seen = known.add(kept(best.filter(
-            F.col("least").isNotNull() & (F.col("_best").isNull() | (offer < F.col("_best"))))))
+        seen = known.add(lowered(offers, before))
+        at = known.frames[-1]
+        if beside and seen["rows"]:
+            aside.add(lowered(at.select(*[to.alias(name) for name, to in beside.items()]), values(aside)))
+            at = at.unionByName(aside.frames[-1])
     return kept(known.read().groupBy(F.col(place).alias("id")).agg(F.min(least).alias("least")))
 
 

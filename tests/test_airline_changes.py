@@ -9,6 +9,7 @@ import pytest
 
 from routefabric.operators import airline_changes
 from routefabric.operators.airline_changes import fewest_airline_changes
+from routefabric.session import LevelTable
 
 LEGS = "src string, dst string, airline string"
 
@@ -63,3 +64,19 @@ def test_legs_are_not_shuffled_again_in_every_round(spark, monkeypatch, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert {r.id: r.changes for r in found} == {"A": 0, "B": 0, "C": 1}
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_change_takes_no_round_of_its_own(spark, monkeypatch):
+    added = []
+
+    def add(table, df, **metrics):
+        added.append(table.path)
+        return write(table, df, **metrics)
+
+    write = LevelTable.add
+    monkeypatch.setattr(LevelTable, "add", add)
+    legs = [("A", "B", "QZ"), ("B", "C", "AA"), ("C", "D", "QZ")]
+    found = fewest_airline_changes(spark.createDataFrame(legs, LEGS), "A").collect()
+    assert {r.id: (r.changes, r.hops) for r in found} == {"A": (0, 0), "B": (0, 1), "C": (1, 2), "D": (2, 3)}
+    # The source, a round for each leg of the longest trip, and the round that finds nothing new.
+    assert max(added.count(path) for path in added) == 5
