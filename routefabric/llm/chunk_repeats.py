@@ -33,21 +33,29 @@ def cut_places(values: np.ndarray, mean_chars: int) -> np.ndarray:
     gear = (values >> np.uint64(40)).astype(np.uint8)
     step = 1
     while step < _MEMORY:
-        rolled = gear.copy()
-        rolled[step:] += gear[:-step] << np.uint8(step)
-        gear, step = rolled, 2 * step
+        gear[step:] += gear[:-step] << np.uint8(step)
+        step *= 2
     return np.flatnonzero(gear < max(1, 256 // mean_chars)) + 1
 
 
 def least_in_ranges(digests: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """Place of the least digest from each low up to its exclusive high; -1 in empty ranges."""
+    """Place of the least digest from each low up to its exclusive high; -1 in empty ranges.
+
+    The first of equal digests counts.
+    """
     found = np.full(len(lows), -1)
-    sizes, places, span = highs - lows, np.arange(len(digests)), 1
-    while (sizes >= span).any():
-        at = np.flatnonzero((sizes >= span) & (sizes < 2 * span))
-        found[at] = least_of(digests, places[lows[at]], places[highs[at] - span])
-        places = least_of(digests, places[:-span], places[span:])
-        span *= 2
+    some = np.flatnonzero(lows < highs)
+    if len(some):
+        # Ranks and places take four bytes each, as a long text has many ranges.
+        order = np.argsort(digests, kind="stable").astype(np.int32)
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order), dtype=np.int32)
+        # The least of all but the last digest of a range, then of that and the last.
+        last = highs[some] - 1
+        ranges = np.column_stack((lows[some], last)).ravel()
+        least = order[np.minimum.reduceat(ranks, ranges)[::2]]
+        del ranges, ranks, order
+        found[some] = least_of(digests, least, last)
     return found
 
 
@@ -83,7 +91,8 @@ def repeated_chunks(
         firsts = firsts[(firsts >= 0) & (firsts <= len(values) - least_chars)]
         chosen = least_in_ranges(digests, np.searchsorted(starts, firsts + _MEMORY),
                                  np.searchsorted(ends, firsts + least_chars, "right"))
-        new = np.diff(chosen, prepend=-2) != 0
+        new = np.ones(len(chosen), bool)
+        new[1:] = chosen[1:] != chosen[:-1]
         firsts, chosen = firsts[new], chosen[new]
         lasts = np.append(firsts, len(values) - least_chars + 1)[1:] - 1
         at, sizes, keys = firsts.copy(), np.zeros_like(firsts), np.full(len(firsts), NO_SEED)

@@ -6,10 +6,12 @@ import random
 import re
 from collections.abc import Sequence
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from routefabric.llm import chunk_repeats, repeats
 from routefabric.llm.chunk_repeats import repeated_chunks
 from routefabric.llm.decontamination import drop_contaminated, find_contamination
 from routefabric.llm.near_duplicates import (
@@ -232,3 +234,22 @@ def test_chunks_equal_brute_force(spark, most_chunks):
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     got = repeated_chunks(docs, most_chunks=most_chunks).collect()
     assert {tuple(row) for row in got} == shared_runs(texts, 150)
+
+
+def test_least_digests_of_all_ranges_are_found_at_once(monkeypatch):
+    compared = []
+
+    def least_of(*args):
+        compared.append(args)
+        return repeats.least_of(*args)
+
+    monkeypatch.setattr(chunk_repeats, "least_of", least_of)
+    rng = np.random.default_rng(5)
+    digests = rng.integers(0, 9, 60).astype(np.uint64)
+    lows = np.sort(rng.integers(0, 61, 200))
+    highs = np.minimum(lows + rng.integers(0, 20, 200), 60)
+    found = chunk_repeats.least_in_ranges(digests, lows, highs)
+    assert found.tolist() == [min(range(low, high), key=lambda i: (digests[i], i), default=-1)
+                              for low, high in zip(lows.tolist(), highs.tolist())]
+    assert len(compared) == 1
+    assert chunk_repeats.least_in_ranges(digests[:0], lows[:2] * 0, lows[:2] * 0).tolist() == [-1, -1]
